@@ -266,3 +266,224 @@ SELECT a.id AS anime_id, a.title AS original_title, s.users_listed, s.completed,
 FROM cat_anime a JOIN statistics s ON s.endpoint = 'anime' AND s.title_id = a.id
 WHERE s.users_listed >= 1000 AND s.completed IS NOT NULL
 ORDER BY completion_rate DESC, anime_id LIMIT 10"""
+
+# ---- collection reconciliation ---------------------------------------------------
+
+_KNOWN = """
+nf AS (SELECT DISTINCT kind, id FROM notfound_ids),
+stored AS (SELECT 'anime' AS kind, id FROM anime_docs UNION SELECT 'manga', id FROM manga_docs),
+recov AS (SELECT 'anime' AS kind, id FROM anime_recovered UNION SELECT 'manga', id FROM manga_recovered)"""
+
+RESUME_CURSOR = """SELECT 'anime' AS kind, coalesce(max(id), 0) + 1 AS next_id FROM anime_docs
+UNION ALL SELECT 'manga', coalesce(max(id), 0) + 1 FROM manga_docs ORDER BY kind"""
+
+SCRAPE_FRONTIER = f"""WITH {_KNOWN},
+starts AS (SELECT 'anime' AS kind, coalesce(max(id), 0) + 1 AS s FROM anime_docs
+           UNION ALL SELECT 'manga', coalesce(max(id), 0) + 1 FROM manga_docs),
+wanted AS (SELECT st.kind, r.range AS id FROM starts st, range(1, 70001) r WHERE r.range >= st.s)
+SELECT kind, id FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.kind = w.kind AND s.id = w.id)
+  AND NOT EXISTS (SELECT 1 FROM nf WHERE nf.kind = w.kind AND nf.id = w.id)
+ORDER BY kind, id"""
+
+RETRY_FRONTIER = f"""WITH {_KNOWN},
+wanted AS (SELECT k.kind, r.range AS id FROM (VALUES ('anime'), ('manga')) k(kind), range(1, 70001) r)
+SELECT kind, id FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.kind = w.kind AND s.id = w.id)
+  AND NOT EXISTS (SELECT 1 FROM recov s WHERE s.kind = w.kind AND s.id = w.id)
+  AND NOT EXISTS (SELECT 1 FROM nf WHERE nf.kind = w.kind AND nf.id = w.id)
+ORDER BY kind, id"""
+
+_JBODY = "(CASE WHEN json_valid(body) THEN body END)"
+_IS_DOC = (f"coalesce(json_type({_JBODY}) = 'OBJECT' "
+           f"AND json_type({_JBODY}, '$.id') IN ('UBIGINT', 'BIGINT'), false)")
+
+_LOG = "log AS (SELECT * FROM fetch_log QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1)"
+
+ROUTE_RESPONSES = f"""WITH {_LOG}
+SELECT seq, kind, id,
+       CASE WHEN http_status = 200 AND {_IS_DOC} THEN 'document'
+            WHEN http_status = 200 THEN 'empty'
+            WHEN http_status = 404 THEN 'not_found' ELSE 'retry' END AS route
+FROM log ORDER BY seq"""
+
+
+def _round(known: str) -> str:
+    return f"""WITH {_KNOWN}, {_LOG},
+known AS ({known}),
+docs AS (SELECT kind, id, min(seq) AS seq FROM log l WHERE http_status = 200 AND {_IS_DOC}
+           AND NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = l.kind AND k.id = l.id)
+           AND NOT EXISTS (SELECT 1 FROM nf WHERE nf.kind = l.kind AND nf.id = l.id)
+         GROUP BY kind, id),
+gone AS (SELECT kind, id, min(seq) AS seq FROM log l WHERE http_status = 404
+           AND NOT EXISTS (SELECT 1 FROM nf WHERE nf.kind = l.kind AND nf.id = l.id)
+         GROUP BY kind, id)
+SELECT kind, id, 'document' AS outcome, seq FROM docs
+UNION ALL SELECT kind, id, 'not_found', seq FROM gone ORDER BY kind, id, outcome"""
+
+
+SCRAPE_ROUND = _round("SELECT kind, id FROM stored")
+VALIDATE_ROUND = _round("SELECT kind, id FROM stored UNION SELECT kind, id FROM recov")
+
+INGEST_SUMMARY = f"""WITH r AS ({SCRAPE_ROUND.replace(' ORDER BY kind, id, outcome', '')}),
+existing AS (SELECT 'anime' AS kind, count(DISTINCT id) AS existing FROM anime_docs
+             UNION ALL SELECT 'manga', count(DISTINCT id) FROM manga_docs),
+added AS (SELECT kind, count(*) AS added FROM r WHERE outcome = 'document' GROUP BY kind)
+SELECT e.kind, e.existing, coalesce(a.added, 0) AS added, e.existing + coalesce(a.added, 0) AS total
+FROM existing e LEFT JOIN added a USING (kind) ORDER BY kind"""
+
+ID_GAP_RANGES = f"""WITH {_KNOWN},
+known AS (SELECT kind, id FROM stored UNION SELECT kind, id FROM recov UNION SELECT kind, id FROM nf),
+limits AS (SELECT kind, max(id) AS lim FROM known GROUP BY kind),
+pts AS (SELECT k.kind, k.id FROM known k JOIN limits l USING (kind) WHERE k.id BETWEEN 1 AND l.lim
+        UNION SELECT kind, 0 FROM limits UNION SELECT kind, lim + 1 FROM limits),
+nxt AS (SELECT kind, id, lead(id) OVER (PARTITION BY kind ORDER BY id) AS nx FROM pts)
+SELECT kind, id + 1 AS first_id, nx - 1 AS last_id, nx - 1 - id AS n_ids
+FROM nxt WHERE nx > id + 1 ORDER BY kind, first_id"""
+
+NOTFOUND_LIST = "SELECT kind, id, count(*) AS times FROM notfound_ids GROUP BY kind, id ORDER BY kind, id"
+
+FETCH_OUTCOME_BY_DAY = f"""WITH {_LOG}
+SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, kind, http_status,
+       count(*) AS responses, count(DISTINCT id) AS ids
+FROM log GROUP BY ALL ORDER BY day, kind, http_status"""
+
+FETCH_RETRY_BACKLOG = f"""WITH {_KNOWN}, {_LOG},
+latest AS (SELECT kind, id, http_status AS last_status, fetched_at AS last_fetched_at FROM log
+           QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY fetched_at DESC, seq DESC) = 1),
+fails AS (SELECT kind, id, count(*) FILTER (WHERE http_status NOT IN (200, 404)) AS failures FROM log GROUP BY kind, id)
+SELECT l.kind, l.id, f.failures, l.last_status, CAST(l.last_fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_fetched_at
+FROM latest l JOIN fails f USING (kind, id)
+WHERE l.last_status NOT IN (200, 404)
+  AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.kind = l.kind AND s.id = l.id)
+  AND NOT EXISTS (SELECT 1 FROM nf WHERE nf.kind = l.kind AND nf.id = l.id)
+ORDER BY kind, id"""
+
+PARSE_FETCHED_DOCUMENTS = f"""WITH {_LOG},
+ok AS (SELECT seq, kind, id, {_IS_DOC} AS parsed FROM log WHERE http_status = 200),
+docs AS (SELECT ok.*, CASE WHEN parsed THEN l.body END AS doc FROM ok JOIN log l USING (seq))
+SELECT seq, kind, id, parsed,
+       CAST(json_extract(doc, '$.id') AS BIGINT) AS body_id,
+       json_extract_string(doc, '$.title') AS title,
+       CASE WHEN json_type(doc, '$.genres') = 'ARRAY' THEN CAST(json_array_length(doc, '$.genres') AS INTEGER) END AS n_genres
+FROM docs ORDER BY seq"""
+
+CLEAN_MERGE = """WITH both_ AS (
+  SELECT 'anime' AS kind, id, 0 AS prio, 'store' AS origin, file_pos, title FROM anime_docs
+  UNION ALL SELECT 'anime', id, 1, 'recovered', file_pos, title FROM anime_recovered
+  UNION ALL SELECT 'manga', id, 0, 'store', file_pos, title FROM manga_docs
+  UNION ALL SELECT 'manga', id, 1, 'recovered', file_pos, title FROM manga_recovered)
+SELECT kind, id, origin, file_pos, title FROM both_
+QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY prio, file_pos) = 1 ORDER BY kind, id"""
+
+EXPORT_DOCUMENTS = """SELECT 'anime' AS kind, id, file_pos FROM anime_docs
+UNION ALL SELECT 'manga', id, file_pos FROM manga_docs ORDER BY kind, file_pos"""
+
+DUPLICATE_TITLES_ACROSS_IDS = f"""WITH {_CATALOG_DOCS},
+keyed AS (SELECT 'anime' AS kind, id, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS k FROM cat_anime
+          UNION ALL SELECT 'manga', id, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) FROM cat_manga)
+SELECT kind, k AS title_key, list_sort(list(DISTINCT id)) AS ids, count(DISTINCT id) AS n
+FROM keyed WHERE k IS NOT NULL AND k <> '' GROUP BY kind, k HAVING count(DISTINCT id) >= 2
+ORDER BY kind, title_key"""
+
+DOMAIN_VIOLATIONS = f"""WITH {_CATALOG_DOCS},
+media AS (SELECT media_type AS v FROM cat_anime UNION SELECT media_type FROM cat_manga),
+stat AS (SELECT status AS v FROM cat_anime UNION SELECT status FROM cat_manga),
+rat AS (SELECT rating AS v FROM cat_anime),
+v AS (
+  SELECT 'anime' AS table_name, 'nsfw' AS column_name, id, nsfw AS value FROM cat_anime
+    WHERE nsfw IS NOT NULL AND nsfw NOT IN ('white', 'gray', 'black')
+  UNION ALL SELECT 'manga', 'nsfw', id, nsfw FROM cat_manga WHERE nsfw IS NOT NULL AND nsfw NOT IN ('white', 'gray', 'black')
+  UNION ALL SELECT 'anime', 'season', id, start_season.season FROM cat_anime
+    WHERE start_season.season IS NOT NULL AND start_season.season NOT IN ('winter', 'spring', 'summer', 'fall')
+  UNION ALL SELECT 'anime', 'media_type', id, media_type FROM cat_anime
+    WHERE media_type IS NOT NULL AND media_type NOT IN (SELECT v FROM media WHERE v IS NOT NULL AND v <> '')
+  UNION ALL SELECT 'manga', 'media_type', id, media_type FROM cat_manga
+    WHERE media_type IS NOT NULL AND media_type NOT IN (SELECT v FROM media WHERE v IS NOT NULL AND v <> '')
+  UNION ALL SELECT 'anime', 'status', id, status FROM cat_anime
+    WHERE status IS NOT NULL AND status NOT IN (SELECT v FROM stat WHERE v IS NOT NULL AND v <> '')
+  UNION ALL SELECT 'manga', 'status', id, status FROM cat_manga
+    WHERE status IS NOT NULL AND status NOT IN (SELECT v FROM stat WHERE v IS NOT NULL AND v <> '')
+  UNION ALL SELECT 'anime', 'rating', id, rating FROM cat_anime
+    WHERE rating IS NOT NULL AND rating NOT IN (SELECT v FROM rat WHERE v IS NOT NULL AND v <> ''))
+SELECT * FROM v ORDER BY table_name, column_name, id"""
+
+_CATALOG_ALL = _GENRES + """,
+studio AS (SELECT DISTINCT s.id AS id, s.name AS name FROM (SELECT unnest(studios) AS s FROM cat_anime) WHERE s.id IS NOT NULL),
+anime_studio AS (SELECT DISTINCT id AS anime_id, s.id AS studio_id FROM (SELECT id, unnest(studios) AS s FROM cat_anime) WHERE s.id IS NOT NULL),
+statistics AS (SELECT row_number() OVER (ORDER BY k, title_id) AS id, endpoint, title_id
+               FROM (SELECT 0 AS k, 'anime' AS endpoint, id AS title_id FROM cat_anime
+                     UNION ALL SELECT 1, 'manga', id FROM cat_manga))"""
+
+KEY_VIOLATIONS = f"""WITH {_CATALOG_ALL},
+pk AS (SELECT 'anime' AS t, id AS k FROM cat_anime UNION ALL SELECT 'manga', id FROM cat_manga
+       UNION ALL SELECT 'genre', id FROM genre UNION ALL SELECT 'studio', id FROM studio
+       UNION ALL SELECT 'statistics', id FROM statistics),
+fk AS (SELECT 'anime_genre' AS t, anime_id AS k, 'anime' AS p FROM anime_genre
+       UNION ALL SELECT 'anime_genre', genre_id, 'genre' FROM anime_genre
+       UNION ALL SELECT 'manga_genre', manga_id, 'manga' FROM manga_genre
+       UNION ALL SELECT 'manga_genre', genre_id, 'genre' FROM manga_genre
+       UNION ALL SELECT 'anime_studio', anime_id, 'anime' FROM anime_studio
+       UNION ALL SELECT 'anime_studio', studio_id, 'studio' FROM anime_studio
+       UNION ALL SELECT 'anime_statistics', title_id, 'anime' FROM statistics WHERE endpoint = 'anime'
+       UNION ALL SELECT 'anime_statistics', id, 'statistics' FROM statistics WHERE endpoint = 'anime'
+       UNION ALL SELECT 'manga_statistics', title_id, 'manga' FROM statistics WHERE endpoint = 'manga'
+       UNION ALL SELECT 'manga_statistics', id, 'statistics' FROM statistics WHERE endpoint = 'manga')
+SELECT t AS table_name, k AS key_value, 'duplicate' AS problem, count(*) AS n FROM pk WHERE k IS NOT NULL
+  GROUP BY t, k HAVING count(*) > 1
+UNION ALL SELECT t, NULL, 'null', count(*) FROM pk WHERE k IS NULL GROUP BY t
+UNION ALL SELECT f.t, f.k, 'orphan', count(*) FROM fk f
+  WHERE NOT EXISTS (SELECT 1 FROM pk WHERE pk.t = f.p AND pk.k = f.k) GROUP BY f.t, f.k
+ORDER BY table_name, key_value, problem"""
+
+CATALOG_BUILD = f"""WITH {_CATALOG_ALL}
+SELECT 'anime' AS table_name, (SELECT count(*) FROM cat_anime) AS row_count
+UNION ALL SELECT 'manga', (SELECT count(*) FROM cat_manga)
+UNION ALL SELECT 'genre', (SELECT count(*) FROM genre)
+UNION ALL SELECT 'studio', (SELECT count(*) FROM studio)
+UNION ALL SELECT 'statistics', (SELECT count(*) FROM statistics)
+UNION ALL SELECT 'anime_genre', (SELECT count(*) FROM anime_genre)
+UNION ALL SELECT 'manga_genre', (SELECT count(*) FROM manga_genre)
+UNION ALL SELECT 'anime_studio', (SELECT count(*) FROM anime_studio)
+UNION ALL SELECT 'anime_statistics', (SELECT count(*) FROM statistics WHERE endpoint = 'anime')
+UNION ALL SELECT 'manga_statistics', (SELECT count(*) FROM statistics WHERE endpoint = 'manga')"""
+
+
+def _conflict_fields(kind: str) -> list[str]:
+    from mediaseam.schemas import document_schema
+    return sorted(f.name for f in document_schema(kind).fields if f.name not in ("id", "file_pos"))
+
+
+def _conflicts(kind: str) -> str:
+    diffs = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _conflict_fields(kind))
+    return f"""SELECT '{kind}' AS kind, s.id, s.updated_at AS store_updated_at, r.updated_at AS recovered_updated_at,
+       list_filter([{diffs}], lambda x: x IS NOT NULL) AS changed
+FROM (SELECT * FROM {kind}_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_pos) = 1) s
+JOIN (SELECT * FROM {kind}_recovered QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_pos) = 1) r
+  ON r.id = s.id"""
+
+
+STORE_RECOVERY_CONFLICTS = f"{_conflicts('anime')} UNION ALL {_conflicts('manga')} ORDER BY kind, id"
+
+
+def _profile(table: str, kind: str) -> str:
+    from pyspark.sql import types as T
+    from mediaseam.schemas import document_schema
+    parts = []
+    for f in document_schema(kind).fields:
+        if f.name in ("id", "file_pos"):
+            continue
+        if isinstance(f.dataType, T.StringType):
+            empty = f"count(*) FILTER (WHERE {f.name} = '')"
+        elif isinstance(f.dataType, T.ArrayType):
+            empty = f"count(*) FILTER (WHERE len({f.name}) = 0)"
+        else:
+            empty = "0"
+        parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS field, count(*) AS n_rows, "
+                     f"count(*) FILTER (WHERE {f.name} IS NULL) AS n_null, {empty} AS n_empty FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DOCUMENT_PROFILE = (" UNION ALL ".join(_profile(t, k) for t, k in (
+    ("anime_docs", "anime"), ("anime_recovered", "anime"), ("manga_docs", "manga"),
+    ("manga_recovered", "manga"))) + " ORDER BY table_name, field")
