@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaseam.functions.numbering import dense_number, id_bucket
+from mediaseam.operators import listings as L
 from mediaseam.operators import quality as Qy
+from mediaseam.operators import sketches as K
 from mediaseam.operators import reconcile as C
 from mediaseam.operators.documents import first_copies
 from mediaseam.plans.catalog import TABLE_NAMES, CatalogDocs, build_catalog, read_catalog
@@ -291,3 +293,33 @@ def cascade_delete(spark: SparkSession, base: str, kind: str = "anime", ids: Dat
     for p in parts[1:]:
         result = result.union(p)
     return result
+
+
+# ---- fetch-log sketches and seasonal listings ------------------------------------
+
+def approx_daily_distinct_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct titles requested per UTC day and kind."""
+    return K.approx_daily_distinct_ids(S.fetch_log(spark, base))
+
+
+def heavy_fetch_ids(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Titles taking at least ``share`` of all fetch attempts."""
+    return K.heavy_fetch_ids(S.fetch_log(spark, base), share)
+
+
+def season_listing_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed title of the walked seasonal listing pages."""
+    return L.season_listing_flatten(S.season_pages(spark, base))
+
+
+def season_listing_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Latest complete crawl per season with its size."""
+    return L.season_listing_latest(S.season_pages(spark, base))
+
+
+def season_listing_unfetched(spark: SparkSession, base: str) -> DataFrame:
+    """Listed anime unknown to the collector: fetch targets."""
+    known = (S.store(spark, base, "anime").select("id")
+             .union(S.recovered(spark, base, "anime").select("id"))
+             .union(S.notfound(spark, base).where(F.col("kind") == "anime").select("id")))
+    return L.season_listing_unfetched(S.season_pages(spark, base), known)

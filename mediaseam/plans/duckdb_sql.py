@@ -487,3 +487,96 @@ def _profile(table: str, kind: str) -> str:
 DOCUMENT_PROFILE = (" UNION ALL ".join(_profile(t, k) for t, k in (
     ("anime_docs", "anime"), ("anime_recovered", "anime"), ("manga_docs", "manga"),
     ("manga_recovered", "manga"))) + " ORDER BY table_name, field")
+
+# ---- catalog analytics ----------------------------------------------------------
+
+_NAMES_BOTH = _CATALOG_ALL + """,
+names AS (SELECT 'anime' AS kind, id, name FROM anime_names UNION ALL SELECT 'manga', id, name FROM manga_names)"""
+
+GENRE_COOCCURRENCE = f"""WITH {_NAMES_BOTH}
+SELECT a.kind, a.name AS genre_a, b.name AS genre_b, count(*) AS titles
+FROM names a JOIN names b ON a.kind = b.kind AND a.id = b.id AND a.name < b.name
+GROUP BY ALL ORDER BY kind, genre_a, genre_b"""
+
+STUDIO_GENRE_PROFILE = f"""WITH {_CATALOG_ALL},
+totals AS (SELECT studio_id, count(DISTINCT anime_id) AS total FROM anime_studio GROUP BY studio_id)
+SELECT s.studio_id, n.name AS genre_name, count(DISTINCT s.anime_id) AS anime_count,
+       count(DISTINCT s.anime_id) / t.total AS share
+FROM anime_studio s JOIN anime_names n ON n.id = s.anime_id JOIN totals t ON t.studio_id = s.studio_id
+GROUP BY s.studio_id, n.name, t.total ORDER BY studio_id, genre_name"""
+
+
+def _trend(kind: str) -> str:
+    return f"""SELECT '{kind}' AS kind, year({_date_value('start_date')}) AS year, media_type, count(*) AS titles,
+       count(mean) AS scored, avg(mean) AS avg_mean
+FROM cat_{kind} WHERE {_date_value('start_date')} IS NOT NULL GROUP BY ALL"""
+
+
+YEARLY_TITLE_TREND = (f"WITH {_CATALOG_DOCS} {_trend('anime')} UNION ALL {_trend('manga')} "
+                      "ORDER BY kind, year, media_type")
+
+MOST_LISTED_PER_SEASON = f"""WITH {_CATALOG_DOCS},
+r AS (SELECT start_season.year AS year, start_season.season AS season,
+             row_number() OVER (PARTITION BY start_season.year, start_season.season
+                                ORDER BY num_list_users DESC NULLS LAST, id) AS position,
+             id AS anime_id, title AS original_title, num_list_users AS users_listed
+      FROM cat_anime WHERE start_season.year IS NOT NULL AND start_season.season IS NOT NULL)
+SELECT * FROM r WHERE position <= 3 ORDER BY year, season, position"""
+
+SIMILAR_TITLES_BY_GENRE = f"""WITH {_GENRES},
+sets AS (SELECT id, list_sort(list(name)) AS g FROM anime_names GROUP BY id),
+pairs AS (SELECT a.id AS anime_id, b.id AS other_id,
+                 len(list_intersect(a.g, b.g)) / len(list_distinct(list_concat(a.g, b.g))) AS jaccard
+          FROM sets a JOIN sets b ON a.id <> b.id),
+ranked AS (SELECT anime_id, row_number() OVER (PARTITION BY anime_id ORDER BY jaccard DESC, other_id) AS position,
+                  other_id, jaccard FROM pairs WHERE jaccard > 0)
+SELECT * FROM ranked WHERE position <= 5 ORDER BY anime_id, position"""
+
+STUDIO_COPRODUCTION_COMPONENTS = f"""WITH RECURSIVE {_STUDIOS},
+edges AS (SELECT DISTINCT a.studio_id AS src, b.studio_id AS dst
+          FROM anime_studio a JOIN anime_studio b ON a.anime_id = b.anime_id),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst),
+comp AS (SELECT src AS studio_id, min(dst) AS component_id FROM reach GROUP BY src)
+SELECT studio_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
+FROM comp ORDER BY studio_id"""
+
+# ---- seasonal listings -------------------------------------------------------------
+
+_WALK = """pg AS (SELECT * FROM season_pages QUALIFY row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY fetched_at) = 1),
+flags AS (SELECT *, coalesce(http_status = 200 AND json_valid(body), false) AS ok,
+                 (CASE WHEN json_valid(body) THEN json_extract_string(body, '$.paging.next') END) IS NOT NULL AS has_next,
+                 row_number() OVER (PARTITION BY crawl_id ORDER BY page_no) - 1 AS rn
+          FROM pg),
+walked AS (SELECT *, ok AND page_no = rn AND coalesce(sum(CASE WHEN ok AND has_next THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY crawl_id ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0
+                  AS included FROM flags),
+entries AS (SELECT crawl_id, year, season, page_no, fetched_at, body,
+                   unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS position
+            FROM walked WHERE included)"""
+
+SEASON_LISTING_FLATTEN = f"""WITH {_WALK}
+SELECT crawl_id, year, season, page_no, CAST(position AS INTEGER) AS position,
+       CAST(json_extract(body, '$.data[' || position || '].node.id') AS BIGINT) AS anime_id,
+       json_extract_string(body, '$.data[' || position || '].node.title') AS title
+FROM entries ORDER BY crawl_id, page_no, position"""
+
+SEASON_LISTING_LATEST = f"""WITH {_WALK},
+per AS (SELECT crawl_id, max(year) FILTER (WHERE page_no = 0) AS year, max(season) FILTER (WHERE page_no = 0) AS season,
+               max(fetched_at) FILTER (WHERE page_no = 0) AS crawled_at,
+               CAST(count(*) FILTER (WHERE included) AS INTEGER) AS n_pages,
+               CAST(coalesce(sum(json_array_length(body, '$.data')) FILTER (WHERE included), 0) AS BIGINT) AS n_entries,
+               bool_or(included AND NOT has_next) AS complete
+        FROM walked GROUP BY crawl_id)
+SELECT year, season, crawl_id, CAST(crawled_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS crawled_at, n_pages, n_entries
+FROM per WHERE complete
+QUALIFY row_number() OVER (PARTITION BY year, season ORDER BY crawled_at DESC, crawl_id DESC) = 1
+ORDER BY year, season"""
+
+SEASON_LISTING_UNFETCHED = f"""WITH {_WALK},
+listed AS (SELECT crawl_id, fetched_at, CAST(json_extract(body, '$.data[' || position || '].node.id') AS BIGINT) AS anime_id
+           FROM entries)
+SELECT anime_id, count(DISTINCT crawl_id) AS n_crawls, CAST(min(fetched_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_listed_at
+FROM listed l WHERE anime_id IS NOT NULL
+  AND anime_id NOT IN (SELECT id FROM anime_docs UNION SELECT id FROM anime_recovered
+                       UNION SELECT id FROM notfound_ids WHERE kind = 'anime')
+GROUP BY anime_id ORDER BY anime_id"""

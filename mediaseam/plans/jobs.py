@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediaseam.operators import analytics as A
+from mediaseam.operators import graph as G
 from mediaseam.operators import normalize as N
+from mediaseam.operators import sketches as K
 from mediaseam.plans import reports as R
 from mediaseam.plans.catalog import Catalog, CatalogDocs, build_catalog
+from mediaseam.session import shared_dir
 from mediaseam.sources import tables as S
 
 
@@ -183,3 +187,43 @@ def season_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 def completion_rate_anime(spark: SparkSession, base: str, min_users: int = 1000, k: int = 10) -> DataFrame:
     return R.completion_rate_anime(catalog(spark, base), min_users, k)
+
+
+# ---- analytics --------------------------------------------------------------------
+
+def genre_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    """Titles carrying both genres of each pair, per kind."""
+    d = catalog_docs(spark, base)
+    return A.genre_cooccurrence(d.anime, "anime").union(A.genre_cooccurrence(d.manga, "manga"))
+
+
+def studio_genre_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How each studio's anime spread over genres."""
+    return A.studio_genre_profile(catalog_docs(spark, base).anime)
+
+
+def yearly_title_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Titles and average score per start year and media type, per kind."""
+    d = catalog_docs(spark, base)
+    return A.yearly_title_trend(d.anime, "anime").union(A.yearly_title_trend(d.manga, "manga"))
+
+
+def most_listed_per_season(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """The k most listed anime of each start season and year."""
+    return A.most_listed_per_season(catalog_docs(spark, base).anime, k)
+
+
+def similar_titles_by_genre(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """For each anime, the k anime with the most similar genre sets (Jaccard)."""
+    return A.similar_titles_by_genre(catalog_docs(spark, base).anime, k)
+
+
+def studio_coproduction_components(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of studios connected through jointly produced anime."""
+    shared_dir(spark)
+    return G.studio_components(catalog_docs(spark, base).anime)
+
+
+def approx_score_quantiles_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of anime mean score per genre."""
+    return K.approx_score_quantiles_by_genre(catalog_docs(spark, base).anime)
