@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mediaseam.operators import analytics as A
 from mediaseam.operators import graph as G
+from mediaseam.operators import learn as Learn
 from mediaseam.operators import normalize as N
 from mediaseam.operators import sketches as K
 from mediaseam.plans import reports as R
@@ -227,3 +228,16 @@ def studio_coproduction_components(spark: SparkSession, base: str) -> DataFrame:
 def approx_score_quantiles_by_genre(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of anime mean score per genre."""
     return K.approx_score_quantiles_by_genre(catalog_docs(spark, base).anime)
+
+
+# ---- learned predictions ------------------------------------------------------------
+
+def score_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted mean score of held-out and unscored anime."""
+    return Learn.predict_score(catalog_docs(spark, base).anime)
+
+
+def nsfw_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that a title is unsafe for work, for held-out and unlabelled titles."""
+    d = catalog_docs(spark, base)
+    return Learn.predict_unsafe(d.anime, d.manga)
