@@ -580,3 +580,21 @@ FROM listed l WHERE anime_id IS NOT NULL
   AND anime_id NOT IN (SELECT id FROM anime_docs UNION SELECT id FROM anime_recovered
                        UNION SELECT id FROM notfound_ids WHERE kind = 'anime')
 GROUP BY anime_id ORDER BY anime_id"""
+
+# ---- streams (their final state after the whole log) ---------------------------------
+
+STREAM_FETCH_ROUTING = SCRAPE_ROUND
+
+STREAM_FETCH_STATUS_WINDOWS = f"""WITH {_LOG}
+SELECT CAST(date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS window_start, kind, http_status,
+       count(*) AS responses, count(DISTINCT id) AS ids
+FROM log GROUP BY ALL ORDER BY window_start, kind, http_status"""
+
+STREAM_RATE_LIMIT_STREAKS = f"""WITH {_LOG},
+f AS (SELECT seq, kind, id, http_status, fetched_at AT TIME ZONE 'UTC' AS ts FROM log WHERE http_status NOT IN (200, 404)),
+o AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 1 HOUR THEN 1 ELSE 0 END AS opens
+      FROM f WINDOW w AS (PARTITION BY kind, id ORDER BY ts, seq)),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY kind, id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT kind, id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS failures,
+       list_sort(list(DISTINCT http_status)) AS statuses
+FROM g GROUP BY kind, id, sid ORDER BY kind, id, session_start"""
