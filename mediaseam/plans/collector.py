@@ -170,9 +170,10 @@ def validate_round(spark: SparkSession, base: str, work: str | None = None) -> D
 def clean_merge(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge each store with its recovery store, first copy winning.
 
-    Writes ``<out>/<kind>_docs`` (one document per id, in id order, every
-    field kept, ``file_pos`` renumbered to the new file order) and only then
-    an empty ``<out>/<kind>_recovered``. Returns ``kind, id, origin, file_pos,
+    Writes ``<out>/<kind>_docs.parquet`` (one document per id, in id order,
+    every field kept, ``file_pos`` renumbered to the new file order) and only
+    then an empty ``<out>/<kind>_recovered.parquet``, so ``out`` is itself an
+    input folder. Returns ``kind, id, origin, file_pos,
     title`` where ``file_pos`` is the kept row's position in its source.
     """
     names = [S.STORE.format(kind=k) for k in KINDS] + [S.RECOVERED.format(kind=k) for k in KINDS]
@@ -190,9 +191,9 @@ def clean_merge(spark: SparkSession, base: str, out: str | None = None) -> DataF
         renumbered = dense_number(merged.drop("origin", "file_pos"), [F.col("id")], [id_bucket(F.col("id"))],
                                   out="file_pos", first=0)
         (renumbered.select(*store.columns).repartitionByRange("id").sortWithinPartitions("id")
-         .write.mode("overwrite").parquet(f"{out}/{S.STORE.format(kind=kind)}"))
+         .write.mode("overwrite").parquet(S.table_path(out, S.STORE.format(kind=kind))))
         spark.createDataFrame([], rec.schema).write.mode("overwrite").parquet(
-            f"{out}/{S.RECOVERED.format(kind=kind)}")
+            S.table_path(out, S.RECOVERED.format(kind=kind)))
         reports.append(spark.read.parquet(report_path))
     return reports[0].union(reports[1])
 
@@ -323,3 +324,37 @@ def season_listing_unfetched(spark: SparkSession, base: str) -> DataFrame:
              .union(S.recovered(spark, base, "anime").select("id"))
              .union(S.notfound(spark, base).where(F.col("kind") == "anime").select("id")))
     return L.season_listing_unfetched(S.season_pages(spark, base), known)
+
+
+# ---- publication ------------------------------------------------------------------
+
+def report_pack(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Build the catalog once, run the seventeen reports over it and store each result.
+
+    Reports are written under ``<target>/reports/<name>`` next to the catalog
+    version they were computed from; returns ``report_name, row_count``.
+    """
+    from mediaseam.plans.reports import REPORTS
+    target = (target or scratch_path(spark, "report-pack")).rstrip("/")
+    catalog_build(spark, base, target).collect()
+    cat = current_catalog(spark, target)
+    version = spark.read.text(f"{target}/_CURRENT").first()["value"]
+    counts = []
+    for name, report in REPORTS.items():
+        path = f"{version}/reports/{name}"
+        report(cat).write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("report_name"), "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.union(c)
+    return out
+
+
+def publish_catalog_jdbc(spark: SparkSession, base: str, url: str, properties: dict[str, str] | None = None,
+                         **options) -> DataFrame:
+    """Build the catalog and publish its ten tables to the database at ``url``."""
+    from mediaseam.sources.jdbc import write_jdbc
+    docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
+    written = write_jdbc(build_catalog(docs).tables(), url, properties, **options)
+    return spark.createDataFrame(sorted(written.items()), "table_name string, row_count bigint")
