@@ -32,7 +32,9 @@ def dense_number(df: DataFrame, order: list[Column], buckets: list[Column],
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
     within = keyed.withColumn(
         "_within", F.row_number().over(Window.partitionBy(*names).orderBy(*order)))
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    # The window output is already clustered by bucket, so the per-bucket
+    # sizes need no further shuffle and the input is evaluated once.
+    counts = within.groupBy(*names).agg(F.max("_within").alias("_n"))
     before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (within.join(offsets, names)

@@ -77,21 +77,26 @@ def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
     member ids can be among anyone's top k, so each title meets at most k+1
     candidates per similar set; no pair of titles is ever enumerated.
     """
-    sets = anime.select("id", genre_set().alias("g")).where(F.size("g") > 0)
-    signatures = sets.select("g").distinct()
-    by_name = signatures.select("g", F.explode("g").alias("name"))
-    overlap = (by_name.alias("a").join(by_name.alias("b"), "name")
-               .groupBy(F.col("a.g").alias("s"), F.col("b.g").alias("t"))
-               .agg(F.count(F.lit(1)).alias("inter")))
-    scored = overlap.select("s", "t", (F.col("inter") / (F.size("s") + F.size("t") - F.col("inter")))
+    g = genre_set()
+    # Sets are keyed by their names joined with a separator that cannot occur
+    # in a name; sizes travel as integers so no array is hashed in a shuffle.
+    sets = (anime.select("id", F.concat_ws("\u0000", g).alias("s"), F.size(g).alias("s_size"), g.alias("g"))
+            .where(F.col("s_size") > 0))
+    signatures = sets.select("s", "s_size", "g").dropDuplicates(["s"])
+    by_name = signatures.select("s", "s_size", F.explode("g").alias("name"))
+    other = by_name.select(F.col("s").alias("t"), F.col("s_size").alias("t_size"), "name")
+    overlap = (by_name.join(other, "name")
+               .groupBy("s", "t").agg(F.count(F.lit(1)).alias("inter"), F.first("s_size").alias("s_size"),
+                                      F.first("t_size").alias("t_size")))
+    scored = overlap.select("s", "t", (F.col("inter") / (F.col("s_size") + F.col("t_size") - F.col("inter")))
                             .alias("jaccard"))
-    members = top_k_per_group(sets.withColumnRenamed("g", "t"), ["t"], [F.asc("id")], k + 1, ["id"],
+    members = top_k_per_group(sets.select(F.col("s").alias("t"), "id"), ["t"], [F.asc("id")], k + 1, ["id"],
                               position="_m")
     candidates = (scored.join(members.select("t", F.col("id").alias("other_id")), "t")
                   .select("s", "other_id", "jaccard"))
     best = top_k_per_group(candidates, ["s"], [F.desc("jaccard"), F.asc("other_id")], k + 1,
                            ["other_id"], position="_c")
-    per_title = (sets.withColumnRenamed("g", "s").join(best, "s")
+    per_title = (sets.select("id", "s").join(best, "s")
                  .where(F.col("other_id") != F.col("id")))
     ranked = top_k_per_group(per_title, ["id"], [F.desc("jaccard"), F.asc("other_id")], k,
                              ["other_id"], salts=1)
