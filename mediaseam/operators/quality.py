@@ -82,27 +82,30 @@ FOREIGN_KEYS = (
 
 
 def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, key_value, problem, n``: duplicate/null primary keys, orphan references."""
-    parts = []
+    """``table_name, key_value, problem, n``: duplicate/null primary keys, orphan references.
+
+    All primary keys are checked by one aggregation over their union, and all
+    references by one anti join of the union of references against the union
+    of keys, so the check costs two shuffles whatever the number of tables.
+    """
+    keys = None
     for name, key in PRIMARY_KEYS.items():
-        t = tables[name].select(F.col(key).cast("bigint").alias("k"))
-        parts.append(t.where(F.col("k").isNotNull()).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > 1)
-                     .select(F.lit(name).alias("table_name"), F.col("k").alias("key_value"),
-                             F.lit("duplicate").alias("problem"), "n"))
-        parts.append(t.agg(F.count_if(F.col("k").isNull()).alias("n")).where(F.col("n") > 0)
-                     .select(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("key_value"),
-                             F.lit("null").alias("problem"), "n"))
+        k = tables[name].select(F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("k"))
+        keys = k if keys is None else keys.union(k)
+    counted = keys.groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
+    pk_problems = (counted.where(F.col("k").isNull() | (F.col("n") > 1))
+                   .select("table_name", F.col("k").alias("key_value"),
+                           F.when(F.col("k").isNull(), "null").otherwise("duplicate").alias("problem"), "n"))
+    refs = None
     for bridge, column, parent in FOREIGN_KEYS:
-        refs = tables[bridge].select(F.col(column).cast("bigint").alias("k"))
-        keys = tables[parent].select(F.col(PRIMARY_KEYS[parent]).cast("bigint").alias("k"))
-        parts.append(refs.join(keys, "k", "left_anti").groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(bridge).alias("table_name"), F.col("k").alias("key_value"),
-                             F.lit("orphan").alias("problem"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+        r = tables[bridge].select(F.lit(bridge).alias("table_name"), F.lit(parent).alias("parent"),
+                                  F.col(column).cast("bigint").alias("k"))
+        refs = r if refs is None else refs.union(r)
+    parents = keys.where(F.col("k").isNotNull()).select(F.col("table_name").alias("parent"), "k").distinct()
+    orphans = (refs.join(parents, ["parent", "k"], "left_anti")
+               .groupBy("table_name", "k").agg(F.count(F.lit(1)).alias("n"))
+               .select("table_name", F.col("k").alias("key_value"), F.lit("orphan").alias("problem"), "n"))
+    return pk_problems.union(orphans)
 
 
 # The bridges that refer to a title of each kind, with their title column.

@@ -288,8 +288,12 @@ def cascade_delete(spark: SparkSession, base: str, kind: str = "anime", ids: Dat
     parts = []
     for name in TABLE_NAMES:
         before = tables[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after = reduced[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
+        if name in changed:
+            after = reduced[name].agg(F.count(F.lit(1)).alias("rows_after"))
+            part = before.crossJoin(after)
+        else:
+            part = before.withColumn("rows_after", F.col("rows_before"))
+        parts.append(part.select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
     result = parts[0]
     for p in parts[1:]:
         result = result.union(p)
