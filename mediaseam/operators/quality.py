@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mediaseam.operators.documents import genre_names
 from mediaseam.operators.normalize import NSFW_DOMAIN, SEASON_DOMAIN, value_domain
 
 
@@ -148,3 +149,36 @@ def duplicate_titles(docs: DataFrame, kind: str) -> DataFrame:
                 .groupBy("title_key").agg(F.array_sort(F.collect_set("id")).alias("ids")))
     return (gathered.join(repeated, "title_key")
             .select(F.lit(kind).alias("kind"), "title_key", "ids", "n"))
+
+
+def genre_name_variants(anime: DataFrame, manga: DataFrame) -> DataFrame:
+    """``name_key, variants, titles`` for genre names that differ only in case or blanks.
+
+    ``name_key`` is the trimmed, lower-cased name; ``variants`` lists the
+    exact spellings in binary order with the number of catalog titles (both
+    kinds) carrying each. Such spellings become separate genres in the
+    dimension, so they are candidates for cleaning at the source.
+    """
+    names = (genre_names(anime).select("name").union(genre_names(manga).select("name")))
+    per_name = names.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
+    keyed = per_name.withColumn("name_key", title_key(F.col("name")))
+    return (keyed.groupBy("name_key")
+            .agg(F.array_sort(F.collect_list(F.struct("name", "titles"))).alias("variants"),
+                 F.sum("titles").alias("titles"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).drop("_n"))
+
+
+def studio_name_conflicts(anime: DataFrame) -> DataFrame:
+    """``studio_id, names, titles`` for studio ids listed under more than one name.
+
+    ``names`` holds each spelling (NULL included) with the number of catalog
+    anime listing the id under it, in binary order of the name.
+    """
+    listed = anime.select(F.col("id").alias("anime_id"), F.explode(F.array_distinct(
+        F.filter("studios", lambda s: s.isNotNull() & s.id.isNotNull()))).alias("s"))
+    per_name = (listed.groupBy(F.col("s.id").alias("studio_id"), F.col("s.name").alias("name"))
+                .agg(F.count_distinct("anime_id").alias("titles")))
+    return (per_name.groupBy("studio_id")
+            .agg(F.array_sort(F.collect_list(F.struct("name", "titles"))).alias("names"),
+                 F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).drop("_n"))

@@ -115,6 +115,18 @@ def duplicate_titles_across_ids(spark: SparkSession, base: str) -> DataFrame:
     return Qy.duplicate_titles(docs.anime, "anime").union(Qy.duplicate_titles(docs.manga, "manga"))
 
 
+def genre_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Genre names that differ only in case or surrounding blanks, with title counts."""
+    docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
+    return Qy.genre_name_variants(docs.anime, docs.manga)
+
+
+def studio_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Studio ids listed under more than one name, with title counts per name."""
+    return Qy.studio_name_conflicts(CatalogDocs.from_stores(S.store(spark, base, "anime"),
+                                                            S.store(spark, base, "manga")).anime)
+
+
 def domain_violations(spark: SparkSession, base: str) -> DataFrame:
     """Catalog values outside their fixed or inferred domains."""
     docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))

@@ -598,3 +598,18 @@ g AS (SELECT *, sum(opens) OVER (PARTITION BY kind, id ORDER BY ts, seq ROWS UNB
 SELECT kind, id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS failures,
        list_sort(list(DISTINCT http_status)) AS statuses
 FROM g GROUP BY kind, id, sid ORDER BY kind, id, session_start"""
+
+# ---- catalog cleaning ---------------------------------------------------------------
+
+GENRE_NAME_VARIANTS = f"""WITH {_NAMES_BOTH},
+per AS (SELECT name, count(*) AS titles FROM names GROUP BY name),
+keyed AS (SELECT *, lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS name_key FROM per)
+SELECT name_key, list_sort(list(struct_pack(name := name, titles := titles))) AS variants, sum(titles) AS titles
+FROM keyed GROUP BY name_key HAVING count(*) > 1 ORDER BY name_key"""
+
+STUDIO_NAME_CONFLICTS = f"""WITH {_CATALOG_DOCS},
+listed AS (SELECT DISTINCT id AS anime_id, s.id AS studio_id, s.name AS name
+           FROM (SELECT id, unnest(studios) AS s FROM cat_anime) WHERE s.id IS NOT NULL),
+per AS (SELECT studio_id, name, count(DISTINCT anime_id) AS titles FROM listed GROUP BY studio_id, name)
+SELECT studio_id, list_sort(list(struct_pack(name := name, titles := titles))) AS names
+FROM per GROUP BY studio_id HAVING count(*) > 1 ORDER BY studio_id"""

@@ -29,6 +29,8 @@ CASES = {
     "catalog_build": Q.CATALOG_BUILD,
     "store_recovery_conflicts": Q.STORE_RECOVERY_CONFLICTS,
     "document_profile": Q.DOCUMENT_PROFILE,
+    "genre_name_variants": Q.GENRE_NAME_VARIANTS,
+    "studio_name_conflicts": Q.STUDIO_NAME_CONFLICTS,
 }
 
 
