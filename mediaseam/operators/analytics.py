@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaseam.functions.dates import date_value
+from mediaseam.functions.numbering import dense_number
 from mediaseam.operators.documents import genre_names, studio_ids
 from mediaseam.operators.ranking import top_k_per_group
 
 
+# Joins genre names into a set key; the NUL character does not occur in names.
+SEP = "\u0000"
+
+
 def genre_set(col: str = "genres") -> F.Column:
     """Sorted distinct non-null genre names of a document (binary order)."""
     return F.array_sort(F.array_distinct(F.filter(F.col(f"{col}.name"), lambda n: n.isNotNull())))
@@ -72,26 +77,60 @@ def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
     """``anime_id, position, other_id, jaccard``: the k most similar other anime.
 
     Titles with the same genre set are interchangeable, so similarity is
-    computed between distinct genre sets (their number is bounded by the genre
-    vocabulary, not by the catalog size). For every set only its k+1 smallest
-    member ids can be among anyone's top k, so each title meets at most k+1
-    candidates per similar set; no pair of titles is ever enumerated.
+    computed between distinct genre sets, and for every set only its k+1
+    smallest member ids can be anyone's candidate. Set pairs are generated
+    with exact prefix filtering: a lower bound ``tau`` of each set's
+    (k+1)-th best similarity comes from its identical, one-smaller and
+    one-larger neighbour sets (exact key lookups); any set with Jaccard at
+    least ``tau`` must share one of the set's ``|s| - ceil(tau |s|) + 1``
+    rarest genres, so only those genres are probed in the inverted index.
     """
     g = genre_set()
-    # Sets are keyed by their names joined with a separator that cannot occur
-    # in a name; sizes travel as integers so no array is hashed in a shuffle.
-    sets = (anime.select("id", F.concat_ws("\u0000", g).alias("s"), F.size(g).alias("s_size"), g.alias("g"))
-            .where(F.col("s_size") > 0))
-    signatures = sets.select("s", "s_size", "g").dropDuplicates(["s"])
-    by_name = signatures.select("s", "s_size", F.explode("g").alias("name"))
-    other = by_name.select(F.col("s").alias("t"), F.col("s_size").alias("t_size"), "name")
-    overlap = (by_name.join(other, "name")
-               .groupBy("s", "t").agg(F.count(F.lit(1)).alias("inter"), F.first("s_size").alias("s_size"),
-                                      F.first("t_size").alias("t_size")))
-    scored = overlap.select("s", "t", (F.col("inter") / (F.col("s_size") + F.col("t_size") - F.col("inter")))
-                            .alias("jaccard"))
+    sets = (anime.select("id", g.alias("g")).where(F.size("g") > 0)
+            .withColumn("s", F.concat_ws(SEP, "g")))
     members = top_k_per_group(sets.select(F.col("s").alias("t"), "id"), ["t"], [F.asc("id")], k + 1, ["id"],
                               position="_m")
+    supply = members.groupBy("t").agg(F.count(F.lit(1)).alias("supply"))
+    signatures = sets.select("s", "g").dropDuplicates(["s"])
+
+    # Genres ordered rarest first (by the number of sets carrying them).
+    carried = signatures.select(F.explode("g").alias("name"))
+    freq = carried.groupBy("name").agg(F.count(F.lit(1)).alias("_f"))
+    ranked = dense_number(freq, [F.col("_f"), F.col("name")], [F.col("_f")], out="token")
+    tokens = (signatures.select("s", F.explode("g").alias("name")).join(ranked.select("name", "token"), "name")
+              .groupBy("s").agg(F.array_sort(F.collect_list("token")).alias("toks")))
+
+    # Lower bound of each set's (k+1)-th best similarity from neighbour sets.
+    minus_one = signatures.select("s", F.size("g").alias("n"), F.explode("g").alias("_x"), "g").select(
+        "s", "n", F.concat_ws(SEP, F.array_remove("g", F.col("_x"))).alias("r")).where(F.col("n") > 1)
+    keys = signatures.select(F.col("s").alias("r"))
+    sub = minus_one.join(keys, "r").select("s", F.col("r").alias("t"),
+                                           ((F.col("n") - 1) / F.col("n")).alias("jaccard"))
+    sup = minus_one.join(keys.withColumnRenamed("r", "q"), F.col("r") == F.col("q")).select(
+        F.col("r").alias("s"), F.col("s").alias("t"), ((F.col("n") - 1) / F.col("n")).alias("jaccard"))
+    self_pairs = signatures.select("s", F.col("s").alias("t"), F.lit(1.0).alias("jaccard"))
+    index = tokens.select(F.col("s").alias("t"), F.col("toks").alias("t_toks"), F.explode("toks").alias("token"))
+    inter = F.size(F.array_intersect("toks", "t_toks"))
+    jaccard = (inter / (F.size("toks") + F.size("t_toks") - inter)).alias("jaccard")
+    # First probe: every set against the sets sharing its rarest genre.
+    first = (tokens.select("s", "toks", F.col("toks")[0].alias("token")).join(index, "token")
+             .select("s", "t", jaccard))
+    near = self_pairs.union(sub).union(sup).union(first).dropDuplicates(["s", "t"]).join(supply, "t")
+    levels = near.groupBy("s", "jaccard").agg(F.sum("supply").alias("_supply"))
+    reach = Window.partitionBy("s").orderBy(F.desc("jaccard")).rowsBetween(Window.unboundedPreceding, 0)
+    enough = (levels.withColumn("_cum", F.sum("_supply").over(reach)).where(F.col("_cum") >= k + 1)
+              .groupBy("s").agg(F.max("jaccard").alias("tau")))
+    bounded = tokens.join(enough, "s", "left").withColumn("tau", F.coalesce("tau", F.lit(0.0)))
+    # Second probe: the remaining prefix genres the bound requires.
+    prefix_len = F.size("toks") - F.ceil(F.col("tau") * F.size("toks")) + 1
+    rest = F.slice("toks", 2, F.greatest(prefix_len - 1, F.lit(0)))
+    probes = bounded.select("s", "toks", F.explode(rest).alias("token"))
+    second = probes.join(index, "token").select("s", "t", jaccard)
+    scored = (first.union(second).dropDuplicates(["s", "t"])
+              .join(bounded.select("s", "tau"), "s")
+              .where(F.col("jaccard") >= F.col("tau"))
+              .select("s", "t", "jaccard"))
+
     candidates = (scored.join(members.select("t", F.col("id").alias("other_id")), "t")
                   .select("s", "other_id", "jaccard"))
     best = top_k_per_group(candidates, ["s"], [F.desc("jaccard"), F.asc("other_id")], k + 1,
