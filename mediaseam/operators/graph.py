@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mediaseam.session import shared_dir
+
 MAX_ROUNDS = 64
 
 
@@ -29,6 +31,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     of its label), checkpointed every round so lineage stays short; stops when
     no label changes, and fails rather than return a partial answer.
     """
+    shared_dir(vertices.sparkSession)
     labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct()
     for _ in range(max_rounds):
         offered = (edges.join(labels.withColumnRenamed("vertex", "src"), "src")

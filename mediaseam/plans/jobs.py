@@ -18,7 +18,6 @@ from mediaseam.operators import normalize as N
 from mediaseam.operators import sketches as K
 from mediaseam.plans import reports as R
 from mediaseam.plans.catalog import Catalog, CatalogDocs, build_catalog
-from mediaseam.session import shared_dir
 from mediaseam.sources import tables as S
 
 
@@ -221,7 +220,6 @@ def similar_titles_by_genre(spark: SparkSession, base: str, k: int = 5) -> DataF
 
 def studio_coproduction_components(spark: SparkSession, base: str) -> DataFrame:
     """Groups of studios connected through jointly produced anime."""
-    shared_dir(spark)
     return G.studio_components(catalog_docs(spark, base).anime)
 
 

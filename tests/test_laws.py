@@ -136,3 +136,18 @@ def test_top_studio_scores_in_range(spark, base):
     scores = [r["normalized_weighted_score"] for r in jobs.top_studios(spark, base, k=10**6).collect()]
     assert scores and all(1.0 <= s <= 10.0 for s in scores)
     assert max(scores) == 10.0 and min(scores) == 1.0
+
+
+def test_report_pack_stores_each_report(spark, sf, tmp_dir):
+    from mediaseam.plans.reports import REPORTS
+    target = os.path.join(tmp_dir, "pack")
+    counts = {r["report_name"]: r["row_count"] for r in M.report_pack(spark, sf, target).collect()}
+    assert set(counts) == set(REPORTS)
+    version = spark.read.text(f"{target}/_CURRENT").first()["value"]
+    cat = M.current_catalog(spark, target)
+    for name, report in REPORTS.items():
+        stored = spark.read.parquet(f"{version}/reports/{name}")
+        assert stored.count() == counts[name]
+        assert_same(spark_rows(stored), spark_rows(report(cat)), label=name)
+        direct = getattr(jobs, name)(spark, sf)
+        assert_same(spark_rows(stored), spark_rows(direct), label=name)
