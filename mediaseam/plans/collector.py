@@ -189,24 +189,23 @@ def clean_merge(spark: SparkSession, base: str, out: str | None = None) -> DataF
     title`` where ``file_pos`` is the kept row's position in its source.
     """
     names = [S.STORE.format(kind=k) for k in KINDS] + [S.RECOVERED.format(kind=k) for k in KINDS]
-    S.require_stores(base, names)
-    for n in names:
-        S.read_table(spark, base, n).schema
+    S.require_readable(spark, base, names)
     out = out or scratch_path(spark, "clean-merge")
     reports = []
     for kind in KINDS:
         store, rec = S.store(spark, base, kind), S.recovered(spark, base, kind)
-        merged = C.merge_first_copies(store, rec)
-        report_path = f"{out}/_merge_report/{kind}"
-        merged.select(F.lit(kind).alias("kind"), "id", "origin", "file_pos", "title").write.mode(
-            "overwrite").parquet(report_path)
+        # The winners are computed once and staged; the report and the new
+        # store are both read from the staged table.
+        staged = f"{out}/_merged/{kind}"
+        C.merge_first_copies(store, rec).write.mode("overwrite").parquet(staged)
+        merged = spark.read.parquet(staged)
         renumbered = dense_number(merged.drop("origin", "file_pos"), [F.col("id")], [id_bucket(F.col("id"))],
                                   out="file_pos", first=0)
         (renumbered.select(*store.columns).repartitionByRange("id").sortWithinPartitions("id")
          .write.mode("overwrite").parquet(S.table_path(out, S.STORE.format(kind=kind))))
         spark.createDataFrame([], rec.schema).write.mode("overwrite").parquet(
             S.table_path(out, S.RECOVERED.format(kind=kind)))
-        reports.append(spark.read.parquet(report_path))
+        reports.append(merged.select(F.lit(kind).alias("kind"), "id", "origin", "file_pos", "title"))
     return reports[0].union(reports[1])
 
 
@@ -245,9 +244,7 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
     intact. Returns ``table_name, row_count`` of the written tables.
     """
     names = [S.STORE.format(kind=k) for k in KINDS]
-    S.require_stores(base, names)
-    for n in names:
-        S.read_table(spark, base, n).schema
+    S.require_readable(spark, base, names)
     target = (target or scratch_path(spark, "catalog")).rstrip("/")
     version = f"{target}/v-{uuid.uuid4().hex[:12]}"
     for kind in KINDS:

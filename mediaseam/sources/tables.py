@@ -64,6 +64,17 @@ def require_stores(base: str, names: list[str]) -> None:
         raise FileNotFoundError(f"missing input tables under {base}: {missing}")
 
 
+def require_readable(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Fail before any write when an input table is missing or its footer is unreadable.
+
+    Resolving a Parquet table's schema reads its footers, which is where a
+    truncated or foreign file fails; nothing else is read.
+    """
+    require_stores(base, names)
+    for name in names:
+        read_table(spark, base, name).schema.fieldNames()
+
+
 def _check_kind(kind: str) -> None:
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; expected one of {KINDS}")

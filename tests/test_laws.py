@@ -110,6 +110,11 @@ def test_catalog_build_is_repeatable_and_atomic(spark, sf, tmp_dir):
     shutil.copy(f"{sf}/anime_docs.parquet", f"{broken}/anime_docs.parquet")
     with pytest.raises(FileNotFoundError):
         M.catalog_build(spark, broken, target)
+    # A store file that is not Parquet at all (made up for the test).
+    with open(f"{broken}/manga_docs.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")
+    with pytest.raises(Exception):
+        M.catalog_build(spark, broken, target)
     assert_same(spark_rows(M.current_catalog(spark, target).anime), spark_rows(v2.anime), label="kept")
 
 
