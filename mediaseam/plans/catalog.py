@@ -8,6 +8,7 @@ a written version.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,37 @@ def build_catalog(docs: CatalogDocs, missing: str | None = None) -> Catalog:
     )
 
 
+def write_catalog(catalog: Catalog, target: str, findings=None) -> str:
+    """Write all ten tables as a new version under ``target`` and make it current.
+
+    Tables go to ``<target>/v-<id>/<table>``. ``findings``, if given, maps the
+    written catalog to named check results, written to ``_findings/<name>``.
+    ``<target>/_CURRENT`` names the version and is rewritten only after every
+    table and finding is complete, so readers never see a partial refresh.
+    Returns the version path.
+    """
+    spark = catalog.anime.sparkSession
+    target = target.rstrip("/")
+    version = f"{target}/v-{uuid.uuid4().hex[:12]}"
+    for name, df in catalog.tables().items():
+        df.write.parquet(f"{version}/{name}")
+    if findings is not None:
+        for name, df in findings(read_catalog(spark, version)).items():
+            df.write.parquet(f"{version}/_findings/{name}")
+    set_current(spark, target, version)
+    return version
+
+
+def set_current(spark: SparkSession, target: str, version: str) -> None:
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{target.rstrip('/')}/_CURRENT")
+
+
+def current_version(spark: SparkSession, target: str) -> str:
+    """The version folder ``_CURRENT`` names."""
+    return spark.read.text(f"{target.rstrip('/')}/_CURRENT").first()["value"]
+
+
 def read_catalog(spark: SparkSession, location: str) -> Catalog:
     """Open the catalog written at ``location`` (one Parquet folder per table)."""
     return Catalog(**{n: spark.read.parquet(f"{location}/{n}") for n in TABLE_NAMES})

@@ -18,7 +18,8 @@ from mediaseam.operators import quality as Qy
 from mediaseam.operators import sketches as K
 from mediaseam.operators import reconcile as C
 from mediaseam.operators.documents import first_copies
-from mediaseam.plans.catalog import TABLE_NAMES, CatalogDocs, build_catalog, read_catalog
+from mediaseam.plans.catalog import (TABLE_NAMES, CatalogDocs, build_catalog, current_version, read_catalog,
+                                     write_catalog)
 from mediaseam.schemas import KINDS, document_schema
 from mediaseam.session import scratch_path
 from mediaseam.sources import tables as S
@@ -246,19 +247,15 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
     names = [S.STORE.format(kind=k) for k in KINDS]
     S.require_readable(spark, base, names)
     target = (target or scratch_path(spark, "catalog")).rstrip("/")
-    version = f"{target}/v-{uuid.uuid4().hex[:12]}"
+    staging = f"{target}/_staging-{uuid.uuid4().hex[:12]}"
     for kind in KINDS:
-        first_copies(S.store(spark, base, kind)).write.parquet(f"{version}/_docs/{kind}")
-    docs = CatalogDocs(spark.read.parquet(f"{version}/_docs/anime"), spark.read.parquet(f"{version}/_docs/manga"))
+        first_copies(S.store(spark, base, kind)).write.parquet(f"{staging}/{kind}")
+    docs = CatalogDocs(spark.read.parquet(f"{staging}/anime"), spark.read.parquet(f"{staging}/manga"))
     cat = build_catalog(docs)
-    for name, df in cat.tables().items():
-        df.write.parquet(f"{version}/{name}")
-    written = read_catalog(spark, version)
-    Qy.domain_violations(written.anime, written.manga, docs.anime, docs.manga).write.parquet(
-        f"{version}/_findings/domain_violations")
-    Qy.key_violations(written.tables()).write.parquet(f"{version}/_findings/key_violations")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{target}/_CURRENT")
+    version = write_catalog(cat, target, findings=lambda w: {
+        "domain_violations": Qy.domain_violations(w.anime, w.manga, docs.anime, docs.manga),
+        "key_violations": Qy.key_violations(w.tables()),
+    })
     counts = [spark.read.parquet(f"{version}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
     out = counts[0]
@@ -269,8 +266,7 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
 
 def current_catalog(spark: SparkSession, target: str):
     """The catalog version ``_CURRENT`` points to."""
-    version = spark.read.text(f"{target.rstrip('/')}/_CURRENT").first()["value"]
-    return read_catalog(spark, version)
+    return read_catalog(spark, current_version(spark, target))
 
 
 def cascade_delete(spark: SparkSession, base: str, kind: str = "anime", ids: DataFrame | None = None,
@@ -351,7 +347,7 @@ def report_pack(spark: SparkSession, base: str, target: str | None = None) -> Da
     target = (target or scratch_path(spark, "report-pack")).rstrip("/")
     catalog_build(spark, base, target).collect()
     cat = current_catalog(spark, target)
-    version = spark.read.text(f"{target}/_CURRENT").first()["value"]
+    version = current_version(spark, target)
     counts = []
     for name, report in REPORTS.items():
         path = f"{version}/reports/{name}"
