@@ -151,6 +151,16 @@ def _statistics_fields(docs: DataFrame, kind: str) -> DataFrame:
     return docs.select(*cols)
 
 
+def title_statistics(docs: DataFrame, kind: str) -> DataFrame:
+    """Statistics fields of one kind keyed by title id, without generated ids.
+
+    The statistics bridge links each title to exactly one statistics row built
+    from the title's own document, so joining through it equals reading these
+    fields directly; this path avoids numbering both kinds to read one.
+    """
+    return _statistics_fields(docs, kind).drop("endpoint").withColumnRenamed("title_id", f"{kind}_id")
+
+
 def statistics_table(anime: DataFrame, manga: DataFrame) -> DataFrame:
     """One statistics row per catalog title, anime first, each kind by id.
 

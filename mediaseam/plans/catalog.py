@@ -9,7 +9,7 @@ a written version.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +33,22 @@ class Catalog:
     anime_studio: DataFrame
     anime_statistics: DataFrame
     manga_statistics: DataFrame
+    # The documents a lazily built catalog comes from; None when read from storage.
+    docs: "CatalogDocs | None" = None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in TABLE_NAMES}
+
+    def title_statistics(self, kind: str) -> DataFrame:
+        """``<kind>_id`` with that title's statistics fields.
+
+        From the documents when available (the bridge is one-to-one by
+        construction), otherwise through the statistics bridge.
+        """
+        if self.docs is not None:
+            return N.title_statistics(self.docs.of(kind), kind)
+        stats = self.statistics.withColumnRenamed("id", "statistics_id").drop("endpoint", "title_id")
+        return self.statistics_bridge(kind).join(stats, "statistics_id").drop("statistics_id")
 
     def title_table(self, kind: str) -> DataFrame:
         return self.anime if kind == "anime" else self.manga
@@ -81,6 +94,7 @@ def build_catalog(docs: CatalogDocs, missing: str | None = None) -> Catalog:
         anime_studio=N.anime_studio_bridge(docs.anime),
         anime_statistics=N.statistics_bridge(statistics, "anime"),
         manga_statistics=N.statistics_bridge(statistics, "manga"),
+        docs=docs,
     )
 
 

@@ -45,11 +45,8 @@ def anime_per_studio(cat: Catalog) -> DataFrame:
 
 
 def _with_statistics(cat: Catalog, kind: str) -> DataFrame:
-    """Titles joined to their statistics row through the statistics bridge."""
-    stats = cat.statistics.withColumnRenamed("id", "statistics_id")
-    return (_titles(cat.title_table(kind), kind)
-            .join(cat.statistics_bridge(kind), f"{kind}_id")
-            .join(stats, "statistics_id"))
+    """Titles joined to their statistics row."""
+    return _titles(cat.title_table(kind), kind).join(cat.title_statistics(kind), f"{kind}_id")
 
 
 def most_listed(cat: Catalog, kind: str, k: int = 10) -> DataFrame:
@@ -61,9 +58,13 @@ def most_listed(cat: Catalog, kind: str, k: int = 10) -> DataFrame:
 
 def highest_rated(cat: Catalog, kind: str, k: int = 10) -> DataFrame:
     """Top k titles by mean, statistics matched by endpoint and title id."""
-    stats = cat.statistics.where((F.col("endpoint") == kind) & F.col("mean").isNotNull())
+    if cat.docs is not None:
+        stats = cat.title_statistics(kind).select(f"{kind}_id", "mean")
+    else:
+        stats = (cat.statistics.where(F.col("endpoint") == kind)
+                 .select(F.col("title_id").alias(f"{kind}_id"), "mean"))
     return (_titles(cat.title_table(kind), kind)
-            .join(stats.select(F.col("title_id").alias(f"{kind}_id"), "mean"), f"{kind}_id")
+            .join(stats.where(F.col("mean").isNotNull()), f"{kind}_id")
             .select(f"{kind}_id", "original_title", "en_title", "jp_title", "mean")
             .orderBy(F.desc("mean"), F.asc(f"{kind}_id")).limit(k))
 
@@ -119,8 +120,7 @@ def top_studios(cat: Catalog, k: int = 10) -> DataFrame:
     a studio's distinct scored anime, so it is summed exactly and only the
     final scaling is done in double.
     """
-    scored = (cat.statistics.where((F.col("endpoint") == "anime") & F.col("mean").isNotNull())
-              .select(F.col("title_id").alias("anime_id"), "mean"))
+    scored = cat.title_statistics("anime").where(F.col("mean").isNotNull()).select("anime_id", "mean")
     links = cat.anime_studio.join(cat.anime.select(F.col("id").alias("anime_id")), "anime_id", "left_semi")
     per_studio = (cat.studio.select(F.col("id").alias("studio_id"), F.col("name").alias("studio_name"))
                   .join(links, "studio_id").join(scored, "anime_id")
