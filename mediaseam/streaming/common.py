@@ -19,11 +19,14 @@ from mediaseam.schemas import FETCH_LOG
 
 # Files of the response log inside its landing folder.
 LOG_GLOB = "fetch_log*.parquet"
+# Landed files folded per micro-batch; None folds everything available at once.
+MAX_FILES_PER_TRIGGER = None
 
 
 def log_stream(spark: SparkSession, source: str, glob: str = LOG_GLOB,
                max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(FETCH_LOG).option("pathGlobFilter", glob)
+    max_files_per_trigger = max_files_per_trigger or MAX_FILES_PER_TRIGGER
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -37,26 +40,74 @@ def run_available(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-class BatchTable:
-    """A Parquet table partitioned by the micro-batch that wrote each part."""
+# Micro-batches between two snapshots of a batch-keyed table.
+SNAPSHOT_EVERY = 16
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+class BatchTable:
+    """A Parquet table partitioned by the micro-batch that wrote each part.
+
+    ``keys`` names the columns whose latest batch holds the current row(s)
+    (tables that are only appended to have no keys). Every ``snapshot_every``
+    batches the current state is written once under ``snapshots/upto=<n>``,
+    so later batches read that snapshot plus the newer batch folders instead
+    of the whole history. A snapshot is used only by batches after it, so a
+    replayed batch still sees exactly the state before itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 keys: list[str] | None = None, snapshot_every: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keys = keys
+        self.snapshot_every = SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
+        self.full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+         .parquet(f"{self.path}/batches/batch={batch_id}"))
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            self._snapshot(batch_id)
 
-    def read(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+    def _batches(self) -> DataFrame:
         try:
-            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+            return self.spark.read.schema(self.full).option("basePath", f"{self.path}/batches").parquet(
+                f"{self.path}/batches")
         except AnalysisException:
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], self.full)
+
+    def _snapshot_id(self) -> int:
+        try:
+            return int(self.spark.read.text(f"{self.path}/_snapshot").first()["value"])
+        except (AnalysisException, TypeError):
+            return -1
+
+    def _snapshot(self, upto: int) -> None:
+        state = self._current(self.read(upto + 1))
+        state.write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+        self.spark.createDataFrame([(str(upto),)], "value string").coalesce(1).write.mode(
+            "overwrite").text(f"{self.path}/_snapshot")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        last = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+        return rows.join(last, self.keys + ["batch"], "left_semi")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """Rows of all batches (or of batches ``< before``), with their ``batch``."""
+        snap = self._snapshot_id()
+        if snap >= 0 and (before is None or snap < before):
+            base = self.spark.read.schema(self.full).parquet(f"{self.path}/snapshots/upto={snap}")
+            newer = self._batches().where(F.col("batch") > snap)
+            rows = base.unionByName(newer)
+        else:
+            rows = self._batches()
+        return rows if before is None else rows.where(F.col("batch") < before)
 
     def before(self, batch_id: int) -> DataFrame:
-        return self.read().where(F.col("batch") < batch_id)
+        return self.read(batch_id)
 
     def latest_per_key(self, keys: list[str]) -> DataFrame:
         """Rows written by the latest batch that wrote each key."""

@@ -45,7 +45,7 @@ def stream_fetch_routing(spark: SparkSession, base: str, work: str | None = None
             earlier.where(F.col("outcome") == "not_found").select("id", "kind"))
         decided = C.round_outcomes(batch, known_docs, known_nf)
         outcomes.write(decided, batch_id)
-        written = outcomes.read().where(F.col("batch") == batch_id).drop("batch")
+        written = outcomes.read(batch_id + 1).where(F.col("batch") == batch_id).drop("batch")
         for k in KINDS:
             prior = start_stores[k].select("file_pos").union(docs[k].before(batch_id).select("file_pos"))
             first_pos = prior.agg((F.coalesce(F.max("file_pos"), F.lit(-1)) + 1).alias("_start"))

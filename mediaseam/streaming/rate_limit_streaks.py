@@ -61,7 +61,7 @@ def stream_rate_limit_streaks(spark: SparkSession, base: str, work: str | None =
     titles it touches; only those titles' sessions are rewritten.
     """
     work = (work or scratch_path(spark, "stream-streaks")).rstrip("/")
-    sessions = BatchTable(spark, f"{work}/sessions", SESSIONS)
+    sessions = BatchTable(spark, f"{work}/sessions", SESSIONS, keys=["kind", "id"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         fresh = sessionize(batch)

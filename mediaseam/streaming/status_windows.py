@@ -41,12 +41,12 @@ def stream_fetch_status_windows(spark: SparkSession, base: str, work: str | None
     """
     work = (work or scratch_path(spark, "stream-windows")).rstrip("/")
     landed = BatchTable(spark, f"{work}/landed", LANDED)
-    counts = BatchTable(spark, f"{work}/counts", COUNTS)
+    counts = BatchTable(spark, f"{work}/counts", COUNTS, keys=["window_start", "kind", "http_status"])
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         landed.write(batch, batch_id)
         touched = batch.select("window_start").distinct()
-        rows = landed.read().where(F.col("batch") <= batch_id).join(touched, "window_start", "left_semi")
+        rows = landed.read(batch_id + 1).join(touched, "window_start", "left_semi")
         counts.write(window_counts(rows), batch_id)
 
     stream = (log_stream(spark, source or base)

@@ -51,3 +51,20 @@ def test_restart_after_partial_landing(spark, base, duck, tmp_dir, name):
     job(spark, base, work=work, source=landing)
     final = spark_rows(job(spark, base, work=work, source=landing))
     assert_same(final, duck_rows(duck, CASES[name]), label=name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_many_batches_with_snapshots(spark, base, duck, tmp_dir, name, monkeypatch):
+    from mediaseam.streaming import common
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(common, "MAX_FILES_PER_TRIGGER", 1)
+    table = pq.read_table(os.path.join(base, "fetch_log.parquet"))
+    seqs = sorted(set(table.column("seq").to_pylist()))
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    cuts = [seqs[len(seqs) * i // 7] for i in range(7)] + [seqs[-1] + 1]
+    for part in range(7):
+        _land(table, landing, part, cuts[part], cuts[part + 1])
+    job = getattr(streams, name)
+    got = spark_rows(job(spark, base, work=os.path.join(tmp_dir, "work"), source=landing))
+    assert_same(got, duck_rows(duck, CASES[name]), label=name)
