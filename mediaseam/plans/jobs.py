@@ -86,106 +86,131 @@ def manga_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anime_genre_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Links of each anime to its genres, matched by exact name."""
     return catalog(spark, base).anime_genre
 
 
 def manga_genre_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Links of each manga to its genres, matched by exact name."""
     return catalog(spark, base).manga_genre
 
 
 def anime_studio_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Links of each anime to the studio ids it lists."""
     return catalog(spark, base).anime_studio
 
 
 def statistics_table(spark: SparkSession, base: str) -> DataFrame:
+    """One statistics row per title of both kinds, anime numbered first."""
     return catalog(spark, base).statistics
 
 
 def anime_statistics_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Links of each anime to its statistics row."""
     return catalog(spark, base).anime_statistics
 
 
 def manga_statistics_bridge(spark: SparkSession, base: str) -> DataFrame:
+    """Links of each manga to its statistics row."""
     return catalog(spark, base).manga_statistics
 
 
 # ---- reports ----------------------------------------------------------------
 
 def anime_per_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Number of anime per genre, largest first."""
     return R.titles_per_genre(catalog(spark, base), "anime")
 
 
 def manga_per_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Number of manga per genre, largest first."""
     return R.titles_per_genre(catalog(spark, base), "manga")
 
 
 def anime_per_studio(spark: SparkSession, base: str) -> DataFrame:
+    """Number of anime per studio, keeping studios without anime."""
     return R.anime_per_studio(catalog(spark, base))
 
 
 def most_listed_anime(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k anime by users listing them, unknown counts first."""
     return R.most_listed(catalog(spark, base), "anime", k)
 
 
 def most_listed_manga(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k manga by users listing them, unknown counts first."""
     return R.most_listed(catalog(spark, base), "manga", k)
 
 
 def highest_rated_anime(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k anime by mean score, statistics matched by endpoint and id."""
     return R.highest_rated(catalog(spark, base), "anime", k)
 
 
 def highest_rated_manga(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k manga by mean score, statistics matched by endpoint and id."""
     return R.highest_rated(catalog(spark, base), "manga", k)
 
 
 def most_completed_anime(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k anime by users who completed them, unknown counts last."""
     return R.most_completed_anime(catalog(spark, base), k)
 
 
 def longest_running_anime(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k anime by years between start and end date."""
     return R.longest_running(catalog(spark, base), "anime", k)
 
 
 def longest_running_manga(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k manga by years between start and end date."""
     return R.longest_running(catalog(spark, base), "manga", k)
 
 
 def top_mean_anime(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k anime by mean score through the statistics bridge."""
     return R.top_mean(catalog(spark, base), "anime", k)
 
 
 def top_mean_manga(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k manga by mean score through the statistics bridge."""
     return R.top_mean(catalog(spark, base), "manga", k)
 
 
 def longest_title_anime(spark: SparkSession, base: str, k: int = 10, missing: str | None = None) -> DataFrame:
+    """Top k anime by the length of their longest title variant."""
     return R.longest_title(catalog(spark, base, missing), "anime", k)
 
 
 def longest_title_manga(spark: SparkSession, base: str, k: int = 10, missing: str | None = None) -> DataFrame:
+    """Top k manga by the length of their longest title variant."""
     return R.longest_title(catalog(spark, base, missing), "manga", k)
 
 
 def top_studios(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top k studios by weighted mean score, scaled to 1..10."""
     return R.top_studios(catalog(spark, base), k)
 
 
 def genre_share(spark: SparkSession, base: str, genres=R.ADULT_GENRES,
                 alias: str = "hentai_ecchi_percentage") -> DataFrame:
+    """Percentage of anime carrying at least one of the given genres."""
     return R.genre_share(catalog(spark, base), "anime", genres, alias)
 
 
 def genre_share_manga(spark: SparkSession, base: str, genres=R.ADULT_GENRES,
                       alias: str = "genre_percentage") -> DataFrame:
+    """Percentage of manga carrying at least one of the given genres."""
     return R.genre_share(catalog(spark, base), "manga", genres, alias)
 
 
 def season_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Number of anime per start season, largest first."""
     return R.season_distribution(catalog(spark, base))
 
 
 def completion_rate_anime(spark: SparkSession, base: str, min_users: int = 1000, k: int = 10) -> DataFrame:
+    """Anime most often completed by the users listing them."""
     return R.completion_rate_anime(catalog(spark, base), min_users, k)
 
 
