@@ -182,3 +182,47 @@ def studio_name_conflicts(anime: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("name", "titles"))).alias("names"),
                  F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1).drop("_n"))
+
+
+# Key columns of every catalog table, for comparing two catalog versions.
+TABLE_KEYS = {
+    "anime": ["id"], "manga": ["id"], "genre": ["id"], "studio": ["id", "name"], "statistics": ["id"],
+    "anime_genre": ["anime_id", "genre_id"], "manga_genre": ["manga_id", "genre_id"],
+    "anime_studio": ["anime_id", "studio_id"], "anime_statistics": ["anime_id"],
+    "manga_statistics": ["manga_id"],
+}
+
+
+def table_diff(old: DataFrame, new: DataFrame, keys: list[str], table_name: str) -> DataFrame:
+    """``table_name, added, removed, changed, unchanged`` between two versions of a table.
+
+    Rows are matched by ``keys`` with a full outer join (null-safe keys);
+    a matched row is changed when any other column differs (nested values
+    compared whole, NULLs equal).
+    """
+    rest = [c for c in old.columns if c not in keys]
+    a = old.select(*keys, F.struct(*rest).alias("_old") if rest else F.lit(True).alias("_old"))
+    b = new.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
+                   F.struct(*rest).alias("_new") if rest else F.lit(True).alias("_new"))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+        cond = c if cond is None else cond & c
+    j = a.join(b, cond, "full_outer")
+    only_new = F.col("_old").isNull()
+    only_old = F.col("_new").isNull()
+    both = ~only_new & ~only_old
+    return j.agg(
+        F.count_if(only_new).alias("added"), F.count_if(only_old).alias("removed"),
+        F.count_if(both & ~F.col("_old").eqNullSafe(F.col("_new"))).alias("changed"),
+        F.count_if(both & F.col("_old").eqNullSafe(F.col("_new"))).alias("unchanged"),
+    ).select(F.lit(table_name).alias("table_name"), "added", "removed", "changed", "unchanged")
+
+
+def catalog_diff(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Per catalog table: rows added, removed, changed and unchanged from ``old`` to ``new``."""
+    parts = [table_diff(old[n], new[n], keys, n) for n, keys in TABLE_KEYS.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out

@@ -128,6 +128,19 @@ def studio_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
                                                             S.store(spark, base, "manga")).anime)
 
 
+def merge_catalog_diff(spark: SparkSession, base: str) -> DataFrame:
+    """What merging the recovery stores would change in the catalog, per table.
+
+    Compares the catalog built from the stores with the catalog built from
+    the merged stores (store first, then recovery, first copy per id), before
+    any merge is written: rows added, removed, changed and unchanged.
+    """
+    current = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
+    merged = CatalogDocs(*[C.merge_first_copies(S.store(spark, base, k), S.recovered(spark, base, k))
+                           .drop("origin") for k in KINDS])
+    return Qy.catalog_diff(build_catalog(current).tables(), build_catalog(merged).tables())
+
+
 def domain_violations(spark: SparkSession, base: str) -> DataFrame:
     """Catalog values outside their fixed or inferred domains."""
     docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))

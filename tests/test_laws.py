@@ -156,3 +156,25 @@ def test_report_pack_stores_each_report(spark, sf, tmp_dir):
         assert_same(spark_rows(stored), spark_rows(report(cat)), label=name)
         direct = getattr(jobs, name)(spark, sf)
         assert_same(spark_rows(stored), spark_rows(direct), label=name)
+
+
+def test_merge_catalog_diff(spark, sf):
+    from mediaseam.operators import quality as Qy
+    from mediaseam.operators import reconcile as C
+    from mediaseam.plans.catalog import CatalogDocs, build_catalog
+    rows = {r["table_name"]: r for r in M.merge_catalog_diff(spark, sf).collect()}
+    assert set(rows) == set(TABLE_NAMES)
+    store = spark.read.parquet(f"{sf}/anime_docs.parquet")
+    rec = spark.read.parquet(f"{sf}/anime_recovered.parquet")
+    only_recovered = rec.select("id").distinct().join(store.select("id"), "id", "left_anti").count()
+    assert rows["anime"]["added"] == only_recovered and rows["anime"]["removed"] == 0
+    assert rows["anime"]["changed"] == 0
+    assert rows["anime"]["unchanged"] == store.select("id").distinct().count()
+    same = CatalogDocs.from_stores(store, spark.read.parquet(f"{sf}/manga_docs.parquet"))
+    tables = build_catalog(same).tables()
+    for r in Qy.catalog_diff(tables, tables).collect():
+        assert r["added"] == r["removed"] == r["changed"] == 0
+    merged = C.merge_first_copies(store, rec).drop("origin")
+    got = {r["id"] for r in merged.collect()}
+    want = {r["id"] for r in store.select("id").union(rec.select("id")).collect()}
+    assert got == want
