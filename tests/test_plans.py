@@ -54,3 +54,15 @@ def test_log_routing_never_shuffles_bodies(spark, base):
     p = plan(M.route_responses(spark, base))
     exchanges = [line for line in p.splitlines() if "Exchange" in line]
     assert exchanges and all("body" not in line for line in exchanges)
+
+
+@pytest.mark.parametrize("job", [jobs.statistics_table, jobs.genre_dim, jobs.anime_statistics_bridge,
+                                 jobs.most_listed_per_season])
+def test_no_single_partition_window_over_titles(spark, base, job):
+    df = job(spark, base)
+    df.collect()
+    lines = [line.strip(" :+-") for line in plan(df).splitlines()]
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = next(x for x in lines[i + 1:] if x and not x.startswith("AQEShuffleRead"))
+            assert "HashAggregate(keys=[_bucket" in child, child
