@@ -178,3 +178,23 @@ def test_merge_catalog_diff(spark, sf):
     got = {r["id"] for r in merged.collect()}
     want = {r["id"] for r in store.select("id").union(rec.select("id")).collect()}
     assert got == want
+
+
+def test_scrape_round_appends_chosen_documents(spark, sf, tmp_dir):
+    from mediaseam.schemas import body_schema
+    work = os.path.join(tmp_dir, "state")
+    outcomes = M.scrape_round(spark, sf, work=work).where(F.col("outcome") == "document")
+    for kind in ("anime", "manga"):
+        chosen = outcomes.where(F.col("kind") == kind)
+        appended = spark.read.parquet(f"{work}/{kind}_docs")
+        assert sorted(r["id"] for r in appended.collect()) == sorted(r["id"] for r in chosen.collect())
+        start = spark.read.parquet(f"{sf}/{kind}_docs.parquet").agg(F.max("file_pos")).first()[0] + 1
+        positions = sorted(r["file_pos"] for r in appended.collect())
+        assert positions == list(range(start, start + len(positions)))
+        by_seq = {r["id"]: r["seq"] for r in chosen.collect()}
+        log = spark.read.parquet(f"{sf}/fetch_log.parquet").dropDuplicates(["seq"])
+        bodies = {r["seq"]: r["doc"] for r in log.where(F.col("seq").isin(list(by_seq.values())))
+                  .select("seq", F.from_json("body", body_schema(kind)).alias("doc")).collect()}
+        for row in appended.collect():
+            doc = bodies[by_seq[row["id"]]]
+            assert row["title"] == doc["title"] and row["genres"] == doc["genres"]
