@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediaseam.functions.bodies import body_id, is_document
+from mediaseam.functions.instants import utc_day
 from mediaseam.functions.numbering import dense_number, id_bucket
 from mediaseam.operators.documents import first_copies
 from mediaseam.schemas import KINDS
@@ -282,7 +283,7 @@ def distinct_responses(log: DataFrame, *cols: str) -> DataFrame:
 def fetch_outcome_by_day(log: DataFrame) -> DataFrame:
     """``day, kind, http_status, responses, ids`` per UTC day of ``fetched_at``."""
     rows = distinct_responses(log, "kind", "id", "http_status", "fetched_at")
-    return (rows.groupBy(F.to_date("fetched_at").alias("day"), "kind", "http_status")
+    return (rows.groupBy(utc_day(F.col("fetched_at")).alias("day"), "kind", "http_status")
             .agg(F.count(F.lit(1)).alias("responses"), F.count_distinct("id").alias("ids")))
 
 

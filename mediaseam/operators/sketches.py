@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mediaseam.functions.instants import utc_day
 from mediaseam.operators.documents import genre_names
 from mediaseam.operators.reconcile import distinct_responses
 
@@ -17,7 +18,7 @@ QUANTILE_ACCURACY = 10000
 def approx_daily_distinct_ids(log: DataFrame) -> DataFrame:
     """``day, kind, responses, approx_ids`` per UTC day of ``fetched_at``."""
     rows = distinct_responses(log, "kind", "id", "fetched_at")
-    return (rows.groupBy(F.to_date("fetched_at").alias("day"), "kind")
+    return (rows.groupBy(utc_day(F.col("fetched_at")).alias("day"), "kind")
             .agg(F.count(F.lit(1)).alias("responses"),
                  F.approx_count_distinct("id", DISTINCT_RSD).alias("approx_ids")))
 

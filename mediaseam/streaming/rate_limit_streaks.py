@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mediaseam.functions.instants import utc_day
 from mediaseam.session import scratch_path
 from mediaseam.streaming.common import BatchTable, log_stream, run_available
 
@@ -48,7 +49,7 @@ def sessionize(failures: DataFrame) -> DataFrame:
     points = failures.select("kind", "id", F.col("fetched_at").alias("session_start"),
                              F.col("fetched_at").alias("session_end"), F.lit(1).cast("bigint").alias("failures"),
                              F.array(F.col("http_status")).alias("statuses"),
-                             F.to_date("fetched_at").alias("_day"))
+                             utc_day(F.col("fetched_at")).alias("_day"))
     pieces = merge_intervals(points, ["kind", "id", "_day"]).drop("_day")
     return merge_intervals(pieces, ["kind", "id"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mediaseam.functions.instants import utc_hour_start
 from mediaseam.session import scratch_path
 from mediaseam.streaming.common import BatchTable, log_stream, run_available
 
@@ -50,7 +51,7 @@ def stream_fetch_status_windows(spark: SparkSession, base: str, work: str | None
         counts.write(window_counts(rows), batch_id)
 
     stream = (log_stream(spark, source or base)
-              .select(F.date_trunc("hour", "fetched_at").alias("window_start"), "kind", "http_status",
+              .select(utc_hour_start(F.col("fetched_at")).alias("window_start"), "kind", "http_status",
                       "id", "seq", "fetched_at")
               .withWatermark("fetched_at", LATENESS)
               .dropDuplicatesWithinWatermark(["seq"])

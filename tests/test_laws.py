@@ -198,3 +198,17 @@ def test_scrape_round_appends_chosen_documents(spark, sf, tmp_dir):
         for row in appended.collect():
             doc = bodies[by_seq[row["id"]]]
             assert row["title"] == doc["title"] and row["genres"] == doc["genres"]
+
+
+def test_utc_calendar_parts_ignore_session_zone(spark, sf):
+    from mediaseam.plans import streams
+    before = spark_rows(M.fetch_outcome_by_day(spark, sf))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = spark_rows(M.fetch_outcome_by_day(spark, sf))
+        windows = streams.stream_fetch_status_windows(spark, sf).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same(other, before, label="days")
+    assert all(r["window_start"].minute == 0 and r["window_start"].second == 0 for r in windows)
