@@ -45,7 +45,8 @@ def season_listing_latest(pages: DataFrame) -> DataFrame:
         F.first(F.when(F.col("page_no") == 0, F.col("season")), ignorenulls=True).alias("season"),
         F.max(F.when(F.col("page_no") == 0, F.col("fetched_at"))).alias("crawled_at"),
         F.count_if("included").cast("int").alias("n_pages"),
-        F.sum(F.when(F.col("included"), F.size("b.data")).otherwise(0)).cast("bigint").alias("n_entries"),
+        F.sum(F.when(F.col("included") & F.col("b.data").isNotNull(), F.size("b.data")).otherwise(0))
+        .cast("bigint").alias("n_entries"),
         F.max(F.col("included") & ~F.col("has_next")).alias("complete"))
     best = (per_crawl.where("complete")
             .groupBy("year", "season")
