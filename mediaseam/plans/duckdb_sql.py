@@ -613,3 +613,24 @@ listed AS (SELECT DISTINCT id AS anime_id, s.id AS studio_id, s.name AS name
 per AS (SELECT studio_id, name, count(DISTINCT anime_id) AS titles FROM listed GROUP BY studio_id, name)
 SELECT studio_id, list_sort(list(struct_pack(name := name, titles := titles))) AS names
 FROM per GROUP BY studio_id HAVING count(*) > 1 ORDER BY studio_id"""
+
+CASCADE_DELETE = f"""WITH {_CATALOG_ALL},
+gone AS (SELECT DISTINCT id FROM ({DOMAIN_VIOLATIONS.replace(' ORDER BY table_name, column_name, id', '')})
+         WHERE table_name = 'anime'),
+stat_anime AS (SELECT title_id AS anime_id FROM statistics WHERE endpoint = 'anime'),
+c(table_name, rows_before, rows_after) AS (
+  SELECT 'anime', (SELECT count(*) FROM cat_anime), (SELECT count(*) FROM cat_anime WHERE id NOT IN (SELECT id FROM gone))
+  UNION ALL SELECT 'manga', (SELECT count(*) FROM cat_manga), (SELECT count(*) FROM cat_manga)
+  UNION ALL SELECT 'genre', (SELECT count(*) FROM genre), (SELECT count(*) FROM genre)
+  UNION ALL SELECT 'studio', (SELECT count(*) FROM studio), (SELECT count(*) FROM studio)
+  UNION ALL SELECT 'statistics', (SELECT count(*) FROM statistics), (SELECT count(*) FROM statistics)
+  UNION ALL SELECT 'anime_genre', (SELECT count(*) FROM anime_genre),
+                   (SELECT count(*) FROM anime_genre WHERE anime_id NOT IN (SELECT id FROM gone))
+  UNION ALL SELECT 'manga_genre', (SELECT count(*) FROM manga_genre), (SELECT count(*) FROM manga_genre)
+  UNION ALL SELECT 'anime_studio', (SELECT count(*) FROM anime_studio),
+                   (SELECT count(*) FROM anime_studio WHERE anime_id NOT IN (SELECT id FROM gone))
+  UNION ALL SELECT 'anime_statistics', (SELECT count(*) FROM stat_anime),
+                   (SELECT count(*) FROM stat_anime WHERE anime_id NOT IN (SELECT id FROM gone))
+  UNION ALL SELECT 'manga_statistics', (SELECT count(*) FROM statistics WHERE endpoint = 'manga'),
+                   (SELECT count(*) FROM statistics WHERE endpoint = 'manga'))
+SELECT * FROM c ORDER BY table_name"""

@@ -31,6 +31,7 @@ CASES = {
     "document_profile": Q.DOCUMENT_PROFILE,
     "genre_name_variants": Q.GENRE_NAME_VARIANTS,
     "studio_name_conflicts": Q.STUDIO_NAME_CONFLICTS,
+    "cascade_delete": Q.CASCADE_DELETE,
 }
 
 
