@@ -257,24 +257,28 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
     ten tables are complete, so a failed refresh leaves the previous catalog
     intact. Returns ``table_name, row_count`` of the written tables.
     """
+    version = _refresh_catalog(spark, base, target or scratch_path(spark, "catalog"))
+    counts = [spark.read.parquet(f"{version}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.union(c)
+    return out
+
+
+def _refresh_catalog(spark: SparkSession, base: str, target: str) -> str:
+    """Write a new checked catalog version under ``target``; returns its path."""
     names = [S.STORE.format(kind=k) for k in KINDS]
     S.require_readable(spark, base, names)
-    target = (target or scratch_path(spark, "catalog")).rstrip("/")
+    target = target.rstrip("/")
     staging = f"{target}/_staging-{uuid.uuid4().hex[:12]}"
     for kind in KINDS:
         first_copies(S.store(spark, base, kind)).write.parquet(f"{staging}/{kind}")
     docs = CatalogDocs(spark.read.parquet(f"{staging}/anime"), spark.read.parquet(f"{staging}/manga"))
-    cat = build_catalog(docs)
-    version = write_catalog(cat, target, findings=lambda w: {
+    return write_catalog(build_catalog(docs), target, findings=lambda w: {
         "domain_violations": Qy.domain_violations(w.anime, w.manga, docs.anime, docs.manga),
         "key_violations": Qy.key_violations(w.tables()),
     })
-    counts = [spark.read.parquet(f"{version}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.union(c)
-    return out
 
 
 def current_catalog(spark: SparkSession, target: str):
@@ -358,9 +362,8 @@ def report_pack(spark: SparkSession, base: str, target: str | None = None) -> Da
     """
     from mediaseam.plans.reports import REPORTS
     target = (target or scratch_path(spark, "report-pack")).rstrip("/")
-    catalog_build(spark, base, target).collect()
-    cat = current_catalog(spark, target)
-    version = current_version(spark, target)
+    version = _refresh_catalog(spark, base, target)
+    cat = read_catalog(spark, version)
     counts = []
     for name, report in REPORTS.items():
         path = f"{version}/reports/{name}"

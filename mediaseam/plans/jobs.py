@@ -9,7 +9,6 @@ write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mediaseam.operators import analytics as A
 from mediaseam.operators import graph as G

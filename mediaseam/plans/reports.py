@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediaseam.functions.titles import VARIANTS
-from mediaseam.operators.ranking import top_k_per_group
 from mediaseam.plans.catalog import Catalog
 
 # Genres counted by the adult-content share report, by default.
