@@ -25,7 +25,9 @@ def available_jobs() -> dict:
     found = {}
     for name, fn in candidates:
         sig = inspect.signature(fn)
-        if (not name.startswith("_") and list(sig.parameters)[:2] == ["spark", "base"]
+        params = list(sig.parameters.values())
+        runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+        if (not name.startswith("_") and [p.name for p in params[:2]] == ["spark", "base"] and runnable
                 and sig.return_annotation in ("DataFrame", "DataFrame | None")):
             found[name] = fn
     return found
