@@ -101,17 +101,27 @@ class Field:
         return np.stack([np.ones(n), np.log1p(expected), most, expected / np.maximum(1, np.diff(words.first))], 1)
 
 
-def word_labels(features: np.ndarray, text: np.ndarray, toxic: np.ndarray,
-                min_texts: int = 4, min_share: float = 0.97) -> np.ndarray:
+def families(words: Words) -> np.ndarray:
+    """A number for each text that most of its near copies share: its smallest hash of three words."""
+    at, hashes = words.windows(words.hashes(lower=True), 3)
+    least = np.arange(len(words.first) - 1).astype(np.uint64) + np.uint64((1 << 64) - (1 << 32))
+    np.minimum.at(least, words.text[at], hashes)
+    return np.unique(least, return_inverse=True)[1]
+
+
+def word_labels(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, family: np.ndarray,
+                min_texts: int = 5, min_share: float = 0.97) -> np.ndarray:
     """Words of toxic texts whose spelling hardly occurs in clean ones.
 
+    A family of near copies counts as one text, since all its words recur.
     Shares are between rates, so that it doesn't matter how many texts of
     either kind there are.
     """
     label = np.zeros(features.shape[1], bool)
     rates = []
     for kind in (True, False):
-        pairs = [np.unique(f[toxic[text] == kind] * len(toxic) + text[toxic[text] == kind]) // len(toxic) for f in features]
+        mine = toxic[text] == kind
+        pairs = [np.unique(f[mine] * len(toxic) + family[text[mine]]) // len(toxic) for f in features]
         rates.append(np.bincount(np.concatenate(pairs), minlength=SLOTS * len(features)))
     bad, good = rates
     share = bad / max(1, toxic.sum()) / (bad / max(1, toxic.sum()) + (good + 0.5) / max(1, (~toxic).sum()))
@@ -146,7 +156,7 @@ def fit_field(texts: list[str], toxic: np.ndarray, passes: int = 4, rate: float
     rows = []
     for part, words in word_chunks(batch, chunk_bytes=1 << 40):
         features = word_features(words)
-        tags = word_labels(features, words.text, known)
+        tags = word_labels(features, words.text, known, families(words))
         at = blocks(words)[:, MARGIN:MARGIN + BLOCK]
         rows = [(at[i:i + 256]) for i in range(0, len(at), 256)]
     seen = np.full(len(field.weights), 1e-3, np.float32)
