@@ -68,26 +68,45 @@ def slot(context: np.ndarray, prefix: np.ndarray, depth: int) -> np.ndarray:
     return ((code * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44)).astype(np.int64) + depth * SLOTS
 
 
-def node_counts(symbols: Symbols, weight: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Slots that the words use, their parents' slots, and the weight of zeros and ones seen there."""
-    ones, all_, parent = (np.zeros(SLOTS * (DEPTH + 1), t) for t in (float, float, np.int64))
-    contexts = symbols.contexts(DEPTH)
-    for bit in range(8):
-        prefix = (np.uint64(1) << np.uint64(bit)) | (symbols.byte.astype(np.uint64) >> np.uint64(8 - bit))
-        one = (symbols.byte >> (7 - bit)) & 1
+@dataclass
+class Decisions:
+    """The different pairs of a byte and all its context, and which of them each symbol is.
+
+    Text repeats itself, so there are far fewer of them than symbols.
+    """
+
+    byte: np.ndarray
+    contexts: list[np.ndarray]
+    deepest: np.ndarray     # deepest context that exists: none reaches over the register
+    which: np.ndarray
+
+    @classmethod
+    def of(cls, symbols: Symbols) -> Decisions:
+        contexts = symbols.contexts(DEPTH)
+        _, first, which = np.unique(contexts[-1] * np.uint64(257) + symbols.byte, return_index=True, return_inverse=True)
+        return cls(symbols.byte[first], [c[first] for c in contexts], np.minimum(symbols.into[first] + 1, DEPTH), which)
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of the eight decisions the bits before it and whether it is a one."""
+        for bit in range(8):
+            yield (np.uint64(1) << np.uint64(bit)) | (self.byte.astype(np.uint64) >> np.uint64(8 - bit)), (self.byte >> (7 - bit)) & 1
+
+
+def add_nodes(table: tuple[np.ndarray, ...], symbols: Symbols, weight: np.ndarray) -> None:
+    """Add weighted zeros and ones to the slots that the words use, and note each slot's parent."""
+    parent, zeros, ones = table
+    decisions = Decisions.of(symbols)
+    weight = np.bincount(decisions.which, weight, len(decisions.byte))
+    for prefix, one in decisions.bits():
         above = None
-        for d, context in enumerate(contexts):
-            there = symbols.into >= d - 1
+        for d, context in enumerate(decisions.contexts):
             at = slot(context, prefix, d)
-            mine, w = at[there], weight[there]
-            base = d * SLOTS
-            all_[base:base + SLOTS] += np.bincount(mine - base, w, SLOTS)
-            ones[base:base + SLOTS] += np.bincount(mine - base, w * one[there], SLOTS)
+            there = decisions.deepest >= d
+            for counts, chosen in ((zeros, there & (one == 0)), (ones, there & (one == 1))):
+                np.add.at(counts, at[chosen], weight[chosen])
             if d:
-                parent[mine] = above[there]
+                parent[at[there]] = above[there]
             above = at
-    used = np.flatnonzero(all_)
-    return used, parent[used], all_[used] - ones[used], ones[used]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -126,26 +145,22 @@ class Tree:
     def word_scores(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, register: np.ndarray) -> np.ndarray:
         """log10 probability of each word with its closing blank."""
         out = np.zeros(len(start))
-        for low in range(0, len(start), 40_000):
-            part = slice(low, low + 40_000)
+        for low in range(0, len(start), 100_000):
+            part = slice(low, low + 100_000)
             symbols = Symbols.of(data, start[part], end[part], register[part])
-            contexts, total = symbols.contexts(DEPTH), np.zeros(len(symbols.byte))
-            for bit in range(8):
-                prefix = (np.uint64(1) << np.uint64(bit)) | (symbols.byte.astype(np.uint64) >> np.uint64(8 - bit))
+            decisions = Decisions.of(symbols)
+            total = np.zeros(len(decisions.byte))
+            for prefix, one in decisions.bits():
                 chance = np.zeros(len(prefix), np.float32)
                 for d in range(DEPTH, -1, -1):
-                    at = slot(contexts[d], prefix, d)
+                    at = slot(decisions.contexts[d], prefix, d)
                     own, weight = self.estimate[at], self.weight[at]
-                    seen = own > 0
-                    if d > 1:
-                        seen &= symbols.into >= d - 1
                     # The deepest context ever seen stands alone; shallower ones are weighted in.
                     mixed = np.where(chance > 0, weight * own + (1 - weight) * chance, own)
-                    chance = np.where(seen, mixed, chance)
+                    chance = np.where((own > 0) & (decisions.deepest >= d), mixed, chance)
                 chance = np.where(chance > 0, chance, 0.5)
-                one = (symbols.byte >> (7 - bit)) & 1
                 total += np.log10(np.maximum(np.where(one, chance, 1 - chance), 1e-12))
-            out[part] = np.bincount(symbols.word, total, len(start[part]))
+            out[part] = np.bincount(symbols.word, total[decisions.which], len(start[part]))
         return out
 
 
@@ -188,15 +203,40 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(at.tobytes()), pa.py_buffer(taken.tobytes())])
 
 
+@dataclass
+class Vocabulary:
+    """The different pairs of register and lower-case word in one batch, and its texts in terms of them."""
+
+    code: np.ndarray        # of the pair
+    hashes: np.ndarray      # of the word
+    register: np.ndarray
+    word: pa.Array
+    count: np.ndarray
+    parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]      # rows, each word's text, each word's pair
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, leading: np.ndarray) -> Vocabulary:
+        found, parts, low = [], [], 0
+        for part, words in word_chunks(batch):
+            code, first, register, which, hashes = distinct_words(words, leading)
+            found.append((code, hashes, register, np.bincount(which, minlength=len(code)),
+                          _strings(words.data, words.start[first], words.end[first])))
+            parts.append((part, words.text.astype(np.int32), (which + low).astype(np.int32)))
+            low += len(code)
+        code, hashes, register, count = (np.concatenate([f[i] for f in found]) for i in range(4))
+        code, first, which = np.unique(code, return_index=True, return_inverse=True)
+        return cls(code, hashes[first], register[first], pa.concat_arrays([f[4] for f in found]).take(pa.array(first)),
+                   np.bincount(which, count, len(code)).astype(np.int64), [(p, t, which[w]) for p, t, w in parts])
+
+
 def count_words(docs: DataFrame, leading: np.ndarray) -> DataFrame:
     """``register``, ``word`` (lower-case bytes) and its ``count`` over all texts of that register."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, words in word_chunks(batch, chunk_bytes=16 << 20):
-                _, first, register, which, _ = distinct_words(words, leading)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(register.astype(np.int16)), _strings(words.data, words.start[first], words.end[first]),
-                     pa.array(np.bincount(which, minlength=len(first)))], ["register", "word", "count"])
+            if len(batch):
+                found = Vocabulary.of(batch, leading)
+                yield pa.RecordBatch.from_arrays([pa.array(found.register.astype(np.int16)), found.word, pa.array(found.count)],
+                                                 ["register", "word", "count"])
 
     return (docs.select("text").mapInArrow(count, "register smallint, word binary, count bigint")
             .groupBy("register", "word").agg(F.sum("count").alias("count")))
@@ -212,19 +252,15 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_tree(counts: DataFrame, texts: int, words: int, tasks: int = 8) -> Tree:
     """The weighted context tree of all counted words; its size doesn't depend on theirs."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        size = SLOTS * (DEPTH + 1)
+        table = (np.zeros(size, np.int32), np.zeros(size), np.zeros(size))
         for batch in batches:
             data, at = _flat(batch.column("word"))
             symbols = Symbols.of(data, at[:-1], at[1:], batch.column("register").to_numpy())
-            part = node_counts(symbols, batch.column("count").to_numpy().astype(float)[symbols.word])
-            if total is None:
-                total = [np.zeros(SLOTS * (DEPTH + 1), np.int64), *np.zeros((2, SLOTS * (DEPTH + 1)))]
-            total[0][part[0]] = part[1]
-            total[1][part[0]] += part[2]
-            total[2][part[0]] += part[3]
-        if total is not None:
-            used = np.flatnonzero(total[1] + total[2])
-            yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(t[used]) for t in total]], ["slot", "parent", "zeros", "ones"])
+            add_nodes(table, symbols, batch.column("count").to_numpy().astype(float)[symbols.word])
+        used = np.flatnonzero(table[1] + table[2])
+        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(t[used].astype(k)) for t, k in zip(table, (np.int64, float, float))]],
+                                         ["slot", "parent", "zeros", "ones"])
 
     found = (counts.coalesce(tasks).mapInArrow(nodes, "slot bigint, parent bigint, zeros double, ones double")
              .groupBy("slot").agg(F.min("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
@@ -289,27 +325,27 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (scored_code, value), (code, count) = known.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part, words in word_chunks(batch, chunk_bytes=16 << 20):
+            if not len(batch):
+                continue
+            found = Vocabulary.of(batch, leading)
+            at, there = _find(scored_code, found.code)
+            score = np.zeros(len(at))
+            score[there] = value[at[there]]
+            data, ends = _flat(found.word)
+            score[~there] = tree.value.word_scores(data, ends[:-1][~there], ends[1:][~there], found.register[~there])
+            at, hit = _find(code, found.hashes)
+            logs = np.zeros(len(at))
+            logs[hit] = np.log10(count[at[hit]] + 0.5)
+            for part, text, which in found.parts:
                 n = len(part)
-                pair, first, register, which, hashes = distinct_words(words, leading)
-                at, there = _find(scored_code, pair)
-                score = np.zeros(len(pair))
-                score[there] = value[at[there]]
-                new = first[~there]
-                score[~there] = tree.value.word_scores(words.data, words.start[new], words.end[new], register[~there])
-                at, hit = _find(code, hashes)
-                logs = np.zeros(len(pair))
-                logs[hit] = np.log10(count[at[hit]] + 0.5)
+                size = np.bincount(text, minlength=n)
                 rare = np.flatnonzero(~hit[which])
-                size = np.diff(words.first)
-                strings = _strings(words.data, words.start[rare], words.end[rare])
-                at = np.searchsorted(words.text[rare], np.arange(n + 1)).astype(np.int32)
+                owned = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_row"), pa.array(row + np.arange(n)), pa.array(size + 1),
-                     pa.array(np.bincount(words.text, hit[which], n).astype(np.int64)),
-                     pa.array(np.bincount(words.text, logs[which], n)),
-                     pa.array(np.bincount(words.text, score[which], n) + size * tree.value.log_more + tree.value.log_end - np.log10(REGISTERS)),
-                     pa.ListArray.from_arrays(pa.array(at), strings)],
+                     pa.array(np.bincount(text, hit[which], n).astype(np.int64)), pa.array(np.bincount(text, logs[which], n)),
+                     pa.array(np.bincount(text, score[which], n) + size * tree.value.log_more + tree.value.log_end - np.log10(REGISTERS)),
+                     pa.ListArray.from_arrays(pa.array(owned), found.word.take(pa.array(which[rare])))],
                     ["_row", "_key", "n_tokens", "_known", "_logs", "score", "_rare"])
                 row += n
 
