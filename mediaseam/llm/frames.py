@@ -42,24 +42,32 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hashed_share(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, those whose ``key`` has a small hash: the same in every run.
+
+    Each task lets its own share pass, so that no more than that leaves the
+    tasks, however many there are.
+    """
+    share = min(1.0, rows / max(1, df.count()))
+    return df if share == 1 else df.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
                     max_docs: int, max_chars: int) -> pd.DataFrame:
     """``text`` and ``label`` of at most ``max_docs`` labelled documents, for fitting a classifier.
 
-    Documents are taken in the order of a hash of their id, so the sample is
-    the same in every run; texts over ``max_chars`` are left to others, which
-    bounds what reaches the driver. A document labelled twice counts by its
-    larger label; null labels, ids and texts are left out.
+    Documents are taken by a hash of their id, so the sample is the same in
+    every run; texts over ``max_chars`` are left to others, which bounds what
+    reaches the driver. A document labelled twice counts by its larger label;
+    null labels, ids and texts are left out.
     """
-    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-             .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")))
-    order = F.xxhash64("doc_id", F.lit(11))
-    # Three ids for every text wanted: some of them are too long or have no text.
-    ids = (known.where(usable).orderBy(order, "doc_id").limit(3 * max_docs))
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).where(usable)
+             .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+    # A few more ids than texts wanted: some texts are missing or too long.
+    ids = hashed_share(known, F.col("doc_id"), max_docs + max_docs // 10)
     rows = (docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(ids), "doc_id").select("doc_id", "text", "_label")
-            .orderBy(order, "doc_id", "text").limit(max_docs))
-    return rows.toPandas().rename(columns={"_label": "label"})
+            .join(F.broadcast(ids), "doc_id").toPandas())
+    return rows.sort_values(["doc_id", "text"], ignore_index=True).head(max_docs)[["text", "label"]]
 
 
 def auc(scores: np.ndarray, labels: np.ndarray) -> float:
