@@ -8,8 +8,8 @@ length and look up their place.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,39 +23,25 @@ from mediaseam.llm.frames import documents, partitions, stored
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.json"
-# Units of text whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED = 400_000
-# A blank before a visible character always begins a new token, so texts can be
-# encoded in units cut there. Other blanks interact with what follows them.
-_OTHER_BLANK = re.compile(r" (?=\s|$)")
-
-
-class Encoder:
-    """Token ids of whole texts as little-endian 32-bit bytes."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        if _OTHER_BLANK.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        found = list(map(self.known.get, rest))
-        if None in found:
-            new = list({u for u, f in zip(rest, found) if f is None})
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(rest))
-            self.known.update(zip(new, self._encode([" " + u for u in new])))
-            found = map(self.known.__getitem__, rest)
-        return self._encode([first])[0] + b"".join(found)
+# How byte-level vocabularies of this kind split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_encoder(path: str):
+    """An encoder with the vocabulary of a byte-level ``tokenizers`` file.
+
+    It gives the same ids several times faster. Such files write each byte as a
+    printable character: itself if it is one, else the next unused one from 256.
+    """
+    import tiktoken
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in vocabulary["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): rank for token, rank in vocabulary["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -72,11 +58,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = byte_encoder(tokenizer)
         for batch in batches:
             owner, rows, ids = [], [], []
             for i, text in enumerate(batch.column("text")):
-                data = encoder.ids(text.as_py() or "") + end
+                data = np.asarray(encoder.encode_ordinary(text.as_py() or ""), "<u4").tobytes() + end
                 n = len(data) // 4
                 at = 0
                 for piece, to in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
