@@ -101,12 +101,12 @@ class Field:
         return np.stack([np.ones(n), np.log1p(expected), most, expected / np.maximum(1, np.diff(words.first))], 1)
 
 
-def families(words: Words) -> np.ndarray:
-    """A number for each text that most of its near copies share: its smallest hash of three words."""
+def least_windows(words: Words) -> np.ndarray:
+    """Each text's smallest hash of three words, which most of its near copies share."""
     at, hashes = words.windows(words.hashes(lower=True), 3)
-    least = np.arange(len(words.first) - 1).astype(np.uint64) + np.uint64((1 << 64) - (1 << 32))
+    least = words.text_at[:-1].astype(np.uint64) + np.uint64((1 << 64) - (1 << 32))
     np.minimum.at(least, words.text[at], hashes)
-    return np.unique(least, return_inverse=True)[1]
+    return least
 
 
 def word_labels(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, family: np.ndarray,
@@ -121,7 +121,7 @@ def word_labels(features: np.ndarray, text: np.ndarray, toxic: np.ndarray, famil
     rates = []
     for kind in (True, False):
         mine = toxic[text] == kind
-        pairs = [np.unique(f[mine] * len(toxic) + family[text[mine]]) // len(toxic) for f in features]
+        pairs = [np.unique(f[mine].astype(np.int64) * len(toxic) + family[text[mine]]) // len(toxic) for f in features]
         rates.append(np.bincount(np.concatenate(pairs), minlength=SLOTS * len(features)))
     bad, good = rates
     share = bad / max(1, toxic.sum()) / (bad / max(1, toxic.sum()) + (good + 0.5) / max(1, (~toxic).sum()))
@@ -153,12 +153,17 @@ def fit_field(texts: list[str], toxic: np.ndarray, passes: int = 4, rate: float
     held = np.random.default_rng(seed).random(len(texts)) < 0.25
     batch = pa.RecordBatch.from_pydict({"text": pa.array(np.asarray(texts, object)[~held], pa.string())})
     rng, known = np.random.default_rng(seed), toxic[~held]
-    rows = []
-    for part, words in word_chunks(batch, chunk_bytes=1 << 40):
-        features = word_features(words)
-        tags = word_labels(features, words.text, known, families(words))
+    parts, n_words, n_texts = [], 0, 0
+    for part, words in word_chunks(batch):
         at = blocks(words)[:, MARGIN:MARGIN + BLOCK]
-        rows = [(at[i:i + 256]) for i in range(0, len(at), 256)]
+        parts.append((word_features(words).astype(np.int32), words.text + n_texts, least_windows(words),
+                      np.where(at >= 0, at + n_words, -1)))
+        n_words, n_texts = n_words + len(words.start), n_texts + len(part)
+    features = np.concatenate([p[0] for p in parts], 1)
+    text, least, at = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+    del parts
+    tags = word_labels(features, text, known, np.unique(least, return_inverse=True)[1])
+    rows = [at[i:i + 256] for i in range(0, len(at), 256)]
     seen = np.full(len(field.weights), 1e-3, np.float32)
     seen_step = np.full((2, 2), 1e-3)
     for _ in range(passes):
@@ -189,7 +194,7 @@ def fit_field(texts: list[str], toxic: np.ndarray, passes: int = 4, rate: float
     return field
 
 
-def toxic_field(docs: DataFrame, labels: DataFrame, usable, max_docs: int = 6000, max_chars: int = 50_000) -> Field:
+def toxic_field(docs: DataFrame, labels: DataFrame, usable, max_docs: int = 5000, max_chars: int = 20_000) -> Field:
     """A field fitted to at most ``max_docs`` of the labelled documents that ``usable`` admits."""
     sample = labelled_sample(docs, labels, "toxic", usable, max_docs, max_chars)
     return fit_field(sample["text"].tolist(), sample["label"].to_numpy())
