@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,12 +54,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     A document's ids end with ``end_id``; a null text reads as empty and gives
     that one id. Longer documents are cut into full pieces, the first one taking
-    what is left over. ``with_ids`` adds the ids themselves as ``ids``.
-    """
+``with_ids`` adds the ids themselves as ``ids``.
+    ``_key`` numbers the pieces once the result is stored.    """
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_encoder(tokenizer)
+        encoder, key = byte_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             owner, rows, ids = [], [], []
             for i, text in enumerate(batch.column("text")):
@@ -73,20 +74,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                         ids.append(np.frombuffer(part, "<i4"))
                     at = to
                 if len(rows) > 20_000 or (with_ids and len(rows) > 2_000):
-                    yield frame(batch, owner, rows, ids)
+                    yield frame(batch, owner, rows, ids, key)
+                    key += len(rows)
                     owner, rows, ids = [], [], []
-            yield frame(batch, owner, rows, ids)
+            yield frame(batch, owner, rows, ids, key)
+            key += len(rows)
 
-    def frame(batch, owner, rows, ids) -> pa.RecordBatch:
+    def frame(batch, owner, rows, ids, key) -> pa.RecordBatch:
         columns = np.asarray(rows, np.int64).reshape(-1, 4).T
         arrays = [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(columns[0].astype(np.int32)),
-                  *map(pa.array, columns[1:])]
-        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                  *map(pa.array, columns[1:]), pa.array(key + np.arange(len(rows)))]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "_key"]
         if with_ids:
             arrays, names = [*arrays, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
         return pa.RecordBatch.from_arrays(arrays, names)
 
-    schema = f"doc_id bigint, {PIECE}" + ", ids array<int>" * with_ids
+    schema = f"doc_id bigint, {PIECE}, _key bigint" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(cut, schema)
 
 
@@ -190,8 +193,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, with_ids: bool = True) -> DataFrame:
     """Token pieces of ``docs`` with their places in training sequences."""
-    pieces = token_pieces(docs, os.path.join(tokenizer_dir, VOCABULARY), with_ids=with_ids)
-    return pack_pieces(stored(pieces, "token-pieces"))
+    pieces = stored(token_pieces(docs, os.path.join(tokenizer_dir, VOCABULARY), with_ids=with_ids), "token-pieces")
+    placed = pack_pieces(pieces.drop("ids"))
+    if with_ids:  # the ids wait aside while places are found
+        placed = placed.join(pieces.select("_key", "ids"), "_key")
+    return placed.drop("_key")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
