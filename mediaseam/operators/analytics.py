@@ -122,7 +122,8 @@ def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
               .groupBy("s").agg(F.max("jaccard").alias("tau")))
     bounded = tokens.join(enough, "s", "left").withColumn("tau", F.coalesce("tau", F.lit(0.0)))
     # Second probe: the remaining prefix genres the bound requires.
-    prefix_len = F.size("toks") - F.ceil(F.col("tau") * F.size("toks")) + 1
+    # The margin keeps a product like 7/25 * 25 from rounding up to 8.
+    prefix_len = F.size("toks") - F.ceil(F.col("tau") * F.size("toks") - F.lit(1e-9)) + 1
     rest = F.slice("toks", 2, F.greatest(prefix_len - 1, F.lit(0)))
     probes = bounded.select("s", "toks", F.explode(rest).alias("token"))
     second = probes.join(index, "token").select("s", "t", jaccard)

@@ -64,7 +64,8 @@ def _pipeline(categorical: list[str], sets: list[str], numeric: list[str], estim
         stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
         encoded.append(f"{c}_oh")
     for c in sets:
-        stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_mh", binary=True, minDF=1.0))
+        stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_mh", binary=True, minDF=1.0,
+                                      vocabSize=(1 << 31) - 1))
         encoded.append(f"{c}_mh")
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"))
     stages.append(estimator)
@@ -89,7 +90,7 @@ def predict_score(anime: DataFrame) -> DataFrame:
     score = frame.where(F.col("label").isNull() | held_out)
     n_train = max(train.count(), 1)
     estimator = LinearRegression(featuresCol="features", labelCol="label", regParam=PRIOR_ROWS / n_train,
-                                 elasticNetParam=0.0, standardization=False, maxIter=100)
+                                 elasticNetParam=0.0, standardization=False, maxIter=100, solver="l-bfgs")
     model = _pipeline(["f_media_type"], ["f_genres", "f_studios"], [], estimator).fit(train)
     pred = model.transform(score)
     clipped = F.least(F.greatest(F.coalesce(F.col("prediction"), F.lit(6.5)), F.lit(1.0)), F.lit(10.0))

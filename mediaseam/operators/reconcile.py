@@ -127,22 +127,26 @@ def usable_documents(log: DataFrame) -> DataFrame:
             .select("kind", "id", "seq"))
 
 
-def round_outcomes(log: DataFrame, known_docs: DataFrame, notfound: DataFrame) -> DataFrame:
+def round_outcomes(log: DataFrame, known_docs: DataFrame, notfound: DataFrame,
+                   listed_since: DataFrame | None = None) -> DataFrame:
     """``kind, id, outcome, seq`` a collection round appends.
 
     ``known_docs``: ``(kind, id)`` already held where new documents would go.
     A document is appended for an unknown id with a usable response (its
     smallest seq); a not-found for a 404 id not yet on the list (smallest seq).
-    Per-id minimum seqs are map-side combined, so a hot id stays cheap.
+    ``listed_since`` holds not-found ids added earlier in the same round: they
+    aren't added again, but a document that arrives for one still counts.
+    Each id's smallest seq is taken first, map-side combined, so that a hot id
+    reaches the joins as one row.
     """
     nf = notfound_ids(notfound)
-    docs = (usable_documents(log)
+    listed = nf if listed_since is None else nf.union(notfound_ids(listed_since)).distinct()
+    first = lambda rows: rows.groupBy("kind", "id").agg(F.min("seq").alias("seq"))
+    docs = (first(usable_documents(log))
             .join(known_docs.union(nf).distinct(), ["kind", "id"], "left_anti")
-            .groupBy("kind", "id").agg(F.min("seq").alias("seq"))
             .select("kind", "id", F.lit("document").alias("outcome"), "seq"))
-    gone = (log.where(F.col("http_status") == 404).select("kind", "id", "seq")
-            .join(nf, ["kind", "id"], "left_anti")
-            .groupBy("kind", "id").agg(F.min("seq").alias("seq"))
+    gone = (first(log.where(F.col("http_status") == 404))
+            .join(listed, ["kind", "id"], "left_anti")
             .select("kind", "id", F.lit("not_found").alias("outcome"), "seq"))
     return docs.union(gone)
 

@@ -7,19 +7,12 @@ Lines (``write_documents``) or Parquet and read from there.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediaseam.schemas import document_schema
-
-
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
+from mediaseam.sources.tables import path_exists
 
 
 def read_documents(spark: SparkSession, path: str, kind: str, json_array: bool = False) -> DataFrame:
@@ -29,7 +22,7 @@ def read_documents(spark: SparkSession, path: str, kind: str, json_array: bool =
     silently losing documents.
     """
     schema = document_schema(kind)
-    if not _exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if json_array:
@@ -39,7 +32,7 @@ def read_documents(spark: SparkSession, path: str, kind: str, json_array: bool =
 
 def read_id_list(spark: SparkSession, path: str) -> DataFrame:
     """``id``: a JSON array of bare integers, one file; missing reads as empty."""
-    if not _exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "id bigint")
     text = spark.read.text(path, wholetext=True)
     ids = F.from_json(F.col("value"), T.ArrayType(T.LongType()), {"mode": "FAILFAST"})

@@ -27,7 +27,9 @@ class CollectorState:
     def _delta(self, name: str, schema) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.work}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _table(self, name: str, schema) -> DataFrame:

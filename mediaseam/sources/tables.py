@@ -8,8 +8,6 @@ Catalyst prunes nested columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaseam.schemas import KINDS
@@ -51,15 +49,15 @@ def season_pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "season_pages")
 
 
-def require_stores(base: str, names: list[str]) -> None:
-    """Fail before any write when a local input table is missing.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark itself would read it from."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
-    Remote (non-file) paths are checked by Spark's own read instead.
-    """
-    if "://" in base and not base.startswith("file:"):
-        return
-    root = base[len("file:"):] if base.startswith("file:") else base
-    missing = [n for n in names if not os.path.exists(table_path(root, n))]
+
+def require_stores(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Fail before any write when an input table is missing."""
+    missing = [n for n in names if not path_exists(spark, table_path(base, n))]
     if missing:
         raise FileNotFoundError(f"missing input tables under {base}: {missing}")
 
@@ -70,7 +68,7 @@ def require_readable(spark: SparkSession, base: str, names: list[str]) -> None:
     Resolving a Parquet table's schema reads its footers, which is where a
     truncated or foreign file fails; nothing else is read.
     """
-    require_stores(base, names)
+    require_stores(spark, base, names)
     for name in names:
         read_table(spark, base, name).schema.fieldNames()
 

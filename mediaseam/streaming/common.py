@@ -25,11 +25,12 @@ MAX_FILES_PER_TRIGGER = None
 
 def log_stream(spark: SparkSession, source: str, glob: str = LOG_GLOB,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FETCH_LOG).option("pathGlobFilter", glob)
+    """Landed log files under ``source``: single files and folders of part files alike."""
+    reader = spark.readStream.schema(FETCH_LOG)
     max_files_per_trigger = max_files_per_trigger or MAX_FILES_PER_TRIGGER
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{glob}")
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
@@ -74,13 +75,19 @@ class BatchTable:
         try:
             return self.spark.read.schema(self.full).option("basePath", f"{self.path}/batches").parquet(
                 f"{self.path}/batches")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], self.full)
 
     def _snapshot_id(self) -> int:
         try:
             return int(self.spark.read.text(f"{self.path}/_snapshot").first()["value"])
-        except (AnalysisException, TypeError):
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1
+        except TypeError:
             return -1
 
     def _snapshot(self, upto: int) -> None:

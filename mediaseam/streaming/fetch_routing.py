@@ -41,9 +41,9 @@ def stream_fetch_routing(spark: SparkSession, base: str, work: str | None = None
         known_docs = earlier.where(F.col("outcome") == "document").select("kind", "id")
         for k, s in start_stores.items():
             known_docs = known_docs.union(C.tagged_ids(s, k))
-        known_nf = start_notfound.select("id", "kind").union(
-            earlier.where(F.col("outcome") == "not_found").select("id", "kind"))
-        decided = C.round_outcomes(batch, known_docs, known_nf)
+        # Only ids listed at the start keep documents out, whatever has landed since.
+        listed = earlier.where(F.col("outcome") == "not_found").select("id", "kind")
+        decided = C.round_outcomes(batch, known_docs, start_notfound, listed)
         outcomes.write(decided, batch_id)
         written = outcomes.read(batch_id + 1).where(F.col("batch") == batch_id).drop("batch")
         for k in KINDS:

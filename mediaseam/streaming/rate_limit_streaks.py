@@ -12,8 +12,6 @@ from mediaseam.streaming.common import BatchTable, log_stream, run_available
 
 # A session ends when the next failure comes more than this long after the previous one.
 GAP_SECONDS = 3600
-LATENESS = "5 days"
-
 SESSIONS = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("id", T.LongType()),
     T.StructField("session_start", T.TimestampType()), T.StructField("session_end", T.TimestampType()),
@@ -64,7 +62,12 @@ def stream_rate_limit_streaks(spark: SparkSession, base: str, work: str | None =
     work = (work or scratch_path(spark, "stream-streaks")).rstrip("/")
     sessions = BatchTable(spark, f"{work}/sessions", SESSIONS, keys=["kind", "id"])
 
+    landed = BatchTable(spark, f"{work}/landed", T.StructType([T.StructField("seq", T.LongType())]), snapshot_every=0)
+
     def fold(batch: DataFrame, batch_id: int) -> None:
+        # A response delivered again counts once, however late its copy lands.
+        batch = batch.dropDuplicates(["seq"]).join(landed.before(batch_id).select("seq"), "seq", "left_anti")
+        landed.write(batch, batch_id)
         fresh = sessionize(batch)
         touched = fresh.select("kind", "id").distinct()
         prior = sessions.before(batch_id)
@@ -75,8 +78,6 @@ def stream_rate_limit_streaks(spark: SparkSession, base: str, work: str | None =
 
     stream = (log_stream(spark, source or base)
               .where(~F.col("http_status").isin(200, 404))
-              .select("kind", "id", "seq", "http_status", "fetched_at")
-              .withWatermark("fetched_at", LATENESS)
-              .dropDuplicatesWithinWatermark(["seq"]))
+              .select("kind", "id", "seq", "http_status", "fetched_at"))
     run_available(stream, fold, f"{work}/_checkpoint")
     return sessions.latest_per_key(["kind", "id"])

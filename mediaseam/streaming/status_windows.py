@@ -10,10 +10,6 @@ from mediaseam.functions.instants import utc_hour_start
 from mediaseam.session import scratch_path
 from mediaseam.streaming.common import BatchTable, log_stream, run_available
 
-# How late a row may land after later-fetched rows and still be folded; the
-# state of the streaming de-duplication is kept this long.
-LATENESS = "5 days"
-
 LANDED = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("kind", T.StringType()),
     T.StructField("http_status", T.IntegerType()), T.StructField("id", T.LongType()),
@@ -36,7 +32,7 @@ def stream_fetch_status_windows(spark: SparkSession, base: str, work: str | None
                                 source: str | None = None) -> DataFrame:
     """Tumbling one-hour windows of ``fetched_at``; late rows update their own window.
 
-    Each micro-batch lands its rows (de-duplicated by ``seq`` in the stream)
+    Each micro-batch lands its rows, however late they are,
     and recomputes only the windows it touched from everything landed so far;
     distinct counts make a replayed or redelivered row harmless.
     """
@@ -52,9 +48,6 @@ def stream_fetch_status_windows(spark: SparkSession, base: str, work: str | None
 
     stream = (log_stream(spark, source or base)
               .select(utc_hour_start(F.col("fetched_at")).alias("window_start"), "kind", "http_status",
-                      "id", "seq", "fetched_at")
-              .withWatermark("fetched_at", LATENESS)
-              .dropDuplicatesWithinWatermark(["seq"])
-              .drop("fetched_at"))
+                      "id", "seq"))
     run_available(stream, fold, f"{work}/_checkpoint")
     return counts.latest_per_key(["window_start", "kind", "http_status"])

@@ -68,3 +68,21 @@ def test_many_batches_with_snapshots(spark, base, duck, tmp_dir, name, monkeypat
     job = getattr(streams, name)
     got = spark_rows(job(spark, base, work=os.path.join(tmp_dir, "work"), source=landing))
     assert_same(got, duck_rows(duck, CASES[name]), label=name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_log_stored_as_folder_landing_backwards(spark, base, duck, tmp_dir, name):
+    """The newer half lands first, as part files of one folder; nothing is lost for being late."""
+    table = pq.read_table(os.path.join(base, "fetch_log.parquet"))
+    seqs = sorted(set(table.column("seq").to_pylist()))
+    middle = seqs[len(seqs) // 2]
+    landing, work = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "work")
+    log = os.path.join(landing, "fetch_log.parquet")
+    os.makedirs(log)
+    job = getattr(streams, name)
+    _land(table, log, 1, middle, seqs[-1] + 1)
+    assert spark_rows(job(spark, base, work=work, source=landing))
+    if name == "stream_fetch_routing":      # its outcomes depend on the landing order
+        return
+    _land(table, log, 0, 0, middle)
+    assert_same(spark_rows(job(spark, base, work=work, source=landing)), duck_rows(duck, CASES[name]), label=name)
