@@ -26,8 +26,8 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3
-# Texts compared with each other at once; a larger meeting is cut into blocks of
-# this size, anew in every one.
+# Different texts compared with each other at once; a larger meeting is cut into
+# blocks of this size, anew in every one.
 BLOCK = 256
 _BITS = 40
 # Stands for a null id while texts are compared.
@@ -112,13 +112,13 @@ def meetings(rows: DataFrame, block: int) -> DataFrame:
     return rows.repartition(partitions(rows.sparkSession), "path").mapInArrow(meet, "block bigint, code bigint").distinct()
 
 
-def compare(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Number of similar sets of each, and the first set of its linked group."""
+def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many copies the other sets similar to each have, and the first set of its linked group."""
     size = np.array([len(s) for s in sets])
     if len(sets) == 2:
         common = len(np.intersect1d(*sets, assume_unique=True))
         same = common >= similarity * (size.sum() - common) - 1e-3
-        return np.array([same, same], int), np.array([0, 0 if same else 1])
+        return copies[::-1] * same, np.array([0, 0 if same else 1])
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), size)
     common = np.zeros((len(sets), len(sets)), np.float32)
@@ -132,7 +132,7 @@ def compare(sets: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.n
     while True:
         lower = np.where(linked, root, len(sets)).min(1)
         if (lower == root).all():
-            return linked.sum(1) - 1, root
+            return linked @ copies - copies, root
         root = lower
 
 
@@ -155,8 +155,11 @@ def coded(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL,
-                 depth: int = DEPTH, block: int = BLOCK) -> Classes:
-    """Link texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``similarity`` or more."""
+                 depth: int = DEPTH, block: int = BLOCK, count_links: bool = True) -> Classes:
+    """Link texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``similarity`` or more.
+
+    Without ``count_links``, classes are the same and cheaper, but ``n_links`` is only a lower bound.
+    """
     runs = runs_needed(recall, depth)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("_id"),
                         F.coalesce(F.col("text"), F.lit("")).alias("_text"))
@@ -183,10 +186,11 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
                     ["code", "grams"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("block", pa.int64()), ("code", pa.int64()), ("grams", pa.binary())]))
+        table = pa.Table.from_batches(list(batches), pa.schema([("block", pa.int64()), ("code", pa.int64()),
+                                                                ("n_copies", pa.int64()), ("grams", pa.binary())]))
         if not len(table):
             return
-        name, code = (table.column(c).to_numpy() for c in ("block", "code"))
+        name, code, copies = (table.column(c).to_numpy() for c in ("block", "code", "n_copies"))
         grams = table.column("grams")
         order = np.lexsort((code, name))
         same = (name[order][1:] == name[order][:-1]) & (code[order][1:] == code[order][:-1])
@@ -194,7 +198,7 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
         cut = np.flatnonzero(np.append(True, name[order][1:] != name[order][:-1]))
         rows = []
         for mine in np.split(order, cut[1:]):
-            degree, root = compare([np.unique(np.frombuffer(grams[i].as_buffer(), "<u4")) for i in mine], similarity)
+            degree, root = compare([np.unique(np.frombuffer(grams[i].as_buffer(), "<u4")) for i in mine], copies[mine], similarity)
             hit = degree > 0
             rows.append((code[mine][hit], code[mine][root][hit], degree[hit]))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["code", "root", "degree"])
@@ -204,21 +208,32 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
             .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n_copies"), F.first("paths").alias("paths")))
     together = stored(meetings(sets.select(F.explode("paths").alias("path"), "code"), block), "ngram-meetings")
     # Only one text of each set that met another is read again for the comparison.
-    wanted = together.select("code").distinct().join(sets, "code").select(F.col("_first").alias("_id")).distinct()
-    grams = keyed.join(wanted, "_id", "left_semi").select("_text").mapInArrow(set_of, "code bigint, grams binary")
-    links = stored(together.join(grams, "code").select("block", "code", "grams")
-                   .repartition(partitions(docs.sparkSession), "block")
-                   .mapInArrow(link, "code bigint, root bigint, degree bigint"), "ngram-links")
+    wanted = together.select("code").distinct().join(sets.select("code", "_first", "n_copies"), "code")
+    grams = stored(keyed.join(wanted.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi").select("_text")
+                   .mapInArrow(set_of, "code bigint, grams binary").join(wanted.select("code", "n_copies"), "code"), "ngram-sets")
+
+    def linked(groups: DataFrame) -> DataFrame:
+        """``code``, ``root``, ``degree`` of the similar texts in groups of ``block`` and ``code``."""
+        return (groups.join(grams, "code").select("block", "code", "n_copies", "grams")
+                .repartition(partitions(docs.sparkSession), "block")
+                .mapInArrow(link, "code bigint, root bigint, degree bigint"))
 
+    links = stored(linked(together), "ngram-links")
     edges = links.where("code != root").select(F.col("code").alias("src"), F.col("root").alias("dst")).distinct()
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     classes = connected_components(edges.select(F.col("src").alias("vertex")).distinct(), edges)
-    degree = links.groupBy("code").agg(F.max("degree").alias("degree"))
-    members = (sets.drop("paths").join(classes.withColumnRenamed("vertex", "code"), "code", "left").join(degree, "code", "left")
+    members = (sets.drop("paths").join(classes.withColumnRenamed("vertex", "code"), "code", "left")
                .withColumn("class_code", F.coalesce("component", "code")))
-    firsts = members.groupBy("class_code").agg(F.min("_first").alias("class_id"))
-    found = members.join(firsts, "class_code").select(
-        "code", "class_code", "class_id", "n_copies", (F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"))
+    firsts = members.groupBy("class_code").agg(F.min("_first").alias("class_id"), F.count(F.lit(1)).alias("n_texts"))
+    degree = links.select("code", "degree")
+    if count_links:
+        # Texts of a class may have met in different groups: compare them all once more.
+        whole = firsts.where(F.col("n_texts").between(2, block)).select(F.col("class_code").alias("component"))
+        degree = degree.unionByName(linked(classes.join(whole, "component").select(
+            F.col("component").alias("block"), F.col("vertex").alias("code"))).select("code", "degree"))
+    found = (members.join(firsts, "class_code").join(degree.groupBy("code").agg(F.max("degree").alias("degree")), "code", "left")
+             .select("code", "class_code", "class_id", "n_copies",
+                     (F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")))
     return Classes(texts.select("_id", "code"), found)
 
 
@@ -236,11 +251,11 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Linked texts form classes; ``options`` are those of ``find_classes``.
     ``class_id`` is a class's smallest ``doc_id`` (a null one is smallest),
     ``class_code`` tells classes apart also where ids repeat. ``n_copies``
-    counts the documents with the same n-grams, ``n_links`` the others of these
-    and the different texts found similar in the fullest comparison; among more
-    than ``BLOCK`` similar texts that is a lower bound, while their class is
-    joined across comparisons. Pairs are never written out. Documents without
-    words resemble nothing. Other columns stay; one named ``near`` is replaced.
+    counts the documents with the same n-grams, ``n_links`` the other documents
+    similar to this one. In a class of more than ``BLOCK`` different texts it
+    counts those of the fullest comparison, a lower bound: counting them all
+    takes every pair. Pairs are never written out. Documents without words
+    resemble nothing. Other columns stay; one named ``near`` is replaced.
     """
     docs = docs.drop("near")
     found = find_classes(docs, **options).found
@@ -260,7 +275,7 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of smallest id left of every class; a repeated row stays once."""
-    near = near_duplicates(docs)
+    near = near_duplicates(docs, count_links=False)
     return (near.where(F.col("doc_id").eqNullSafe(F.col("near.class_id"))).withColumn("_class", F.col("near.class_code"))
             .dropDuplicates(["_class"]).select(*docs.columns))
 

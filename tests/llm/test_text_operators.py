@@ -67,9 +67,8 @@ def test_near_duplicate_classes(spark):
     got = {r.doc_id: r.near for r in ngram_join.near_duplicates(docs(spark, many)).collect()}
     grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, many)]
     for i, a in enumerate(grams):
-        for j in range(i):
-            if len(a & grams[j]) >= 0.8 * len(a | grams[j]):
-                assert got[i].class_id == got[j].class_id and got[i].n_links > 0
+        similar = [j for j, b in enumerate(grams) if j != i and len(a & b) >= 0.8 * len(a | b)]
+        assert got[i].n_links == len(similar) and all(got[i].class_id == got[j].class_id for j in similar)
     assert len({n.class_id for n in got.values()}) >= 6
     odd = docs(spark)
     kept = ngram_join.one_per_class(odd)
