@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mediaseam.schemas import body_schema
-
-
-def parse_body(body: Column, kind: str) -> Column:
-    """The body parsed against ``kind``'s document schema (NULL fields if not JSON)."""
-    return F.from_json(body, body_schema(kind))
-
 
 def is_document(body: Column, parsed_id: Column) -> Column:
     """True when ``body`` is one complete JSON object holding an integer ``id``.

@@ -20,8 +20,3 @@ def title_struct(missing: str | None = None) -> Column:
     if missing is not None:
         parts = [F.coalesce(p, F.lit(missing)) for p in parts]
     return F.struct(*[p.alias(n) for p, n in zip(parts, VARIANTS)])
-
-
-def title_columns(title: Column, prefix_id: str | None = None) -> list[Column]:
-    """``original_title, en_title, jp_title`` from a title struct."""
-    return [title.getField(n).alias(f"{n}_title") for n in VARIANTS]

@@ -20,9 +20,6 @@ from mediaseam.operators.documents import genre_names, studio_ids
 NSFW_DOMAIN = ("white", "gray", "black")
 SEASON_DOMAIN = ("winter", "spring", "summer", "fall")
 
-# Kind order used when numbering statistics rows: anime first.
-KIND_ORDER = {"anime": 0, "manga": 1}
-
 
 def genre_dim(anime: DataFrame, manga: DataFrame) -> DataFrame:
     """``(id, name)``: distinct genre names of both kinds, numbered by name.

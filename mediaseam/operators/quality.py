@@ -184,15 +184,26 @@ def studio_name_conflicts(anime: DataFrame) -> DataFrame:
             .where(F.col("_n") > 1).drop("_n"))
 
 
-# Key columns of every catalog table, for comparing two catalog versions.
-TABLE_KEYS = {
-    "anime": ["id"], "manga": ["id"], "genre": ["id"], "studio": ["id", "name"], "statistics": ["id"],
-    "anime_genre": ["anime_id", "genre_id"], "manga_genre": ["manga_id", "genre_id"],
-    "anime_studio": ["anime_id", "studio_id"], "anime_statistics": ["anime_id"],
-    "manga_statistics": ["manga_id"],
+# What tells the rows of every catalog table apart once generated ids are replaced.
+NATURAL_KEYS = {
+    "anime": ["id"], "manga": ["id"], "genre": ["name"], "studio": ["id", "name"],
+    "statistics": ["endpoint", "title_id"], "anime_genre": ["anime_id", "genre"], "manga_genre": ["manga_id", "genre"],
+    "anime_studio": ["anime_id", "studio_id"], "anime_statistics": ["anime_id"], "manga_statistics": ["manga_id"],
 }
 
 
+def without_generated_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Catalog tables with genres by name and statistics by title.
+
+    Genre and statistics ids are positions: one new name or title moves all
+    that follow, in these tables and in the bridges to them.
+    """
+    genre = tables["genre"].select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))
+    by_name = {b: tables[b].join(genre, "genre_id").drop("genre_id") for b in ("anime_genre", "manga_genre")}
+    by_title = {b: tables[b].drop("statistics_id") for b in ("anime_statistics", "manga_statistics")}
+    return {**tables, **by_name, **by_title, "genre": tables["genre"].drop("id"), "statistics": tables["statistics"].drop("id")}
+
+
 def table_diff(old: DataFrame, new: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """``table_name, added, removed, changed, unchanged`` between two versions of a table.
 
@@ -221,7 +232,8 @@ def table_diff(old: DataFrame, new: DataFrame, keys: list[str], table_name: str)
 
 def catalog_diff(old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
     """Per catalog table: rows added, removed, changed and unchanged from ``old`` to ``new``."""
-    parts = [table_diff(old[n], new[n], keys, n) for n, keys in TABLE_KEYS.items()]
+    old, new = without_generated_ids(old), without_generated_ids(new)
+    parts = [table_diff(old[n], new[n], keys, n) for n, keys in NATURAL_KEYS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)

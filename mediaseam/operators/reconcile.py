@@ -15,17 +15,10 @@ from mediaseam.functions.bodies import body_id, is_document
 from mediaseam.functions.instants import utc_day
 from mediaseam.functions.numbering import dense_number, id_bucket
 from mediaseam.operators.documents import first_copies
-from mediaseam.schemas import KINDS
 
 # Default upper id of the collector's sweep per kind.
 DEFAULT_LIMIT = 70000
 
-ROUTES = ("document", "not_found", "empty", "retry")
-
-
-def kinds_frame(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(k,) for k in KINDS], "kind string")
-
 
 def tagged_ids(df: DataFrame, kind: str) -> DataFrame:
     return df.select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"))
@@ -315,22 +308,25 @@ def fetch_retry_backlog(log: DataFrame, stores: dict[str, DataFrame], notfound:
 
 
 def parse_fetched_documents(log: DataFrame, schemas: dict[str, object]) -> DataFrame:
-    """``seq, kind, id, parsed, body_id, title, n_genres, body`` per successful response."""
-    ok = log.where(F.col("http_status") == 200).dropDuplicates(["seq"])
+    """``seq, kind, id, parsed, body_id, title, n_genres, body`` per successful response.
+
+    Bodies are parsed where they are read and only those that aren't documents
+    are kept, so whole bodies aren't shuffled to remove repeated responses.
+    """
+    ok = log.where(F.col("http_status") == 200)
     parts = []
     for kind, schema in schemas.items():
-        body_schema = T.StructType([T.StructField(f.name, f.dataType, True)
-                                    for f in schema.fields if f.name != "file_pos"])
-        doc = F.from_json("body", body_schema)
-        parsed = is_document(F.col("body"), doc.getField("id"))
-        genres = doc.getField("genres")
-        parts.append(ok.where(F.col("kind") == kind).select(
-            "seq", "kind", "id", parsed.alias("parsed"),
-            F.when(parsed, doc.getField("id")).alias("body_id"),
-            F.when(parsed, doc.getField("title")).alias("title"),
-            F.when(parsed & genres.isNotNull(), F.size(genres)).alias("n_genres"),
-            "body"))
+        fields = [f for f in schema.fields if f.name in ("id", "title", "genres")]
+        doc = F.from_json("body", T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]))
+        read = ok.where(F.col("kind") == kind).select("seq", "kind", "id", "body", doc.alias("doc"))
+        parsed = is_document(F.col("body"), F.col("doc.id"))
+        parts.append(read.withColumn("parsed", parsed).select(
+            "seq", "kind", "id", "parsed",
+            F.when(F.col("parsed"), F.col("doc.id")).alias("body_id"),
+            F.when(F.col("parsed"), F.col("doc.title")).alias("title"),
+            F.when(F.col("parsed") & F.col("doc.genres").isNotNull(), F.size("doc.genres")).alias("n_genres"),
+            F.when(~F.col("parsed"), F.col("body")).alias("body")))
     out = parts[0]
     for p in parts[1:]:
         out = out.union(p)
-    return out
+    return out.dropDuplicates(["seq"])

@@ -1,20 +1,21 @@
 """The relational catalog: ten tables built from both document stores.
 
 ``build_catalog`` is lazy: each table is a DataFrame plan over the catalog
-documents. ``write_catalog`` materializes them (versioned, so a failed
-refresh never leaves a half-written catalog behind) and ``read_catalog`` opens
-a written version.
+documents. ``write_tables`` writes them, ``set_current`` makes a written version
+the one that readers find, and ``read_catalog`` opens one.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mediaseam.operators import normalize as N
 from mediaseam.operators.documents import first_copies
+from mediaseam.sources.tables import path_exists
 
 # Catalog table names in load order: dimensions, entities, statistics, bridges.
 TABLE_NAMES = ("anime", "manga", "genre", "studio", "statistics", "anime_genre",
@@ -79,10 +80,15 @@ class CatalogDocs:
         return self.anime if kind == "anime" else self.manga
 
 
-def build_catalog(docs: CatalogDocs, missing: str | None = None) -> Catalog:
-    """All ten catalog tables as lazy plans over the catalog documents."""
-    genre = N.genre_dim(docs.anime, docs.manga)
-    statistics = N.statistics_table(docs.anime, docs.manga)
+def build_catalog(docs: CatalogDocs, missing: str | None = None,
+                  numbered: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> Catalog:
+    """All ten catalog tables as lazy plans over the catalog documents.
+
+    ``numbered`` is applied to the two tables with generated ids, which the
+    bridges are derived from; writing them there numbers their rows only once.
+    """
+    genre = numbered("genre", N.genre_dim(docs.anime, docs.manga))
+    statistics = numbered("statistics", N.statistics_table(docs.anime, docs.manga))
     return Catalog(
         anime=N.anime_table(docs.anime, missing),
         manga=N.manga_table(docs.manga, missing),
@@ -98,35 +104,40 @@ def build_catalog(docs: CatalogDocs, missing: str | None = None) -> Catalog:
     )
 
 
-def write_catalog(catalog: Catalog, target: str, findings=None) -> str:
-    """Write all ten tables as a new version under ``target`` and make it current.
+def write_tables(docs: CatalogDocs, location: str) -> Catalog:
+    """Write all ten tables to ``<location>/<table>`` and open them."""
+    def written(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{location}/{name}")
+        return table.sparkSession.read.parquet(f"{location}/{name}")
 
-    Tables go to ``<target>/v-<id>/<table>``. ``findings``, if given, maps the
-    written catalog to named check results, written to ``_findings/<name>``.
-    ``<target>/_CURRENT`` names the version and is rewritten only after every
-    table and finding is complete, so readers never see a partial refresh.
-    Returns the version path.
-    """
-    spark = catalog.anime.sparkSession
-    target = target.rstrip("/")
-    version = f"{target}/v-{uuid.uuid4().hex[:12]}"
-    for name, df in catalog.tables().items():
-        df.write.parquet(f"{version}/{name}")
-    if findings is not None:
-        for name, df in findings(read_catalog(spark, version)).items():
-            df.write.parquet(f"{version}/_findings/{name}")
-    set_current(spark, target, version)
-    return version
+    catalog = build_catalog(docs, numbered=written)
+    for name, table in catalog.tables().items():
+        if name not in ("genre", "statistics"):
+            written(name, table)
+    return read_catalog(docs.anime.sparkSession, location)
+
+
+POINTER = "number bigint, version string"
+
+
+def _pointers(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(POINTER).json(f"{target.rstrip('/')}/_CURRENT").orderBy(F.desc("number"), F.desc("version"))
 
 
 def set_current(spark: SparkSession, target: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{target.rstrip('/')}/_CURRENT")
+    """Make ``version`` the current one by adding a pointer with the next number.
+
+    Earlier pointers stay, so a catalog that has a current version keeps one
+    if this is interrupted.
+    """
+    path = f"{target.rstrip('/')}/_CURRENT"
+    last = _pointers(spark, target).first() if path_exists(spark, path) else None
+    spark.createDataFrame([(last["number"] + 1 if last else 1, version)], POINTER).coalesce(1).write.mode("append").json(path)
 
 
 def current_version(spark: SparkSession, target: str) -> str:
-    """The version folder ``_CURRENT`` names."""
-    return spark.read.text(f"{target.rstrip('/')}/_CURRENT").first()["value"]
+    """The version folder that the latest pointer in ``_CURRENT`` names."""
+    return _pointers(spark, target).first()["version"]
 
 
 def read_catalog(spark: SparkSession, location: str) -> Catalog:

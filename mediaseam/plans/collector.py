@@ -19,7 +19,7 @@ from mediaseam.operators import sketches as K
 from mediaseam.operators import reconcile as C
 from mediaseam.operators.documents import first_copies
 from mediaseam.plans.catalog import (TABLE_NAMES, CatalogDocs, build_catalog, current_version, read_catalog,
-                                     write_catalog)
+                                     set_current, write_tables)
 from mediaseam.schemas import KINDS, document_schema
 from mediaseam.session import scratch_path
 from mediaseam.sources import tables as S
@@ -133,12 +133,16 @@ def merge_catalog_diff(spark: SparkSession, base: str) -> DataFrame:
 
     Compares the catalog built from the stores with the catalog built from
     the merged stores (store first, then recovery, first copy per id), before
-    any merge is written: rows added, removed, changed and unchanged.
+    any merge is written: rows added, removed, changed and unchanged. Rows are
+    matched by what they describe, not by generated ids.
     """
+    scratch = scratch_path(spark, "merge-diff")
     current = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
     merged = CatalogDocs(*[C.merge_first_copies(S.store(spark, base, k), S.recovered(spark, base, k))
                            .drop("origin") for k in KINDS])
-    return Qy.catalog_diff(build_catalog(current).tables(), build_catalog(merged).tables())
+    old, new = (write_tables(_written_docs(docs, f"{scratch}/{name}-docs"), f"{scratch}/{name}").tables()
+                for name, docs in (("current", current), ("merged", merged)))
+    return Qy.catalog_diff(old, new)
 
 
 def domain_violations(spark: SparkSession, base: str) -> DataFrame:
@@ -247,7 +251,7 @@ def parse_fetched_documents(spark: SparkSession, base: str, quarantine: str | No
     return rows.drop("body")
 
 
-def catalog_build(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def catalog_build(spark: SparkSession, base: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Full, repeatable refresh of the ten catalog tables.
 
     Missing or unreadable stores are rejected before anything is written.
@@ -255,9 +259,12 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
     domain and key findings are written next to the tables. Each refresh
     goes to a new version folder and ``_CURRENT`` is switched only after all
     ten tables are complete, so a failed refresh leaves the previous catalog
-    intact. Returns ``table_name, row_count`` of the written tables.
+    intact. With ``strict``, duplicate, missing or orphaned keys count as a
+    failure too: the findings are kept, the previous catalog stays current and
+    ``KeyConflicts`` is raised. Returns ``table_name, row_count`` of the written
+    tables.
     """
-    version = _refresh_catalog(spark, base, target or scratch_path(spark, "catalog"))
+    version = _refresh_catalog(spark, base, target or scratch_path(spark, "catalog"), strict)
     counts = [spark.read.parquet(f"{version}/{n}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("table_name"), "row_count") for n in TABLE_NAMES]
     out = counts[0]
@@ -266,19 +273,34 @@ def catalog_build(spark: SparkSession, base: str, target: str | None = None) ->
     return out
 
 
-def _refresh_catalog(spark: SparkSession, base: str, target: str) -> str:
-    """Write a new checked catalog version under ``target``; returns its path."""
+class KeyConflicts(ValueError):
+    """A catalog version whose keys are not sound."""
+
+
+def _written_docs(docs: CatalogDocs, path: str) -> CatalogDocs:
+    """``docs`` written under ``path``, so that every table built from them reads finished files."""
+    for kind in KINDS:
+        docs.of(kind).write.parquet(f"{path}/{kind}")
+    return CatalogDocs(*[docs.anime.sparkSession.read.parquet(f"{path}/{kind}") for kind in KINDS])
+
+
+def _refresh_catalog(spark: SparkSession, base: str, target: str, strict: bool = False) -> str:
+    """Write a new checked catalog version under ``target`` and make it current; returns its path."""
     names = [S.STORE.format(kind=k) for k in KINDS]
     S.require_readable(spark, base, names)
     target = target.rstrip("/")
-    staging = f"{target}/_staging-{uuid.uuid4().hex[:12]}"
-    for kind in KINDS:
-        first_copies(S.store(spark, base, kind)).write.parquet(f"{staging}/{kind}")
-    docs = CatalogDocs(spark.read.parquet(f"{staging}/anime"), spark.read.parquet(f"{staging}/manga"))
-    return write_catalog(build_catalog(docs), target, findings=lambda w: {
-        "domain_violations": Qy.domain_violations(w.anime, w.manga, docs.anime, docs.manga),
-        "key_violations": Qy.key_violations(w.tables()),
-    })
+    docs = _written_docs(CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga")),
+                         scratch_path(spark, "catalog-docs"))
+    version = f"{target}/v-{uuid.uuid4().hex[:12]}"
+    written = write_tables(docs, version)
+    Qy.domain_violations(written.anime, written.manga, docs.anime, docs.manga).write.parquet(
+        f"{version}/_findings/domain_violations")
+    conflicts = f"{version}/_findings/key_violations"
+    Qy.key_violations(written.tables()).write.parquet(conflicts)
+    if strict and not spark.read.parquet(conflicts).isEmpty():
+        raise KeyConflicts(f"keys of the new catalog conflict, see {conflicts}; the current version stays")
+    set_current(spark, target, version)
+    return version
 
 
 def current_catalog(spark: SparkSession, target: str):

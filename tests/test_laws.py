@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mediaseam.plans import collector as M
 from mediaseam.plans import jobs
-from mediaseam.plans.catalog import TABLE_NAMES
+from mediaseam.plans.catalog import TABLE_NAMES, current_version
 from mediaseam.schemas import document_schema
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir
@@ -148,7 +148,7 @@ def test_report_pack_stores_each_report(spark, sf, tmp_dir):
     target = os.path.join(tmp_dir, "pack")
     counts = {r["report_name"]: r["row_count"] for r in M.report_pack(spark, sf, target).collect()}
     assert set(counts) == set(REPORTS)
-    version = spark.read.text(f"{target}/_CURRENT").first()["value"]
+    version = current_version(spark, target)
     cat = M.current_catalog(spark, target)
     for name, report in REPORTS.items():
         stored = spark.read.parquet(f"{version}/reports/{name}")
@@ -158,6 +158,36 @@ def test_report_pack_stores_each_report(spark, sf, tmp_dir):
         assert_same(spark_rows(stored), spark_rows(direct), label=name)
 
 
+def test_strict_refresh_keeps_the_current_catalog(spark, tmp_dir):
+    from tests.fixtures import docs
+    base, target = os.path.join(tmp_dir, "stores"), os.path.join(tmp_dir, "strict")
+    studio = lambda name: [{"id": 7, "name": name}]
+    store = lambda *rows: docs(spark, "anime", list(rows)).write.mode("overwrite").parquet(f"{base}/anime_docs.parquet")
+    docs(spark, "manga", []).write.parquet(f"{base}/manga_docs.parquet")
+    store({"id": 1, "studios": studio("One")})
+    M.catalog_build(spark, base, target, strict=True)
+    before = current_version(spark, target)
+    store({"id": 1, "studios": studio("One")}, {"id": 2, "studios": studio("Other")})
+    with pytest.raises(M.KeyConflicts):
+        M.catalog_build(spark, base, target, strict=True)
+    assert current_version(spark, target) == before
+    M.catalog_build(spark, base, target)
+    assert current_version(spark, target) != before
+
+
+def test_new_genre_moves_no_other_row(spark):
+    from mediaseam.operators import quality as Qy
+    from mediaseam.plans.catalog import CatalogDocs, build_catalog
+    from tests.fixtures import docs
+    old = {"id": 5, "genres": [{"id": 2, "name": "Mystery"}]}
+    new = {"id": 3, "genres": [{"id": 1, "name": "Action"}]}
+    tables = [build_catalog(CatalogDocs(docs(spark, "anime", rows), docs(spark, "manga", []))).tables()
+              for rows in ([old], [old, new])]
+    for r in Qy.catalog_diff(*tables).collect():
+        assert r["changed"] == r["removed"] == 0
+        assert r["added"] == int(r["table_name"] in ("anime", "genre", "statistics", "anime_genre", "anime_statistics"))
+
+
 def test_merge_catalog_diff(spark, sf):
     from mediaseam.operators import quality as Qy
     from mediaseam.operators import reconcile as C
@@ -168,7 +198,7 @@ def test_merge_catalog_diff(spark, sf):
     rec = spark.read.parquet(f"{sf}/anime_recovered.parquet")
     only_recovered = rec.select("id").distinct().join(store.select("id"), "id", "left_anti").count()
     assert rows["anime"]["added"] == only_recovered and rows["anime"]["removed"] == 0
-    assert rows["anime"]["changed"] == 0
+    assert all(r["changed"] == r["removed"] == 0 for r in rows.values())
     assert rows["anime"]["unchanged"] == store.select("id").distinct().count()
     same = CatalogDocs.from_stores(store, spark.read.parquet(f"{sf}/manga_docs.parquet"))
     tables = build_catalog(same).tables()
