@@ -29,6 +29,9 @@ DEPTH = 3
 # Different texts compared with each other at once; a larger meeting is cut into
 # blocks of this size, anew in every one.
 BLOCK = 256
+# Texts, and bytes of their n-grams, in one tile of a class. Links are counted
+# between every two tiles, each pair of tiles in a group of its own.
+TILE, TILE_BYTES = 2048, 8 << 20
 _BITS = 40
 # Stands for a null id while texts are compared.
 NO_ID = -(1 << 63)
@@ -112,30 +115,59 @@ def meetings(rows: DataFrame, block: int) -> DataFrame:
     return rows.repartition(partitions(rows.sparkSession), "path").mapInArrow(meet, "block bigint, code bigint").distinct()
 
 
-def compare(sets: list[np.ndarray], copies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """How many copies the other sets similar to each have, and the first set of its linked group."""
+def similar(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
+    """Which of the sets before ``split`` resemble which from there on; all against all if it is 0."""
     size = np.array([len(s) for s in sets])
+    left, right = (slice(split), slice(split, None)) if split else (slice(None), slice(None))
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = np.flatnonzero(count[column] > 1)               # the other n-grams are in one set only
+    row, column = np.repeat(np.arange(len(sets)), size)[often], (np.cumsum(count > 1) - 1)[column[often]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(size[left]), len(size[right])), np.float32)
+    width = (1 << 22) // len(sets) + 1                      # bounds the table of sets by n-grams
+    for low in range(0, column[-1] + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        table = np.zeros((len(sets), width), np.float32)
+        table[row[part], column[part] - low] = 1
+        common += table[left] @ table[right].T
+    if not split:
+        np.fill_diagonal(common, size)
+    return common >= similarity * (size[left][:, None] + size[right] - common) - 1e-3
+
+
+def first_linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set the first one of its linked group."""
     if len(sets) == 2:
         common = len(np.intersect1d(*sets, assume_unique=True))
-        same = common >= similarity * (size.sum() - common) - 1e-3
-        return copies[::-1] * same, np.array([0, 0 if same else 1])
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), size)
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, column.max() + 1, 1 << 14):         # bounds the table of sets by n-grams
-        part = (column >= low) & (column < low + (1 << 14))
-        table = np.zeros((len(sets), min(1 << 14, column.max() + 1 - low)), np.float32)
-        table[row[part], column[part] - low] = 1
-        common += table @ table.T
-    linked = common >= similarity * (size[:, None] + size - common) - 1e-3
-    root = np.arange(len(sets))
+        return np.array([0, 0 if common >= similarity * (len(sets[0]) + len(sets[1]) - common) - 1e-3 else 1])
+    linked, root = similar(sets, 0, similarity), np.arange(len(sets))
     while True:
         lower = np.where(linked, root, len(sets)).min(1)
         if (lower == root).all():
-            return linked @ copies - copies, root
+            return root
         root = lower
 
 
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``block`` as one table for each block."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column("block").to_numpy()
+        cut = np.flatnonzero(np.append(True, block[1:] != block[:-1])[:len(block)])
+        for low, high in zip(cut, [*cut[1:], len(block)]):
+            if held and held[0].column("block")[0].as_py() != block[low]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def gram_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in column]
+
+
 @dataclass
 class Classes:
     """Every row's id and n-gram code, and what was found about each code."""
@@ -155,10 +187,10 @@ def coded(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL,
-                 depth: int = DEPTH, block: int = BLOCK, count_links: bool = True) -> Classes:
+                 depth: int = DEPTH, block: int = BLOCK, tile: int = TILE, count_links: bool = True) -> Classes:
     """Link texts whose sets of ``size``-word n-grams have a Jaccard similarity of ``similarity`` or more.
 
-    Without ``count_links``, classes are the same and cheaper, but ``n_links`` is only a lower bound.
+    Without ``count_links``, classes are the same and cheaper, but ``n_links`` is null.
     """
     runs = runs_needed(recall, depth)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("_id"),
@@ -186,22 +218,29 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
                     ["code", "grams"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), pa.schema([("block", pa.int64()), ("code", pa.int64()),
-                                                                ("n_copies", pa.int64()), ("grams", pa.binary())]))
-        if not len(table):
-            return
-        name, code, copies = (table.column(c).to_numpy() for c in ("block", "code", "n_copies"))
-        grams = table.column("grams")
-        order = np.lexsort((code, name))
-        same = (name[order][1:] == name[order][:-1]) & (code[order][1:] == code[order][:-1])
-        order = order[np.append(True, ~same)]
-        cut = np.flatnonzero(np.append(True, name[order][1:] != name[order][:-1]))
         rows = []
-        for mine in np.split(order, cut[1:]):
-            degree, root = compare([np.unique(np.frombuffer(grams[i].as_buffer(), "<u4")) for i in mine], copies[mine], similarity)
-            hit = degree > 0
-            rows.append((code[mine][hit], code[mine][root][hit], degree[hit]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["code", "root", "degree"])
+        for table in by_block(batches):
+            code, root = table.column("code").to_numpy(), first_linked(gram_sets(table.column("grams")), similarity)
+            other = root != np.arange(len(root))
+            rows.append((code[other], code[root][other]))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["src", "dst"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for table in by_block(batches):
+            table = table.sort_by("second")
+            code, copies, second = (table.column(c).to_numpy() for c in ("code", "n_copies", "second"))
+            split = 0
+            if table.column("crossing")[0].as_py():
+                split = int((second == 0).sum())
+                if split in (0, len(second)):               # the other tile is empty
+                    continue
+            linked = similar(gram_sets(table.column("grams")), split, similarity)
+            degree = np.concatenate([linked @ copies[split:], copies[:split] @ linked]) if split else linked @ copies - copies
+            rows.append((code, degree))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["code", "degree"])
 
     texts = stored(keyed.mapInArrow(sketch, "_id bigint, code bigint, paths array<bigint>"), "ngram-paths")
     sets = (texts.where("code != 0").groupBy("code")
@@ -212,28 +251,29 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     grams = stored(keyed.join(wanted.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi").select("_text")
                    .mapInArrow(set_of, "code bigint, grams binary").join(wanted.select("code", "n_copies"), "code"), "ngram-sets")
 
-    def linked(groups: DataFrame) -> DataFrame:
-        """``code``, ``root``, ``degree`` of the similar texts in groups of ``block`` and ``code``."""
-        return (groups.join(grams, "code").select("block", "code", "n_copies", "grams")
-                .repartition(partitions(docs.sparkSession), "block")
-                .mapInArrow(link, "code bigint, root bigint, degree bigint"))
+    def gathered(groups: DataFrame) -> DataFrame:
+        """``groups`` of ``block`` and ``code`` with the n-grams, a block's rows one after the other."""
+        return (groups.join(grams, "code").repartition(partitions(docs.sparkSession), "block").sortWithinPartitions("block"))
 
-    links = stored(linked(together), "ngram-links")
-    edges = links.where("code != root").select(F.col("code").alias("src"), F.col("root").alias("dst")).distinct()
+    edges = stored(gathered(together).select("block", "code", "grams").mapInArrow(link, "src bigint, dst bigint").distinct(), "ngram-links")
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    classes = connected_components(edges.select(F.col("src").alias("vertex")).distinct(), edges)
-    members = (sets.drop("paths").join(classes.withColumnRenamed("vertex", "code"), "code", "left")
-               .withColumn("class_code", F.coalesce("component", "code")))
-    firsts = members.groupBy("class_code").agg(F.min("_first").alias("class_id"), F.count(F.lit(1)).alias("n_texts"))
-    degree = links.select("code", "degree")
+    classes = connected_components(edges.select(F.col("src").alias("vertex")).distinct(), edges).withColumnRenamed("vertex", "code")
+    members = sets.drop("paths").join(classes, "code", "left").withColumn("class_code", F.coalesce("component", "code"))
+    firsts = members.groupBy("class_code").agg(F.min("_first").alias("class_id"))
+    found = members.join(firsts, "class_code")
     if count_links:
-        # Texts of a class may have met in different groups: compare them all once more.
-        whole = firsts.where(F.col("n_texts").between(2, block)).select(F.col("class_code").alias("component"))
-        degree = degree.unionByName(linked(classes.join(whole, "component").select(
-            F.col("component").alias("block"), F.col("vertex").alias("code"))).select("code", "degree"))
-    found = (members.join(firsts, "class_code").join(degree.groupBy("code").agg(F.max("degree").alias("degree")), "code", "left")
-             .select("code", "class_code", "class_id", "n_copies",
-                     (F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")))
+        tiles = (classes.join(grams.select("code", F.octet_length("grams").alias("bytes")), "code").groupBy("component")
+                 .agg(F.ceil(F.greatest(F.count(F.lit(1)) / tile, F.sum("bytes") / TILE_BYTES)).cast("int").alias("tiles")))
+        pairs = (classes.join(tiles, "component").withColumn("mine", F.pmod(F.xxhash64("code"), "tiles").cast("int"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+                 .select(F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "code",
+                         (F.col("mine") > F.col("other")).cast("int").alias("second"), (F.col("mine") != F.col("other")).alias("crossing")))
+        degree = (gathered(pairs).select("block", "code", "n_copies", "second", "crossing", "grams")
+                  .mapInArrow(count, "code bigint, degree bigint").groupBy("code").agg(F.sum("degree").alias("degree")))
+        found = found.join(degree, "code", "left").withColumn("n_links", F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1)
+    else:
+        found = found.withColumn("n_links", F.lit(None).cast("bigint"))
+    found = found.select("code", "class_code", "class_id", "n_copies", "n_links")
     return Classes(texts.select("_id", "code"), found)
 
 
@@ -251,10 +291,10 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Linked texts form classes; ``options`` are those of ``find_classes``.
     ``class_id`` is a class's smallest ``doc_id`` (a null one is smallest),
     ``class_code`` tells classes apart also where ids repeat. ``n_copies``
-    counts the documents with the same n-grams, ``n_links`` the other documents
-    similar to this one. In a class of more than ``BLOCK`` different texts it
-    counts those of the fullest comparison, a lower bound: counting them all
-    takes every pair. Pairs are never written out. Documents without words
+    counts the documents with the same n-grams, ``n_links`` all other documents
+    of the class similar to this one, whatever the size of the class: each
+    pair of different texts is compared, a tile of texts against another at a
+    time, and only the numbers leave the task. Documents without words
     resemble nothing. Other columns stay; one named ``near`` is replaced.
     """
     docs = docs.drop("near")

@@ -53,7 +53,8 @@ def test_repeated_passages(spark):
     assert substring_dedup.remove_repeats(empty(spark)).count() == 0
 
 
-def test_near_duplicate_classes(spark):
+@pytest.mark.parametrize("options", [{}, {"block": 9, "tile": 5}], ids=["one tile", "many tiles"])
+def test_near_duplicate_classes(spark, options):
     rng = random.Random(2)
     base = [sentence(rng, 200).split() for _ in range(6)]
     many = []
@@ -64,7 +65,7 @@ def test_near_duplicate_classes(spark):
                 edited[k] = "changed"
             many.append(" ".join(edited))
     rng.shuffle(many)
-    got = {r.doc_id: r.near for r in ngram_join.near_duplicates(docs(spark, many)).collect()}
+    got = {r.doc_id: r.near for r in ngram_join.near_duplicates(docs(spark, many), **options).collect()}
     grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, many)]
     for i, a in enumerate(grams):
         similar = [j for j, b in enumerate(grams) if j != i and len(a & b) >= 0.8 * len(a | b)]
