@@ -125,8 +125,11 @@ def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
     # The margin keeps a product like 7/25 * 25 from rounding up to 8.
     prefix_len = F.size("toks") - F.ceil(F.col("tau") * F.size("toks") - F.lit(1e-9)) + 1
     rest = F.slice("toks", 2, F.greatest(prefix_len - 1, F.lit(0)))
-    probes = bounded.select("s", "toks", F.explode(rest).alias("token"))
-    second = probes.join(index, "token").select("s", "t", jaccard)
+    probes = bounded.select("s", "toks", "tau", F.explode(rest).alias("token"))
+    # Sets whose sizes alone keep them under the bound are left out before they are compared.
+    smaller, larger = F.least(F.size("toks"), F.size("t_toks")), F.greatest(F.size("toks"), F.size("t_toks"))
+    second = (probes.join(index, "token").where(smaller >= F.col("tau") * larger - F.lit(1e-9))
+              .select("s", "t", jaccard))
     scored = (first.union(second).dropDuplicates(["s", "t"])
               .join(bounded.select("s", "tau"), "s")
               .where(F.col("jaccard") >= F.col("tau"))

@@ -53,7 +53,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def studio_components(anime: DataFrame) -> DataFrame:
     """``studio_id, component_id, component_size`` over catalog anime."""
     vertices = anime.select(F.explode(F.filter(F.col("studios.id"), lambda s: s.isNotNull())).alias("vertex")).distinct()
-    comps = connected_components(vertices, studio_edges(anime))
+    shared_dir(anime.sparkSession)
+    comps = connected_components(vertices, studio_edges(anime).checkpoint())
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (comps.join(sizes, "component")
             .select(F.col("vertex").alias("studio_id"), F.col("component").alias("component_id"), "component_size"))

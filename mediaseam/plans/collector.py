@@ -155,7 +155,7 @@ def domain_violations(spark: SparkSession, base: str) -> DataFrame:
 def key_violations(spark: SparkSession, base: str) -> DataFrame:
     """Duplicate or null primary keys and orphan references in the built catalog."""
     docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
-    return Qy.key_violations(build_catalog(docs).tables())
+    return Qy.key_violations(write_tables(docs, scratch_path(spark, "catalog-keys")).tables())
 
 
 # ---- jobs that write -------------------------------------------------------------
@@ -288,21 +288,26 @@ def _refresh_catalog(spark: SparkSession, base: str, target: str, strict: bool =
     """Write a new checked catalog version under ``target`` and make it current; returns its path."""
     names = [S.STORE.format(kind=k) for k in KINDS]
     S.require_readable(spark, base, names)
-    target = target.rstrip("/")
-    docs = _written_docs(CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga")),
-                         scratch_path(spark, "catalog-docs"))
-    version = f"{target}/v-{uuid.uuid4().hex[:12]}"
-    written = write_tables(docs, version)
-    Qy.domain_violations(written.anime, written.manga, docs.anime, docs.manga).write.parquet(
-        f"{version}/_findings/domain_violations")
+    docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
+    version = write_version(spark, docs, target)
     conflicts = f"{version}/_findings/key_violations"
-    Qy.key_violations(written.tables()).write.parquet(conflicts)
     if strict and not spark.read.parquet(conflicts).isEmpty():
         raise KeyConflicts(f"keys of the new catalog conflict, see {conflicts}; the current version stays")
     set_current(spark, target, version)
     return version
 
 
+def write_version(spark: SparkSession, docs: CatalogDocs, target: str) -> str:
+    """Write the tables and findings of a new catalog version under ``target``; returns its path."""
+    docs = _written_docs(docs, scratch_path(spark, "catalog-docs"))
+    version = f"{target.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    written = write_tables(docs, version)
+    Qy.domain_violations(written.anime, written.manga, docs.anime, docs.manga).write.parquet(
+        f"{version}/_findings/domain_violations")
+    Qy.key_violations(written.tables()).write.parquet(f"{version}/_findings/key_violations")
+    return version
+
+
 def current_catalog(spark: SparkSession, target: str):
     """The catalog version ``_CURRENT`` points to."""
     return read_catalog(spark, current_version(spark, target))
@@ -322,7 +327,9 @@ def cascade_delete(spark: SparkSession, base: str, kind: str = "anime", ids: Dat
     tables = cat.tables()
     if ids is None:
         ids = (Qy.domain_violations(cat.anime, cat.manga, docs.anime, docs.manga)
-               .where(F.col("table_name") == kind).select("id"))
+               .where(F.col("table_name") == kind).select("id").distinct())
+        ids.write.parquet(failing := scratch_path(spark, "failing-ids"))
+        ids = spark.read.parquet(failing)
     reduced = Qy.cascade_delete(tables, kind, ids)
     out = out or scratch_path(spark, "cascade-delete")
     changed = [kind] + [b for b, _ in Qy.TITLE_BRIDGES[kind]]

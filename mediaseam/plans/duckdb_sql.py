@@ -634,3 +634,21 @@ c(table_name, rows_before, rows_after) AS (
   UNION ALL SELECT 'manga_statistics', (SELECT count(*) FROM statistics WHERE endpoint = 'manga'),
                    (SELECT count(*) FROM statistics WHERE endpoint = 'manga'))
 SELECT * FROM c ORDER BY table_name"""
+
+_PLACED = """(SELECT kind, id, num_list_users AS users, rank() OVER (PARTITION BY kind ORDER BY num_list_users DESC) AS position
+ FROM (SELECT 'anime' AS kind, id, num_list_users, file_pos FROM anime_{0} UNION ALL
+       SELECT 'manga', id, num_list_users, file_pos FROM manga_{0}) t
+ WHERE num_list_users IS NOT NULL AND file_pos = (SELECT min(file_pos) FROM
+   (SELECT 'anime' AS kind, id, file_pos FROM anime_{0} UNION ALL SELECT 'manga', id, file_pos FROM manga_{0}) f
+   WHERE f.kind = t.kind AND f.id = t.id))"""
+
+CHART_MOVEMENT = f"""SELECT kind, id, o.position AS old_position, n.position AS new_position,
+       o.position - n.position AS places_gained, CAST(n.users AS BIGINT) - o.users AS users_gained
+FROM {_PLACED.format('earlier')} o FULL JOIN {_PLACED.format('docs')} n USING (kind, id)"""
+
+AUTHOR_CREDITS = f"""WITH {_CATALOG_DOCS},
+credit AS (SELECT id, mean, unnest(authors) AS a FROM cat_manga),
+work AS (SELECT DISTINCT a.id AS author_id, id, mean FROM credit WHERE a.id IS NOT NULL)
+SELECT author_id, first_name, last_name, count(*) AS manga_count, count(mean) AS scored, avg(mean) AS average_mean
+FROM (SELECT DISTINCT a.id AS author_id, a.first_name AS first_name, a.last_name AS last_name FROM credit WHERE a.id IS NOT NULL)
+JOIN work USING (author_id) GROUP BY ALL"""

@@ -14,7 +14,7 @@ import pytest
 from mediaseam.session import build_session, ensure_checkpoint_dir
 
 TABLES = ("anime_docs", "manga_docs", "anime_recovered", "manga_recovered",
-          "notfound_ids", "fetch_log", "season_pages")
+          "notfound_ids", "fetch_log", "season_pages", "anime_earlier", "manga_earlier")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
