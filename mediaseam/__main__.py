@@ -2,8 +2,8 @@
 
     python -m mediaseam <job> <tables_dir> [--out PATH] [--master URL] [--show N]
 
-``<job>`` is any job of ``mediaseam.plans.jobs``, ``mediaseam.plans.collector``
-or ``mediaseam.plans.streams`` (``python -m mediaseam --list`` prints them).
+``<job>`` is any job of ``jobs``, ``collector``, ``refreshes`` or ``streams`` in
+``mediaseam.plans`` (``python -m mediaseam --list`` prints them).
 With ``--out`` the result is written as Parquet, otherwise ``--show`` rows are
 printed. Under ``spark-submit`` the master comes from the submission.
 """
@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from mediaseam.plans import collector, jobs, streams
+from mediaseam.plans import collector, jobs, refreshes, streams
 from mediaseam.session import build_session
 
 
 def available_jobs() -> dict:
     """Functions ``(spark, base, ...) -> DataFrame`` of the job modules."""
-    candidates = [(n, f) for m in (jobs, collector) for n, f in vars(m).items()
+    candidates = [(n, f) for m in (jobs, collector, refreshes) for n, f in vars(m).items()
                   if inspect.isfunction(f) and f.__module__ == m.__name__]
     candidates += [(n, getattr(streams, n)) for n in streams.__all__]
     found = {}
