@@ -208,10 +208,15 @@ def clean_merge(spark: SparkSession, base: str, out: str | None = None) -> DataF
     """
     names = [S.STORE.format(kind=k) for k in KINDS] + [S.RECOVERED.format(kind=k) for k in KINDS]
     S.require_readable(spark, base, names)
-    out = out or scratch_path(spark, "clean-merge")
+    return merge_stores(spark, {k: S.store(spark, base, k) for k in KINDS}, {k: S.recovered(spark, base, k) for k in KINDS},
+                        out or scratch_path(spark, "clean-merge"))
+
+
+def merge_stores(spark: SparkSession, stores: dict[str, DataFrame], recovered: dict[str, DataFrame], out: str) -> DataFrame:
+    """``clean_merge`` of given stores into the folder ``out``."""
     reports = []
     for kind in KINDS:
-        store, rec = S.store(spark, base, kind), S.recovered(spark, base, kind)
+        store, rec = stores[kind], recovered[kind]
         # The winners are computed once and staged; the report and the new
         # store are both read from the staged table.
         staged = f"{out}/_merged/{kind}"

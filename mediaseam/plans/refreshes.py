@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaseam.operators import refreshes as R
+from mediaseam.functions.dates import date_value
 from mediaseam.operators.documents import first_copies
-from mediaseam.plans.catalog import TABLE_NAMES, CatalogDocs, current_version, set_current, write_tables
-from mediaseam.plans.collector import write_version
+from mediaseam.operators.normalize import pack_titles
+from mediaseam.plans.catalog import TABLE_NAMES, CatalogDocs, current_version, read_catalog, set_current, write_tables
+from mediaseam.plans.collector import merge_stores, scrape_round, write_version
 from mediaseam.schemas import KINDS, document_schema
 from mediaseam.session import scratch_path
 from mediaseam.sources import tables as S
+from mediaseam.sources.state import CollectorState
 
 EARLIER = "{kind}_earlier"
 
@@ -91,6 +94,37 @@ def stored_document_update(spark: SparkSession, base: str, out: str | None = Non
     return reports[0].union(reports[1])
 
 
+def collection_refresh(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """One collection cycle: fold responses in, merge recovered documents, rebuild the catalog.
+
+    Each step reads what the one before wrote under ``work``; run again with
+    the same folder, the cycle appends nothing twice and gives the same
+    catalog. Returns every title of the catalog with where its document is from.
+    """
+    work = work or scratch_path(spark, "collection")
+    scrape_round(spark, base, work)
+    state = CollectorState(spark, base, work)
+    # The merge gets a folder of its own each time: a stopped one is never read.
+    merged = scratch_path(spark, "collection-merged")
+    winners = merge_stores(spark, {k: state.store(k) for k in KINDS}, {k: state.recovered(k) for k in KINDS}, merged)
+    docs = _docs(spark, merged, S.STORE)
+    version = write_version(spark, docs, f"{work}/catalog")
+    set_current(spark, f"{work}/catalog", version)
+    catalog = read_catalog(spark, version)
+    parts = []
+    for kind in KINDS:
+        held = S.store(spark, base, kind).select("id", F.lit(True).alias("held")).distinct()
+        origin = winners.where(F.col("kind") == kind).select("id", "origin").join(held, "id", "left").select(
+            "id", F.when((F.col("origin") == "store") & F.col("held").isNull(), "response").otherwise(F.col("origin")).alias("origin"))
+        genres = catalog.tables()[f"{kind}_genre"].groupBy(F.col(f"{kind}_id").alias("id")).agg(F.count(F.lit(1)).alias("genre_count"))
+        means = catalog.statistics.where(F.col("endpoint") == kind).select(F.col("title_id").alias("id"), "mean")
+        dates = docs.of(kind).select("id", date_value(F.col("start_date")).alias("start_date"))
+        parts.append(pack_titles(docs.of(kind), kind).join(origin, "id").join(dates, "id").join(means, "id").join(genres, "id", "left")
+                     .select("kind", "id", "origin", "original_title", "start_date", "mean",
+                             F.coalesce("genre_count", F.lit(0)).alias("genre_count")))
+    return parts[0].union(parts[1])
+
+
 def author_credits(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Manga authors with their works and average score.
 

@@ -47,3 +47,16 @@ def test_second_update_replaces_nothing(spark, base, tmp_dir):
         written = S.store(spark, tmp_dir, kind)
         assert written.schema.names == S.store(spark, base, kind).schema.names
         assert written.count() == S.store(spark, base, kind).select("id").distinct().count()
+
+
+def test_collection_cycle_takes_documents_in_order_and_repeats(spark, base, duck, tmp_dir):
+    first = R.collection_refresh(spark, base, tmp_dir)
+    rows = spark_rows(first)
+    want = {}
+    for kind in ("anime", "manga"):
+        want |= {(kind, i): "recovered" for i, in duck.execute(f"SELECT id FROM {kind}_recovered").fetchall()}
+    want |= {(r[0], r[1]): "response" for r in duck_rows(duck, Q.SCRAPE_ROUND) if r[2] == "document"}
+    for kind in ("anime", "manga"):
+        want |= {(kind, i): "store" for i, in duck.execute(f"SELECT id FROM {kind}_docs").fetchall()}
+    assert {(r[0], r[1]): r[2] for r in rows} == want and len(rows) == len(want)
+    assert_same(spark_rows(R.collection_refresh(spark, base, tmp_dir)), rows)
