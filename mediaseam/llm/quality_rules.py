@@ -18,6 +18,8 @@ from mediaseam.llm.frames import documents
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+# Letters that aren't shouted: lower-case ones and those of scripts without case, but not the signs of Spanish ordinals.
+QUIET = r"[\p{Ll}\p{Lo}&&[^ªº]]"
 # Phrases of licence, consent and placeholder lines.
 BOILERPLATE = ("licensed under", "all rights reserved", "terms of use", "terms of service", "privacy policy",
                "accept cookies", "enable javascript", "lorem ipsum", "subscribe to our")
@@ -64,7 +66,7 @@ def line_passes(line: Column, min_words: int = 4, max_cells: int = 3, max_symbol
     """Whether a line with at least one word reads as prose."""
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
     menu = F.size(F.split(line, r"\|")) > max_cells
-    shouting = (F.length(line) > 20) & ~line.rlike(r"\p{Ll}")
+    shouting = (F.length(line) > 20) & ~line.rlike(QUIET)
     fragment = ~F.right(F.rtrim(line), F.lit(1)).isin(*CLOSING) & (F.size(F.split(F.trim(line), SPACE)) < min_words)
     boilerplate = _bind(F.lower(line), lambda low: reduce(or_, [F.contains(low, F.lit(p)) for p in BOILERPLATE]))
     return ~(shouting | menu | (symbols > F.length(line) * max_symbols) | fragment | boilerplate)

@@ -36,6 +36,15 @@ def test_line_rules(spark):
     assert quality_rules.clean_lines(empty(spark)).count() == 0
 
 
+def test_scripts_without_case_are_not_shouting(spark):
+    rng = random.Random(8)
+    # Made-up words in Hebrew letters, with a Latin abbreviation in every line.
+    hebrew = str.maketrans("abcdeilmnorst", "אבגדהוזחטיכלמ")
+    clean = "\n".join(f"{sentence(rng, 12).translate(hebrew)} USB {sentence(rng, 3).translate(hebrew)}." for _ in range(6))
+    q = quality_rules.clean_lines(docs(spark, [clean + "\nLA 1ª OFERTA TERMINA HOY, COMPRE YA."])).first().quality
+    assert q.kept and q.clean_text == clean
+
+
 def test_repeated_passages(spark):
     got = substring_dedup.remove_repeats(docs(spark)).collect()
     rows = sorted({(-1 if r.doc_id is None else r.doc_id, r.text or "") for r in got})
