@@ -1,11 +1,11 @@
-"""Scoring of texts by context-tree weighting over the bytes of their words.
-
-Each byte is eight binary decisions. A decision is predicted after every context
-from none to ``DEPTH`` preceding bytes, each by a Krichevsky-Trofimov estimate,
-and the contexts are weighted by how well they explained the training words.
-Before a word's first byte stands the text's register, a sign of its language:
-which of the corpus' leading words it uses most. Unigram counts of the same
-words serve as a baseline.
+"""Scoring of texts by context-tree weighting over their bytes.
+
+A text is read as its lower-case words, each with a closing blank. Each byte is
+eight binary decisions. A decision is predicted after every context from none to
+``DEPTH`` preceding bytes, which run over blanks into the words before, each by a
+Krichevsky-Trofimov estimate, and the contexts are weighted by how well they
+explained the training texts. The tree is a table with a row for every node, so
+it grows with the texts. Unigram counts of the words serve as a baseline.
 """
 
 from __future__ import annotations
@@ -16,183 +16,172 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaseam.llm.frames import documents, fold, stored
-from mediaseam.llm.words import LOWER, Words, mix, word_chunks
+from mediaseam.llm.words import LOWER, Words, word_chunks
 
 DEPTH = 5
-# Tree nodes of each depth are kept in this many slots, which bounds the model.
-SLOTS = 1 << 20
 # A word with at least 1 / FREQUENT of all training tokens is known everywhere;
-# there can't be more than FREQUENT of them. Others are looked up by a join.
+# there can't be more than FREQUENT of them. Others are looked up by a join, and
+# so are grams but for the FREQUENT_GRAMS most frequent ones.
 FREQUENT = 1 << 20
+FREQUENT_GRAMS = 1 << 19
 BLANK = 0x20
-REGISTERS = 16
+# Scores of grams are whole numbers of this size: their sum doesn't depend on its order.
+UNIT = 1e-6
+# Different grams that a task holds before it passes them on.
+HELD_GRAMS = 1 << 22
 
 
-@dataclass
-class Symbols:
-    """Bytes of many words, each word with a closing blank, and the register before its first."""
-
-    byte: np.ndarray
-    register: np.ndarray
-    into: np.ndarray        # place inside the word
-    word: np.ndarray
-
-    @classmethod
-    def of(cls, data: np.ndarray, start: np.ndarray, end: np.ndarray, register: np.ndarray) -> Symbols:
-        size = end - start + 1
-        into = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        at = np.repeat(start, size) + into
-        last = into == np.repeat(size - 1, size)
-        byte = np.where(last, BLANK, LOWER[data[np.where(last, 0, at)]] if len(data) else 0).astype(np.uint8)
-        word = np.repeat(np.arange(len(start)), size)
-        return cls(byte, register.astype(np.uint64)[word] + np.uint64(256), into, word)
-
-    def contexts(self, depth: int) -> list[np.ndarray]:
-        """Hash of the preceding 0 to ``depth`` symbols; the register comes before the first byte."""
-        found = [np.full(len(self.byte), 1, np.uint64)]
-        for d in range(1, depth + 1):
-            before = self.register.copy()
-            if d < len(before):
-                before[d:] = np.where(self.into[d:] >= d, self.byte[:-d], before[d:])
-            found.append(mix(found[-1] * np.uint64(257) + before, 20 + d))
-        return found
-
-
-def slot(context: np.ndarray, prefix: np.ndarray, depth: int) -> np.ndarray:
-    """Table slot of a context's node for the bits of the byte decided so far."""
-    code = context + prefix * np.uint64(0x9E3779B97F4A7C15)
-    return ((code * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44)).astype(np.int64) + depth * SLOTS
+def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the ``DEPTH`` bytes before it as one integer, and where each text's begin.
 
+    The byte itself is lowest, the one before it next. Zeros stand before a text.
+    """
+    size = words.end - words.start + 1
+    after = np.cumsum(size)
+    at = np.arange(size.sum()) + np.repeat(words.start - (after - size), size)
+    at[after - 1] = 0
+    byte = LOWER[words.data[at]].astype(np.uint64)
+    byte[after - 1] = BLANK
+    code = byte.copy()
+    for d in range(1, DEPTH + 1):
+        code[d:] |= byte[:-d] << np.uint64(8 * d)
+    first = np.append(0, after)[words.first]
+    for d in range(DEPTH):
+        early = first[:-1][first[:-1] + d < first[1:]] + d
+        code[early] &= np.uint64((1 << 8 * (d + 1)) - 1)
+    return code, first
+
+
+def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
+    """``gram`` and its ``count`` in parts of the texts, times ``weight``."""
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        code, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+        count = np.bincount(which, np.concatenate([h[1] for h in held]), len(code)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(count * weight)], ["gram", "count"])
 
-@dataclass
-class Decisions:
-    """The different pairs of a byte and all its context, and which of them each symbol is.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for _, words in word_chunks(batch):
+                held.append(np.unique(grams(words)[0], return_counts=True))
+                if sum(len(h[0]) for h in held) > HELD_GRAMS:
+                    yield merged(held)
+                    held = []
+        if held:
+            yield merged(held)
 
-    Text repeats itself, so there are far fewer of them than symbols.
-    """
+    return docs.select("text").mapInArrow(count, "gram bigint, count bigint")
 
-    byte: np.ndarray
-    contexts: list[np.ndarray]
-    deepest: np.ndarray     # deepest context that exists: none reaches over the register
-    which: np.ndarray
 
-    @classmethod
-    def of(cls, symbols: Symbols) -> Decisions:
-        contexts = symbols.contexts(DEPTH)
-        _, first, which = np.unique(contexts[-1] * np.uint64(257) + symbols.byte, return_index=True, return_inverse=True)
-        return cls(symbols.byte[first], [c[first] for c in contexts], np.minimum(symbols.into[first] + 1, DEPTH), which)
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of the eight decisions the bits before it and whether it is a one."""
-        for bit in range(8):
-            yield (np.uint64(1) << np.uint64(bit)) | (self.byte.astype(np.uint64) >> np.uint64(8 - bit)), (self.byte >> (7 - bit)) & 1
-
-
-def add_nodes(table: tuple[np.ndarray, ...], symbols: Symbols, weight: np.ndarray) -> None:
-    """Add weighted zeros and ones to the slots that the words use, and note each slot's parent."""
-    parent, zeros, ones = table
-    decisions = Decisions.of(symbols)
-    weight = np.bincount(decisions.which, weight, len(decisions.byte))
-    for prefix, one in decisions.bits():
-        above = None
-        for d, context in enumerate(decisions.contexts):
-            at = slot(context, prefix, d)
-            there = decisions.deepest >= d
-            for counts, chosen in ((zeros, there & (one == 0)), (ones, there & (one == 1))):
-                np.add.at(counts, at[chosen], weight[chosen])
-            if d:
-                parent[at[there]] = above[there]
-            above = at
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
+def _log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for positive x, by Stirling's series from x + 6 on."""
-    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
+    shift = F.log(x * (x + 1) * (x + 2)) + F.log((x + 3) * (x + 4) * (x + 5))
     y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
+    return (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
 
 
-@dataclass
-class Tree:
-    """Per slot: the node's estimate for a one (0 where nothing was seen) and its weight against deeper contexts."""
+def decisions(counts: DataFrame) -> DataFrame:
+    """The eight decisions of every gram: the ``node`` of its whole context and whether it is a ``one``.
 
-    estimate: np.ndarray
-    weight: np.ndarray
-    log_end: float          # of ending a text rather than adding a word
-    log_more: float
+    A node is its context's bytes above and, in the lowest byte, a one followed
+    by the bits decided so far.
+    """
+    gram = F.col("gram")
+    byte = gram.bitwiseAND(F.lit(255))
+    each = [F.struct((gram - byte + F.shiftright(byte, 8 - bit) + (1 << bit)).alias("node"),
+                     F.shiftright(byte, 7 - bit).bitwiseAND(F.lit(1)).alias("one")) for bit in range(8)]
+    return counts.withColumn("_d", F.explode(F.array(*each))).select("gram", "count", "_d.node", "_d.one")
 
-    @classmethod
-    def fit(cls, used, parent, zeros, ones, texts: float, words: float) -> Tree:
-        estimate, weight = np.zeros(SLOTS * (DEPTH + 1), np.float32), np.ones(SLOTS * (DEPTH + 1), np.float32)
-        estimate[used] = (ones + 0.5) / (zeros + ones + 1)
-        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-        below, children = np.zeros(len(estimate)), np.zeros(len(estimate), bool)
-        for d in range(DEPTH, -1, -1):
-            mine = (used >= d * SLOTS) & (used < (d + 1) * SLOTS)
-            at = used[mine]
-            both = np.where(children[at], np.logaddexp(own[mine], below[at]) - np.log(2), own[mine])
-            weight[at] = np.where(children[at], np.exp(np.minimum(0, own[mine] - np.log(2) - both)), 1)
-            if d:
-                np.add.at(below, parent[mine], both)
-                children[parent[mine]] = True
-        end = (texts + 0.5) / (texts + words + 1)
-        return cls(estimate, weight, float(np.log10(end)), float(np.log10(1 - end)))
-
-    def word_scores(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, register: np.ndarray) -> np.ndarray:
-        """log10 probability of each word with its closing blank."""
-        out = np.zeros(len(start))
-        for low in range(0, len(start), 100_000):
-            part = slice(low, low + 100_000)
-            symbols = Symbols.of(data, start[part], end[part], register[part])
-            decisions = Decisions.of(symbols)
-            total = np.zeros(len(decisions.byte))
-            for prefix, one in decisions.bits():
-                chance = np.zeros(len(prefix), np.float32)
-                for d in range(DEPTH, -1, -1):
-                    at = slot(decisions.contexts[d], prefix, d)
-                    own, weight = self.estimate[at], self.weight[at]
-                    # The deepest context ever seen stands alone; shallower ones are weighted in.
-                    mixed = np.where(chance > 0, weight * own + (1 - weight) * chance, own)
-                    chance = np.where((own > 0) & (decisions.deepest >= d), mixed, chance)
-                chance = np.where(chance > 0, chance, 0.5)
-                total += np.log10(np.maximum(np.where(one, chance, 1 - chance), 1e-12))
-            out[part] = np.bincount(symbols.word, total[decisions.which], len(start[part]))
-        return out
-
-
-def leading_words(docs: DataFrame) -> np.ndarray:
-    """Hashes (upper 40 bits) of the words that are most often the most frequent one of a text."""
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words in word_chunks(batch):
-                hashes = words.hashes(lower=True)
-                code, size = np.unique((words.text.astype(np.uint64) << np.uint64(40)) | (hashes >> np.uint64(24)), return_counts=True)
-                best = np.lexsort((-size, text := code >> np.uint64(40)))
-                top = best[np.append(True, text[best][1:] != text[best][:-1])[:len(best)]]
-                yield pa.RecordBatch.from_arrays([pa.array((code[top] & np.uint64((1 << 40) - 1)).astype(np.int64))], ["word"])
 
-    top = (docs.select("text").mapInArrow(lead, "word bigint").groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(REGISTERS - 1).collect())
-    return np.array([row["word"] for row in top], np.int64).astype(np.uint64)
+def fit_tree(counts: DataFrame) -> DataFrame:
+    """``node`` and ``chance`` of a one for every whole context of the counted grams.
 
+    A gram may have a count of 0: its decisions are predicted by the deepest
+    context that was seen, and change nothing for others.
+    """
+    seen = F.col("zeros") + F.col("ones")
+    level = decisions(counts).groupBy("node").agg(F.sum(F.col("count") * (1 - F.col("one"))).cast("double").alias("zeros"),
+                                                  F.sum(F.col("count") * F.col("one")).cast("double").alias("ones"))
+    level, levels = level.withColumn("below", F.lit(0.0)), []
+    for d in range(DEPTH, -1, -1):
+        own = F.when(seen > 0, _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(seen + 1)
+                     - float(np.log(np.pi))).otherwise(0.0)
+        level = level.withColumn("own", own)
+        gap = F.col("below") - F.col("own")
+        both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(gap))) - float(np.log(2))
+        level = stored(level.select("node", F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("parent"), "zeros", "ones",
+                                    (F.col("own") if d == DEPTH else both).alias("both"),
+                                    (F.lit(1.0) if d == DEPTH else 1 / (1 + F.exp(gap))).alias("weight")), f"context-nodes-{d}")
+        levels.append(level)
+        level = level.groupBy(F.col("parent").alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("both").alias("below"))
+    # From the root down: what shorter contexts add to the chance, the share left to longer ones, and the chance without them.
+    above = None
+    for level in reversed(levels):
+        level = level.select("node", "parent", "zeros", "ones", "weight")
+        if above is None:
+            level = level.withColumns({"added": F.lit(0.0), "left": F.lit(1.0), "shorter": F.lit(0.5)})
+        else:
+            level = level.join(above, "parent")
+        own = (F.col("ones") + 0.5) / (seen + 1)
+        chance = F.when(seen > 0, F.col("added") + F.col("left") * own).otherwise(F.col("shorter"))
+        above = level.select(F.col("node").alias("parent"), (F.col("added") + F.col("left") * F.col("weight") * own).alias("added"),
+                             (F.col("left") * (1 - F.col("weight"))).alias("left"), chance.alias("shorter"))
+    return above.select(F.col("parent").alias("node"), F.col("shorter").alias("chance"))
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``gram``, ``count`` and ``score``: log10 probability of its last byte after the others, in ``UNIT``."""
+    chance = F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
+    return (decisions(counts).join(fit_tree(counts), "node").groupBy("gram")
+            .agg(F.first("count").alias("count"), F.round(F.sum(F.log10(F.greatest(chance, F.lit(1e-12)))) / UNIT).cast("bigint").alias("score")))
+
+
+def most_frequent(counts: DataFrame, most: int) -> Column:
+    """Condition on ``count`` that holds for ``most`` rows at most, and for nearly as many if there are more."""
+    size = F.floor(F.log2(F.col("count") + 1) * 64)
+    total, least = 0, 1 << 20
+    for row in counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("size")).collect():
+        total += row["n"]
+        if total > most:
+            break
+        least = row["size"]
+    return size >= least
 
-def registers(words: Words, hashes: np.ndarray, leading: np.ndarray) -> np.ndarray:
-    """For each text which of the leading words it uses most, from 1; 0 for none."""
-    n = len(words.first) - 1
-    counts = np.stack([np.full(n, 0.5), *[np.bincount(words.text[(hashes >> np.uint64(24)) == w], minlength=n) for w in leading]])
-    return counts.argmax(0)
 
+@dataclass
+class Lookup:
+    """Values by code. Most codes are found at their place in ``table``, the others by search."""
 
-def distinct_words(words: Words, leading: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The different pairs of register and lower-case word: one place and the register of each; every word's index; word hashes."""
-    hashes = words.hashes(lower=True)
-    register = registers(words, hashes, leading)[words.text] if len(hashes) else np.zeros(0, int)
-    code, first, which = np.unique(hashes ^ mix(register, 30), return_index=True, return_inverse=True)
-    return code, first, register[first], which, hashes[first]
+    code: np.ndarray
+    value: np.ndarray
+    table: np.ndarray
+
+    @staticmethod
+    def place(code: np.ndarray) -> np.ndarray:
+        return (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+    @classmethod
+    def of(cls, code: np.ndarray, value: np.ndarray, count: np.ndarray) -> Lookup:
+        order = np.argsort(code)
+        code, value, often = code[order], value[order], np.argsort(count[order], kind="stable")
+        table = np.zeros(1 << 22, np.int32)
+        table[cls.place(code[often])] = often               # the most frequent one comes last and stays
+        return cls(code, value, table)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Value of each wanted code, 0 if it isn't there, and whether it is."""
+        if not len(self.code):
+            return np.zeros(len(wanted), self.value.dtype), np.zeros(len(wanted), bool)
+        at = self.table[self.place(wanted)]
+        there = self.code[at] == wanted
+        missed = np.flatnonzero(~there)
+        at[missed], there[missed] = _find(self.code, wanted[missed])
+        return np.where(there, self.value[at], 0), there
 
 
 def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -205,41 +194,36 @@ def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
 
 @dataclass
 class Vocabulary:
-    """The different pairs of register and lower-case word in one batch, and its texts in terms of them."""
+    """The different lower-case words in one batch, and its texts in terms of them."""
 
-    code: np.ndarray        # of the pair
-    hashes: np.ndarray      # of the word
-    register: np.ndarray
+    hashes: np.ndarray
     word: pa.Array
     count: np.ndarray
-    parts: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]      # rows, each word's text, each word's pair
+    parts: list[tuple[pa.RecordBatch, Words, np.ndarray]]      # rows, their words, which one each word is
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, leading: np.ndarray) -> Vocabulary:
+    def of(cls, batch: pa.RecordBatch) -> Vocabulary:
         found, parts, low = [], [], 0
         for part, words in word_chunks(batch):
-            code, first, register, which, hashes = distinct_words(words, leading)
-            found.append((code, hashes, register, np.bincount(which, minlength=len(code)),
-                          _strings(words.data, words.start[first], words.end[first])))
-            parts.append((part, words.text.astype(np.int32), (which + low).astype(np.int32)))
-            low += len(code)
-        code, hashes, register, count = (np.concatenate([f[i] for f in found]) for i in range(4))
-        code, first, which = np.unique(code, return_index=True, return_inverse=True)
-        return cls(code, hashes[first], register[first], pa.concat_arrays([f[4] for f in found]).take(pa.array(first)),
-                   np.bincount(which, count, len(code)).astype(np.int64), [(p, t, which[w]) for p, t, w in parts])
-
-
-def count_words(docs: DataFrame, leading: np.ndarray) -> DataFrame:
-    """``register``, ``word`` (lower-case bytes) and its ``count`` over all texts of that register."""
+            hashes, first, which, count = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
+            found.append((hashes, count, _strings(words.data, words.start[first], words.end[first])))
+            parts.append((part, words, (which + low).astype(np.int32)))
+            low += len(hashes)
+        hashes, count = (np.concatenate([f[i] for f in found]) for i in range(2))
+        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        return cls(hashes, pa.concat_arrays([f[2] for f in found]).take(pa.array(first)),
+                   np.bincount(which, count, len(hashes)).astype(np.int64), [(p, w, which[i]) for p, w, i in parts])
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` (lower-case bytes) and its ``count`` over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                found = Vocabulary.of(batch, leading)
-                yield pa.RecordBatch.from_arrays([pa.array(found.register.astype(np.int16)), found.word, pa.array(found.count)],
-                                                 ["register", "word", "count"])
+                found = Vocabulary.of(batch)
+                yield pa.RecordBatch.from_arrays([found.word, pa.array(found.count)], ["word", "count"])
 
-    return (docs.select("text").mapInArrow(count, "register smallint, word binary, count bigint")
-            .groupBy("register", "word").agg(F.sum("count").alias("count")))
+    return docs.select("text").mapInArrow(count, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -249,24 +233,6 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)), at
 
 
-def fit_tree(counts: DataFrame, texts: int, words: int, tasks: int = 8) -> Tree:
-    """The weighted context tree of all counted words; its size doesn't depend on theirs."""
-    def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = SLOTS * (DEPTH + 1)
-        table = (np.zeros(size, np.int32), np.zeros(size), np.zeros(size))
-        for batch in batches:
-            data, at = _flat(batch.column("word"))
-            symbols = Symbols.of(data, at[:-1], at[1:], batch.column("register").to_numpy())
-            add_nodes(table, symbols, batch.column("count").to_numpy().astype(float)[symbols.word])
-        used = np.flatnonzero(table[1] + table[2])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *[pa.array(t[used].astype(k)) for t, k in zip(table, (np.int64, float, float))]],
-                                         ["slot", "parent", "zeros", "ones"])
-
-    found = (counts.coalesce(tasks).mapInArrow(nodes, "slot bigint, parent bigint, zeros double, ones double")
-             .groupBy("slot").agg(F.min("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow())
-    return Tree.fit(*[found.column(c).to_numpy() for c in ("slot", "parent", "zeros", "ones")], texts, words)
-
-
 def _codes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Hashes of whole words stored one after the other, the same as inside texts."""
     return Words(data, at, at[:-1], at[1:], at[:0], at[:0]).hashes(lower=True)
@@ -295,73 +261,68 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training texts every decision is even.
     """
     spark = docs.sparkSession
-    leading = leading_words(training)
-    pairs = stored(count_words(training, leading), "register-counts")
-    counts = stored(pairs.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    counts = stored(count_words(training), "word-counts")
     texts = training.count()
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     total = n_words + texts
     base = np.log10(total + 0.5 * (n_distinct + (texts > 0) + 1))
-    tree = spark.sparkContext.broadcast(fit_tree(pairs, texts, n_words))
+    end = (texts + 0.5) / (texts + n_words + 1)
+    # Grams that only the scored texts have are counted 0 times.
+    known_grams = stored(count_grams(training).unionByName(count_grams(docs, 0)).groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
+    values = stored(gram_scores(known_grams), "gram-scores")
+
+    often = most_frequent(values, FREQUENT_GRAMS)
+    rare_values = values.where(~often).select("gram", "score")
+    top = values.where(often).toArrow()
+    lookup = Lookup.of(top.column("gram").to_numpy().astype(np.uint64), top.column("score").to_numpy(), top.column("count").to_numpy())
     least = max(1, -(-n_words // FREQUENT))
-
-    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, at = _flat(batch.column("word"))
-            register = batch.column("register").to_numpy()
-            code = _codes(data, at) ^ mix(register.astype(np.int64), 30)
-            yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(
-                tree.value.word_scores(data, at[:-1], at[1:], register))], ["code", "score"])
-
-    # Both tables hold at most FREQUENT rows.
-    often = pairs.where(F.col("count") >= least).mapInArrow(prepare, "code bigint, score double").toArrow()
-    scores = _sorted(often.column("code").to_numpy().astype(np.uint64), often.column("score").to_numpy())
-    often = counts.where(F.col("count") >= least).toArrow()
-    known = spark.sparkContext.broadcast((scores, _sorted(
-        _codes(*_flat(often.column("word"))) if len(often) else np.zeros(0, np.uint64), often.column("count").to_numpy())))
+    top = counts.where(F.col("count") >= least).toArrow()
+    known = spark.sparkContext.broadcast((lookup, _sorted(
+        _codes(*_flat(top.column("word"))) if len(top) else np.zeros(0, np.uint64), top.column("count").to_numpy())))
     rest = [c for c in docs.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (scored_code, value), (code, count) = known.value
+        lookup, (code, count) = known.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             if not len(batch):
                 continue
-            found = Vocabulary.of(batch, leading)
-            at, there = _find(scored_code, found.code)
-            score = np.zeros(len(at))
-            score[there] = value[at[there]]
-            data, ends = _flat(found.word)
-            score[~there] = tree.value.word_scores(data, ends[:-1][~there], ends[1:][~there], found.register[~there])
+            found = Vocabulary.of(batch)
             at, hit = _find(code, found.hashes)
             logs = np.zeros(len(at))
             logs[hit] = np.log10(count[at[hit]] + 0.5)
-            for part, text, which in found.parts:
-                n = len(part)
-                size = np.bincount(text, minlength=n)
+            for part, words, which in found.parts:
+                n, text = len(part), words.text
                 rare = np.flatnonzero(~hit[which])
                 owned = np.searchsorted(text[rare], np.arange(n + 1)).astype(np.int32)
+                gram, first = grams(words)
+                value, there = lookup.find(gram)
+                sums = np.append(0, np.cumsum(value))[first]
+                new = np.flatnonzero(~there)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("_row"), pa.array(row + np.arange(n)), pa.array(size + 1),
+                    [part.column("_row"), pa.array(row + np.arange(n)), pa.array(np.diff(words.first) + 1),
                      pa.array(np.bincount(text, hit[which], n).astype(np.int64)), pa.array(np.bincount(text, logs[which], n)),
-                     pa.array(np.bincount(text, score[which], n) + size * tree.value.log_more + tree.value.log_end - np.log10(REGISTERS)),
-                     pa.ListArray.from_arrays(pa.array(owned), found.word.take(pa.array(which[rare])))],
-                    ["_row", "_key", "n_tokens", "_known", "_logs", "score", "_rare"])
+                     pa.array(np.diff(sums)), pa.ListArray.from_arrays(pa.array(owned), found.word.take(pa.array(which[rare]))),
+                     pa.ListArray.from_arrays(pa.array(np.searchsorted(new, first).astype(np.int32)), pa.array(gram[new].astype(np.int64)))],
+                    ["_row", "_key", "n_tokens", "_known", "_logs", "_score", "_rare", "_grams"])
                 row += n
 
     given = docs.select(F.struct(*rest).alias("_row"), "text")
     kinds = given.select("_row").schema[0].dataType.simpleString()
     scored = stored(given.mapInArrow(score, f"_row {kinds}, _key bigint, n_tokens bigint, _known bigint, _logs double, "
-                                            "score double, _rare array<binary>"), "text-scores")
+                                            "_score bigint, _rare array<binary>, _grams array<bigint>"), "text-scores")
     looked_up = (scored.select("_key", F.explode("_rare").alias("word")).join(counts.where(F.col("count") < least), "word", "left")
                  .groupBy("_key").agg(F.count("count").alias("_more"),
                                       F.sum(F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.5))).alias("_rest")))
+    other_grams = (scored.select("_key", F.explode("_grams").alias("gram")).join(rare_values, "gram")
+                   .groupBy("_key").agg(F.sum("score").alias("_other")))
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.join(looked_up, "_key", "left").select(
+    return scored.join(looked_up, "_key", "left").join(other_grams, "_key", "left").select(
         "_row.*", "n_tokens", (F.col("_known") + more("_more") + F.lit(int(texts > 0))).cast("bigint").alias("n_known"),
         F.lit(int(total)).cast("bigint").alias("train_tokens"),
         (F.col("_logs") + more("_rest") + F.lit(float(np.log10(texts + 0.5))) - F.col("n_tokens") * F.lit(float(base))).alias("base_score"),
-        "score")
+        ((F.col("_score") + more("_other")) * F.lit(UNIT) + (F.col("n_tokens") - 1) * F.lit(float(np.log10(1 - end)))
+         + F.lit(float(np.log10(end)))).alias("score"))
 
 
 FOLDS, HELD = 5, 1

@@ -164,6 +164,13 @@ def test_language_model_baseline_and_order(spark):
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.n_known == r.n_tokens and r.score < 0
 
 
+def test_language_model_reads_over_blanks(spark):
+    given = ["one two three four five six"] * 20
+    scored = docs(spark, ["one two three four five six", "six four two five three one"]).select("doc_id", "text")
+    ordered, shuffled = (r.score for r in language_model.score_texts(scored, docs(spark, given)).orderBy("doc_id").collect())
+    assert ordered > shuffled + 3
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_fillings_use_every_piece_once(seed):
     rng = random.Random(seed)
