@@ -74,7 +74,9 @@ def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
         if held:
             yield merged(held)
 
-    return docs.select("text").mapInArrow(count, "gram bigint, count bigint")
+    # Texts share most grams, so few long tasks pass on far fewer rows than many short ones.
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    return docs.select("text").coalesce(tasks).mapInArrow(count, "gram bigint, count bigint")
 
 
 def _log_gamma(x: Column) -> Column:

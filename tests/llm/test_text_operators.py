@@ -171,6 +171,46 @@ def test_language_model_reads_over_blanks(spark):
     assert ordered > shuffled + 3
 
 
+def test_language_model_counts_every_context_by_itself(spark, monkeypatch):
+    rng = random.Random(9)
+    given = [sentence(rng, 150) for _ in range(12)]
+    nodes = collections.defaultdict(lambda: [0, 0])
+    children = collections.defaultdict(set)
+
+    def steps(text):
+        data = bytes(5) + " ".join([*words(text), ""]).encode()
+        for i in range(5, len(data)):
+            bits = f"{data[i]:08b}"
+            for k in range(8):
+                yield [(data[i - d:i], bits[:k]) for d in range(6)], int(bits[k])
+
+    for text in given[:10]:
+        for path, one in steps(text):
+            for above, node in zip([None, *path], path):
+                nodes[node][one] += 1
+                children[above].add(node)
+    own = lambda n: math.lgamma(n[0] + 0.5) + math.lgamma(n[1] + 0.5) - math.lgamma(sum(n) + 1) - math.log(math.pi)
+    both, weight = {}, {}
+    for node in sorted(nodes, key=lambda n: -len(n[0])):
+        mine, below = own(nodes[node]), sum(both[c] for c in children[node])
+        both[node] = np.logaddexp(mine, below) - math.log(2) if children[node] else mine
+        weight[node] = math.exp(mine - math.log(2) - both[node]) if children[node] else 1
+    n_words = sum(len(words(t)) for t in given[:10])
+    end = 10.5 / (11 + n_words)
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 2000)   # the other contexts are looked up by a join
+    rows = docs(spark, given).select("doc_id", "text")
+    for r in language_model.score_texts(rows, rows.where("doc_id < 10")).collect():
+        want = len(words(given[r.doc_id])) * math.log10(1 - end) + math.log10(end)
+        for path, one in steps(given[r.doc_id]):
+            chance = None
+            for node in reversed([p for p in path if p in nodes]):
+                mine = (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1)
+                chance = mine if chance is None else weight[node] * mine + (1 - weight[node]) * chance
+            chance = 0.5 if chance is None else chance
+            want += math.log10(chance if one else 1 - chance)
+        assert math.isclose(r.score, want, rel_tol=1e-5)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_fillings_use_every_piece_once(seed):
     rng = random.Random(seed)
