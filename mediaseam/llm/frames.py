@@ -28,6 +28,22 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Successive:
+    """Tables of which each replaces the one before: its files go once the next is written."""
+
+    def __init__(self, purpose: str):
+        self.purpose, self.path = purpose, None
+
+    def put(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self.path
+        self.path = scratch_path(spark, self.purpose)
+        df.write.parquet(self.path)
+        if before:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return spark.read.schema(df.schema).parquet(self.path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint()
