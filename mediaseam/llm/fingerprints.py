@@ -9,6 +9,8 @@ long documents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +43,16 @@ def fingerprints(texts: DataFrame, keys: list[str], words: DataFrame, text: str
     Rows with equal ``keys`` must have equal texts; ``n_rows`` counts them. The
     sum of the terms' hashes stands for their sorted list: it is the same in any
     order and, but for chance, for no other set of terms. A subset that has no
-    term of the text gives zeros, so null and empty texts have zeros only.
+    term of the text gives zeros. A text without any term of the lexicon is known
+    by all its terms, so that only an equal set of them matches; null and empty
+    texts have zeros only. Texts of any length are read whole.
     """
     # An empty term marks each row: it counts repeated rows and keeps texts without known terms.
-    found = (texts.select(*keys, F.explode(F.array_append(terms(F.coalesce(F.col(text), F.lit(""))), F.lit(""))).alias("_t"))
-             .select(*keys, (F.col("_t") == "").alias("_mark"), F.xxhash64("_t").alias("term")))
+    found = (texts.select(*keys, F.transform(F.array_append(terms(F.coalesce(F.col(text), F.lit(""))), F.lit("")),
+                                             lambda t: F.xxhash64(t)).alias("_t"))
+             .select(*keys, F.aggregate("_t", F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(t)).alias("_all"),
+                     F.explode("_t").alias("term"))
+             .withColumn("_mark", F.col("term") == F.xxhash64(F.lit(""))))
     marked = words.unionByName(words.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
     sums = []
     for bits in DENSITY_BITS:
@@ -54,9 +61,13 @@ def fingerprints(texts: DataFrame, keys: list[str], words: DataFrame, text: str
             chosen = ~F.col("_mark") & (code.bitwiseAND(F.lit((1 << bits) - 1)) == 0)
             sums.append(F.sum(F.when(chosen, F.shiftrightunsigned(code, 24)).otherwise(F.lit(0))).alias(f"_f{len(sums)}"))
     grouped = (found.join(F.broadcast(marked), "term").groupBy(*keys)
-               .agg(F.sum(F.col("_mark").cast("long")).alias("n_rows"), *sums))
-    return grouped.select(*keys, "n_rows", F.concat(*[
-        F.lpad(F.lower(F.hex(F.expr(f"(_f{i} div n_rows) % 16777216"))), 6, "0") for i in range(len(sums))]).alias("fingerprint"))
+               .agg(F.sum(F.col("_mark").cast("long")).alias("n_rows"), F.first("_all").alias("_all"), F.count(F.lit(1)).alias("_n"), *sums))
+    six = lambda number: F.lpad(F.lower(F.hex(number)), 6, "0")
+    known = F.concat(*[six(F.expr(f"(_f{i} div n_rows) % 16777216")) for i in range(len(sums))])
+    whole = F.concat(*[six(F.pmod(F.xxhash64("_all", F.lit(i)), F.lit(1 << 24))) for i in range(len(sums))])
+    # Only the marks are left of a text without known terms.
+    unknown = (F.col("_n") == F.col("n_rows")) & (F.col("_all") != F.xxhash64(F.lit("")))
+    return grouped.select(*keys, "n_rows", F.when(unknown, whole).otherwise(known).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -78,14 +89,20 @@ def with_next(rows: DataFrame, value: str, out: str) -> DataFrame:
     """``rows`` with ``out``: ``value`` of the next row in descending ``doc_id``; after the last comes the first.
 
     Needs ``_twin`` to order rows of equal id; null ids come last; ``value``
-    must not be null. Ids are cut into ranges and ordered within them, and only
-    each range's first row is looked up from the range before.
+    must not be null. Ids are cut at their quantiles into ranges of about as many
+    rows each, and ordered within them; only each range's first row is looked up
+    from the range before.
     """
-    limits = rows.agg(F.min("doc_id").alias("_low"), F.max("doc_id").alias("_high"))
-    ranges = 4 * partitions(rows.sparkSession)
-    part = F.coalesce(F.floor((F.col("doc_id") - F.col("_low")) / ((F.col("_high") - F.col("_low") + 1) / F.lit(float(ranges)))), F.lit(-1))
+    # Limits stand in groups: a row compares its id with the first of each group, then with one group.
+    group = math.isqrt(4 * partitions(rows.sparkSession)) + 1
+    at = [i / group ** 2 for i in range(group ** 2)]
+    limits = rows.agg(F.percentile_approx("doc_id", at, 10 * group ** 2).alias("_l")).select(
+        F.transform(F.sequence(F.lit(0), F.lit(group - 1)), lambda g: F.slice("_l", g * group + 1, F.lit(group))).alias("_limits"))
+    reached = lambda limits: F.size(F.filter(limits, lambda x: x <= F.col("doc_id")))
+    outer = F.greatest(reached(F.transform("_limits", lambda x: F.get(x, F.lit(0)))), F.lit(1)) - 1
+    part = F.when(F.col("doc_id").isNull(), F.lit(-1)).otherwise(outer * group + reached(F.get("_limits", outer)))
     order = F.struct((-F.coalesce("doc_id", F.lit(0))).alias("a"), F.col("_twin").alias("b"))
-    cut = rows.join(F.broadcast(limits)).withColumn("_range", part.cast("int")).drop("_low", "_high")
+    cut = rows.join(F.broadcast(limits)).withColumn("_range", part.cast("int")).drop("_limits")
     # One row per range from here on: its first row, and which range comes next.
     firsts = cut.groupBy("_range").agg(F.min(order).alias("_first"))
     down = Window.orderBy(F.desc("_range"))

@@ -4,8 +4,8 @@ A text is read as its lower-case words, each with a closing blank. Each byte is
 eight binary decisions. A decision is predicted after every context from none to
 ``DEPTH`` preceding bytes, which run over blanks into the words before, each by a
 Krichevsky-Trofimov estimate, and the contexts are weighted by how well they
-explained the training texts. The tree is a table with a row for every node, so
-it grows with the texts. Unigram counts of the words serve as a baseline.
+explained the training texts. The tree has a node for every context that occurs,
+so it grows with the texts; tasks weight its branches. Unigram counts of the words serve as a baseline.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaseam.llm.frames import documents, fold, stored
+from mediaseam.llm.frames import Successive, documents, fold, partitions, stored
 from mediaseam.llm.words import LOWER, Words, word_chunks
 
 DEPTH = 5
@@ -33,6 +33,9 @@ BLANK = 0x20
 UNIT = 1e-6
 # Different grams that a task holds before it passes them on.
 HELD_GRAMS = 1 << 22
+# Grams weighted at once; in a branch of the tree that is split no further, unless
+# it holds less than 1 / SPLITS of all.
+TASK_GRAMS, BRANCH_GRAMS, SPLITS = 1 << 17, 1 << 20, 1 << 10
 
 
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -79,68 +82,192 @@ def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
     return docs.select("text").coalesce(tasks).mapInArrow(count, "gram bigint, count bigint")
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for positive x, by Stirling's series from x + 6 on."""
-    shift = F.log(x * (x + 1) * (x + 2)) + F.log((x + 3) * (x + 4) * (x + 5))
+    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
     y = x + 6
-    return (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
 
 
-def decisions(counts: DataFrame) -> DataFrame:
-    """The eight decisions of every gram: the ``node`` of its whole context and whether it is a ``one``.
+@dataclass
+class Level:
+    """Nodes of one context length, sorted by ``key``: the context, nearest byte first, and the bits decided so far."""
 
-    A node is its context's bytes above and, in the lowest byte, a one followed
-    by the bits decided so far.
-    """
-    gram = F.col("gram")
-    byte = gram.bitwiseAND(F.lit(255))
-    each = [F.struct((gram - byte + F.shiftright(byte, 8 - bit) + (1 << bit)).alias("node"),
-                     F.shiftright(byte, 7 - bit).bitwiseAND(F.lit(1)).alias("one")) for bit in range(8)]
-    return counts.withColumn("_d", F.explode(F.array(*each))).select("gram", "count", "_d.node", "_d.one")
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    both: np.ndarray            # log weight of all ways to predict here, by this context or longer ones
+    weight: np.ndarray          # this context's share of it
 
+    @classmethod
+    def of(cls, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> tuple[Level, np.ndarray]:
+        """The level made up by rows that may share a node, and which node each row belongs to."""
+        key, at = np.unique(keys, return_inverse=True)
+        zeros, ones = (np.bincount(at, x, len(key)) for x in (zeros, ones))
+        seen = zeros + ones
+        own = np.where(seen > 0, _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(seen + 1) - np.log(np.pi), 0.0)
+        if below is None:
+            return cls(key, zeros, ones, own, np.ones(len(key))), at
+        below = np.bincount(at, below, len(key))
+        both = np.logaddexp(own, below) - np.log(2)
+        return cls(key, zeros, ones, both, np.exp(own - np.log(2) - both)), at
+
+    def parents(self) -> np.ndarray:
+        """Keys of the nodes one context byte shorter."""
+        return (self.key >> 16 << 8) | (self.key & 255)
+
+    def chances(self, above: np.ndarray) -> np.ndarray:
+        """What shorter contexts add to the chance of a one, the share left to longer ones, and the chance without them."""
+        added, left, shorter = above
+        seen = self.zeros + self.ones
+        own = (self.ones + 0.5) / (seen + 1)
+        return np.stack([added + left * self.weight * own, left * (1 - self.weight), np.where(seen > 0, added + left * own, shorter)])
+
+
+START = np.array([[0.0], [1.0], [0.5]])
+
+
+def nearest_first(gram: np.ndarray) -> np.ndarray:
+    """The contexts of grams as integers, the nearest byte highest."""
+    context = np.zeros(len(gram), np.int64)
+    for d in range(1, DEPTH + 1):
+        context = (context << 8) | ((gram >> 8 * d) & 255)
+    return context
 
-def fit_tree(counts: DataFrame) -> DataFrame:
-    """``node`` and ``chance`` of a one for every whole context of the counted grams.
 
-    A gram may have a count of 0: its decisions are predicted by the deepest
-    context that was seen, and change nothing for others.
+@dataclass
+class Branches:
+    """Whole branches of the context tree; ``cut`` is the context length at which a gram's branch begins."""
+
+    levels: dict[int, Level]
+    inner: dict[int, np.ndarray]        # nodes of a level whose parent is here too
+    parent: dict[int, np.ndarray]       # and the place of that parent in the level above
+    decision: np.ndarray                # the eight deepest nodes of every gram
+    one: np.ndarray
+
+    @classmethod
+    def of(cls, gram: np.ndarray, count: np.ndarray, cut: np.ndarray) -> Branches:
+        byte, bit = (gram & 255)[:, None], np.arange(8)
+        one = (byte >> (7 - bit)) & 1
+        keys = (nearest_first(gram)[:, None] << 8) | (1 << bit) | (byte >> (8 - bit))
+        level, at = Level.of(keys.ravel(), (count[:, None] * (1 - one)).ravel(), (count[:, None] * one).ravel(), None)
+        begins = np.zeros(len(level.key), np.int64)
+        begins[at] = np.repeat(cut, 8)
+        levels, inner, parent, deepest = {DEPTH: level}, {}, {}, at
+        for d in range(DEPTH, 0, -1):
+            inner[d] = np.flatnonzero(begins < d)
+            if not len(inner[d]):
+                break
+            some = inner[d]
+            above, parent[d] = Level.of(level.parents()[some], level.zeros[some], level.ones[some], level.both[some])
+            higher = np.zeros(len(above.key), np.int64)
+            higher[parent[d]] = begins[some]
+            level, begins, levels[d - 1] = above, higher, above
+        return cls(levels, inner, parent, deepest.reshape(-1, 8), one)
+
+    def tops(self) -> Iterator[tuple[int, np.ndarray, Level, np.ndarray]]:
+        """Context length, places, level and parents' keys of the nodes whose parent lies outside."""
+        for d, level in self.levels.items():
+            outer = np.setdiff1d(np.arange(len(level.key)), self.inner.get(d, np.zeros(0, int)), assume_unique=True)
+            yield d, outer, level, level.parents()[outer]
+
+    def scores(self, trunk: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """log10 probability of every gram's last byte, in ``UNIT``."""
+        outside = {d: (outer, keys) for d, outer, _, keys in self.tops()}
+        chance = None
+        for d in sorted(self.levels):
+            above = np.empty((3, len(self.levels[d].key)))
+            outer, keys = outside[d]
+            if len(outer):
+                above[:, outer] = trunk[d - 1][1][:, np.searchsorted(trunk[d - 1][0], keys)]
+            if d in self.parent:
+                above[:, self.inner[d]] = chance[:, self.parent[d]]
+            chance = self.levels[d].chances(above)
+        one = chance[2][self.decision]
+        return np.round(np.log10(np.maximum(np.where(self.one == 1, one, 1 - one), 1e-12)).sum(axis=1) / UNIT).astype(np.int64)
+
+
+def branch_cuts(counts: DataFrame) -> DataFrame:
+    """``counts`` with the ``branch`` of each gram and its ``cut``.
+
+    A branch is a context of two bytes with all longer ones. One that holds too
+    much for a task is split by the next byte, and so on; at most ``SPLITS``
+    contexts of each length can be that large.
     """
-    seen = F.col("zeros") + F.col("ones")
-    level = decisions(counts).groupBy("node").agg(F.sum(F.col("count") * (1 - F.col("one"))).cast("double").alias("zeros"),
-                                                  F.sum(F.col("count") * F.col("one")).cast("double").alias("ones"))
-    level, levels = level.withColumn("below", F.lit(0.0)), []
-    for d in range(DEPTH, -1, -1):
-        own = F.when(seen > 0, _log_gamma(F.col("zeros") + 0.5) + _log_gamma(F.col("ones") + 0.5) - _log_gamma(seen + 1)
-                     - float(np.log(np.pi))).otherwise(0.0)
-        level = level.withColumn("own", own)
-        gap = F.col("below") - F.col("own")
-        both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(gap))) - float(np.log(2))
-        level = stored(level.select("node", F.col("node").bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("parent"), "zeros", "ones",
-                                    (F.col("own") if d == DEPTH else both).alias("both"),
-                                    (F.lit(1.0) if d == DEPTH else 1 / (1 + F.exp(gap))).alias("weight")), f"context-nodes-{d}")
-        levels.append(level)
-        level = level.groupBy(F.col("parent").alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("both").alias("below"))
-    # From the root down: what shorter contexts add to the chance, the share left to longer ones, and the chance without them.
-    above = None
-    for level in reversed(levels):
-        level = level.select("node", "parent", "zeros", "ones", "weight")
-        if above is None:
-            level = level.withColumns({"added": F.lit(0.0), "left": F.lit(1.0), "shorter": F.lit(0.5)})
-        else:
-            level = level.join(above, "parent")
-        own = (F.col("ones") + 0.5) / (seen + 1)
-        chance = F.when(seen > 0, F.col("added") + F.col("left") * own).otherwise(F.col("shorter"))
-        above = level.select(F.col("node").alias("parent"), (F.col("added") + F.col("left") * F.col("weight") * own).alias("added"),
-                             (F.col("left") * (1 - F.col("weight"))).alias("left"), chance.alias("shorter"))
-    return above.select(F.col("parent").alias("node"), F.col("shorter").alias("chance"))
+    most = max(BRANCH_GRAMS, counts.count() // SPLITS)
+    context = lambda d: F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * d) - 1))
+    branch, cut = context(2), F.lit(2)
+    for d in range(2, DEPTH):
+        large = [r[0] for r in counts.groupBy(context(d).alias("context")).count().where(F.col("count") > most).collect()]
+        if not large:
+            break
+        split = context(d).isin(large)
+        branch, cut = F.when(split, context(d + 1)).otherwise(branch), F.when(split, d + 1).otherwise(cut)
+    return counts.withColumns({"branch": branch, "cut": cut})
 
 
 def gram_scores(counts: DataFrame) -> DataFrame:
-    """``gram``, ``count`` and ``score``: log10 probability of its last byte after the others, in ``UNIT``."""
-    chance = F.when(F.col("one") == 1, F.col("chance")).otherwise(1 - F.col("chance"))
-    return (decisions(counts).join(fit_tree(counts), "node").groupBy("gram")
-            .agg(F.first("count").alias("count"), F.round(F.sum(F.log10(F.greatest(chance, F.lit(1e-12)))) / UNIT).cast("bigint").alias("score")))
+    """``gram``, ``count`` and ``score``: log10 probability of its last byte after the others, in ``UNIT``.
+
+    Each task weights whole branches of the tree. The trunk between them has few
+    nodes, however many texts there are, and is weighted in between. A gram may
+    have a count of 0: it is predicted by the deepest context that was seen, and
+    changes nothing for others.
+    """
+    spark = counts.sparkSession
+    cut = branch_cuts(counts)
+    placed = cut.repartition(partitions(spark), "branch").sortWithinPartitions("branch", "cut")
+
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Branches]]:
+        """Whole branches, so many at once that their arrays stay small."""
+        held: list[list[np.ndarray]] = []
+        for batch in batches:
+            columns = [batch.column(n).to_numpy() for n in ("gram", "count", "cut", "branch")]
+            if held and sum(len(h[0]) for h in held) > TASK_GRAMS:
+                last = held[-1][3][-1], held[-1][2][-1]
+                ahead = int(np.argmin(np.append((columns[3] == last[0]) & (columns[2] == last[1]), False)))
+                held.append([c[:ahead] for c in columns])
+                columns = [c[ahead:] for c in columns]
+                if len(columns[0]):
+                    gram, count, cut, _ = (np.concatenate(x) for x in zip(*held))
+                    yield gram, count, Branches.of(gram, count, cut)
+                    held = []
+            held.append(columns)
+        if held:
+            gram, count, cut, _ = (np.concatenate(x) for x in zip(*held))
+            yield gram, count, Branches.of(gram, count, cut)
+
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, found in branches(batches):
+            for d, outer, level, keys in found.tops():
+                if not len(outer):
+                    continue
+                key, at = np.unique(keys, return_inverse=True)
+                sums = [np.bincount(at, x[outer], len(key)) for x in (level.zeros, level.ones, level.both)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), d - 1, np.int32)), pa.array(key), *map(pa.array, sums)],
+                                                 ["depth", "key", "zeros", "ones", "below"])
+
+    given = (placed.mapInArrow(tops, "depth int, key bigint, zeros double, ones double, below double")
+             .groupBy("depth", "key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toPandas())
+    levels: dict[int, Level] = {}
+    for d in range(DEPTH - 1, -1, -1):
+        rows = [given.loc[given.depth == d, c].to_numpy() for c in ("key", "zeros", "ones", "below")]
+        if d + 1 in levels:
+            below = levels[d + 1]
+            rows = [np.append(a, b) for a, b in zip(rows, (below.parents(), below.zeros, below.ones, below.both))]
+        if len(rows[0]):
+            levels[d] = Level.of(*rows)[0]
+    chances: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for d in sorted(levels):
+        above = START if d == 0 else chances[d - 1][1][:, np.searchsorted(chances[d - 1][0], levels[d].parents())]
+        chances[d] = levels[d].key, levels[d].chances(above)
+    trunk = spark.sparkContext.broadcast(chances)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, count, found in branches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(count), pa.array(found.scores(trunk.value))], ["gram", "count", "score"])
+
+    return placed.mapInArrow(score, "gram bigint, count bigint, score bigint")
 
 
 def most_frequent(counts: DataFrame, most: int) -> Column:
@@ -270,11 +397,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     base = np.log10(total + 0.5 * (n_distinct + (texts > 0) + 1))
     end = (texts + 0.5) / (texts + n_words + 1)
     # Grams that only the scored texts have are counted 0 times.
-    known_grams = stored(count_grams(training).unionByName(count_grams(docs, 0)).groupBy("gram").agg(F.sum("count").alias("count")), "gram-counts")
-    values = stored(gram_scores(known_grams), "gram-scores")
+    tables = Successive("grams")
+    values = tables.put(gram_scores(tables.put(
+        count_grams(training).unionByName(count_grams(docs, 0)).groupBy("gram").agg(F.sum("count").alias("count")))))
 
     often = most_frequent(values, FREQUENT_GRAMS)
-    rare_values = values.where(~often).select("gram", "score")
+    rare_values = values.where(~often).select("gram", "score").hint("merge")    # too large in memory to send to every task
     top = values.where(often).toArrow()
     lookup = Lookup.of(top.column("gram").to_numpy().astype(np.uint64), top.column("score").to_numpy(), top.column("count").to_numpy())
     least = max(1, -(-n_words // FREQUENT))
@@ -313,7 +441,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     kinds = given.select("_row").schema[0].dataType.simpleString()
     scored = stored(given.mapInArrow(score, f"_row {kinds}, _key bigint, n_tokens bigint, _known bigint, _logs double, "
                                             "_score bigint, _rare array<binary>, _grams array<bigint>"), "text-scores")
-    looked_up = (scored.select("_key", F.explode("_rare").alias("word")).join(counts.where(F.col("count") < least), "word", "left")
+    looked_up = (scored.select("_key", F.explode("_rare").alias("word")).join(counts.where(F.col("count") < least).hint("merge"), "word", "left")
                  .groupBy("_key").agg(F.count("count").alias("_more"),
                                       F.sum(F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.5))).alias("_rest")))
     other_grams = (scored.select("_key", F.explode("_grams").alias("gram")).join(rare_values, "gram")

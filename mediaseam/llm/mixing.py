@@ -3,7 +3,8 @@
 Each source gets a target number of words. Its documents are taken as many
 whole times as the target surely allows; what is missing then comes from a
 sample of fixed size, drawn in the order of random odds divided by inclusion
-odds.
+odds. Long documents have smaller inclusion odds, so that the extra copies are
+spread over more documents.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ SHARE = 1.5
 MAX_COPIES = 2.0
 # Groups into which a source's ranking is cut, so that no task ranks a whole source.
 CUTS = 4096
+# A document's inclusion odds fall with this power of its length, measured in mean lengths of its source.
+LENGTH_POWER = 0.5
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_copies: float) -> DataFrame:
-    """``source``, ``source_size`` and ``target`` from one row of ``source``, ``source_size`` per source.
+    """``sizes``, one row of ``source``, ``source_size`` and any more per source, with the ``target`` of each.
 
     Targets share ``share`` of all words by weight and stop at ``max_copies``
     times the source; what a stopped source leaves is shared again. Filling all
@@ -45,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
                          <= F.col("_total")))
     spare = F.col("_total") - F.sum(F.when(F.col("_full"), F.col("_limit")).otherwise(0.0)).over(everywhere)
     pace = spare / F.sum(F.when(~F.col("_full"), F.col("_weight"))).over(everywhere)
-    return table.select("source", "source_size", F.when(F.col("_full"), F.col("_limit"))
+    return table.select(*sizes.columns, F.when(F.col("_full"), F.col("_limit"))
                         .otherwise(F.least("_limit", pace * F.col("_weight"))).alias("target"))
 
 
@@ -64,28 +67,25 @@ def mix_sources(docs: DataFrame, size: Column, weights: tuple[float, ...] = WEIG
     columns = [c for c in docs.columns if c != "mix"]
     rows = docs.select(F.struct(*columns).alias("_row"), F.col("source").alias("source"),
                        size.cast("long").alias("_size"), F.col("doc_id").alias("_id"))
-    targets = checkpointed(source_targets(rows.groupBy("source").agg(F.sum("_size").alias("source_size")),
+    targets = checkpointed(source_targets(rows.groupBy("source").agg(F.sum("_size").alias("source_size"), F.avg(F.greatest("_size", F.lit(1))).alias("_mean")),
                                           weights, share, max_copies))
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = (targets.withColumn("_certain", F.floor(copies)).withColumn("_chance", copies - F.floor(copies))
                .withColumn("_missing", F.col("target") - F.col("_certain") * F.col("source_size"))
                .withColumnRenamed("source", "_source"))
     random = (F.pmod(F.xxhash64("_id", "_size", F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
-    odds = lambda p: p / (1 - p)
-    ranked = (rows.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_rank", F.coalesce(F.try_divide(odds(random), odds(F.col("_chance"))), F.lit(0.0)))
+    # The odds that all documents of a source have in common don't change their order.
+    rank = random / (1 - random) * F.pow(F.greatest("_size", F.lit(1)) / F.col("_mean"), F.lit(LENGTH_POWER))
+    ranked = (rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_rank", rank)
               .withColumn("_cut", F.floor(F.lit(CUTS) * F.col("_rank") / (1 + F.col("_rank")))))
     within = Window.partitionBy("_source", "_cut").orderBy("_rank", "_id", "_size")
-    ranked = ranked.withColumn("_before", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = ranked.withColumn("_before", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
                                - F.col("_size") / 2)
-    cuts = (rows.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_rank", F.coalesce(F.try_divide(odds(random), odds(F.col("_chance"))), F.lit(0.0)))
-            .groupBy(F.col("_source").alias("_s"), F.floor(F.lit(CUTS) * F.col("_rank") / (1 + F.col("_rank"))).alias("_c"))
-            .agg(F.sum("_size").alias("_n")))
+    cuts = ranked.groupBy(F.col("_source").alias("_s"), F.col("_cut").alias("_c")).agg(F.sum("_size").alias("_n"))
     earlier = Window.partitionBy("_s").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     cuts = cuts.select("_s", "_c", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     drawn = (F.col("_chance") > 0) & (F.col("_size") > 0) & (F.col("_offset") + F.col("_before") <= F.col("_missing"))
-    return (ranked.join(cuts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_cut") == F.col("_c")))
+    return (placed.join(cuts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_cut") == F.col("_c")))
             .select("_row.*", F.struct(F.col("_size").alias("size"), "source_size", "target",
                                        (F.col("_certain") + drawn.cast("int")).cast("int").alias("copies")).alias("mix")))
 

@@ -3,8 +3,13 @@
 Every set follows random paths: at each step a path continues with the few
 n-grams of the set that fall into an interval drawn for the path so far. Similar
 sets tend to choose the same n-grams and so meet at the end of a path; sets that
-share little part early. Texts that meet are compared exactly. Runs are repeated
-until a pair at the threshold is found with the wanted probability.
+share little part early. Texts that meet are compared exactly. There are as many
+runs as a pair at the threshold needs to meet with the wanted probability.
+
+Where more texts meet than can be compared at once, they follow longer paths in
+further runs, which parts those that only share a common passage. What still
+stays together is compared tile against tile, whatever its size; only texts that
+are already known to be of one class are spared.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3
-# Different texts compared with each other at once; a larger meeting is cut into
-# blocks of this size, anew in every one.
+# Different texts compared with each other at once. A larger meeting is cut into
+# blocks of this size, anew in every one, which finds most classes; the other pairs follow longer paths.
 BLOCK = 256
 # Texts, and bytes of their n-grams, in one tile of a class. Links are counted
 # between every two tiles, each pair of tiles in a group of its own.
@@ -88,7 +93,10 @@ def chosen_paths(keys: np.ndarray, first: np.ndarray, similarity: float, runs: i
 
 
 def meetings(rows: DataFrame, block: int) -> DataFrame:
-    """``block``, ``code``: texts that share a path's end, in groups of at most ``block``; equal groups once."""
+    """``block``, ``code``: texts that share a path's end, in groups of at most ``block``; equal groups once.
+
+    Larger groups come whole as well, marked as a ``crowd``.
+    """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[batch.column(i).to_numpy().astype(np.uint64) for i in range(2)] for batch in batches]
         if not parts:
@@ -109,10 +117,12 @@ def meetings(rows: DataFrame, block: int) -> DataFrame:
         useful = np.zeros(len(count), bool)
         useful[np.unique(name, return_index=True)[1]] = True
         keep = (useful & (count > 1))[group]
-        yield pa.RecordBatch.from_arrays([pa.array(name[group][keep].astype(np.int64)), pa.array(code[keep].astype(np.int64))],
-                                         ["block", "code"])
+        crowd = np.repeat(size > block, size)
+        names = np.append(name[group][keep], mix(path[crowd], 11))
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(np.append(code[keep], code[crowd]).view(np.int64)),
+                                          pa.array(np.arange(len(names)) >= keep.sum())], ["block", "code", "crowd"])
 
-    return rows.repartition(partitions(rows.sparkSession), "path").mapInArrow(meet, "block bigint, code bigint").distinct()
+    return rows.repartition(partitions(rows.sparkSession), "path").mapInArrow(meet, "block bigint, code bigint, crowd boolean").distinct()
 
 
 def similar(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
@@ -136,8 +146,17 @@ def similar(sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray
     return common >= similarity * (size[left][:, None] + size[right] - common) - 1e-3
 
 
-def first_linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For each set the first one of its linked group."""
+def first_linked(sets: list[np.ndarray], similarity: float, split: int = 0) -> np.ndarray:
+    """For each set the first one of its linked group; with ``split`` only links across it count."""
+    if split:
+        linked = similar(sets, split, similarity)
+        left, right = np.arange(split), np.arange(split, len(sets))
+        while True:
+            lower = np.minimum(right, np.where(linked, left[:, None], len(sets)).min(0))
+            back = np.minimum(left, np.where(linked, lower, len(sets)).min(1))
+            if (lower == right).all() and (back == left).all():
+                return np.append(left, right)
+            left, right = back, lower
     if len(sets) == 2:
         common = len(np.intersect1d(*sets, assume_unique=True))
         return np.array([0, 0 if common >= similarity * (len(sets[0]) + len(sets[1]) - common) - 1e-3 else 1])
@@ -164,10 +183,46 @@ def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def halves(table: pa.Table) -> tuple[pa.Table, int | None]:
+    """A block with its first tile in front, and where the second begins: 0 for a single tile, none if one is empty."""
+    if not table.column("crossing")[0].as_py():
+        return table, 0
+    table = table.sort_by("second")
+    split = int((table.column("second").to_numpy() == 0).sum())
+    return table, split if 0 < split < len(table) else None
+
+
 def gram_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in column]
 
 
+def tiles_to_compare(crowds: DataFrame, classes: DataFrame, sizes: DataFrame, tile: int) -> DataFrame:
+    """``block``, ``code``, ``second`` and ``crossing``: every two tiles of a crowd that may hold new links.
+
+    ``crowds`` tells each ``code`` its ``crowd``. A class that would fill a tile gets
+    tiles of its own, and these aren't compared with each other; the other texts share tiles.
+    """
+    members = (crowds.join(classes, "code", "left").join(sizes, "code")
+               .select("crowd", "code", "bytes", F.coalesce("component", "code").alias("class")))
+    number = F.ceil(F.greatest(F.count(F.lit(1)) / tile, F.sum("bytes") / TILE_BYTES))
+    whole = members.groupBy("crowd", "class").agg(number.alias("tiles"), F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
+    whole = whole.withColumn("own", F.when((F.col("n") > tile / 2) | (F.col("bytes") > TILE_BYTES / 2), F.col("class")))
+    shared = whole.where("own is null").groupBy("crowd").agg(
+        F.ceil(F.greatest(F.sum("n") / tile, F.sum("bytes") / TILE_BYTES)).alias("shared"))
+    whole = whole.join(shared, "crowd", "left")
+    placed = (members.drop("bytes").join(whole.drop("n", "bytes"), ["crowd", "class"])
+              .withColumn("tile", F.when(F.col("own").isNull(), F.xxhash64(F.pmod(F.xxhash64("class"), "shared")))
+                          .otherwise(F.xxhash64("own", F.pmod(F.xxhash64("code"), "tiles")))).select("crowd", "code", "own", "tile"))
+    every = placed.select("crowd", "own", "tile").distinct()
+    pairs = (every.alias("a").join(every.alias("b"), "crowd")
+             .where("a.tile <= b.tile and not (a.own is not null and a.own <=> b.own)")
+             .select("crowd", F.col("a.tile").alias("low"), F.col("b.tile").alias("high")))
+    sides = pairs.select("*", F.explode(F.array_distinct(F.array("low", "high"))).alias("tile"))
+    return placed.join(sides, ["crowd", "tile"]).select(
+        F.xxhash64("crowd", "low", "high").alias("block"), "code", (F.col("tile") != F.col("low")).cast("int").alias("second"),
+        (F.col("low") != F.col("high")).alias("crossing"))
+
+
 @dataclass
 class Classes:
     """Every row's id and n-gram code, and what was found about each code."""
@@ -192,21 +247,26 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
 
     Without ``count_links``, classes are the same and cheaper, but ``n_links`` is null.
     """
-    runs = runs_needed(recall, depth)
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("_id"),
                         F.coalesce(F.col("text"), F.lit("")).alias("_text"))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, words in word_chunks(batch, "_text"):
-                keys, first, code = coded(words, size)
-                owner, path = chosen_paths(keys, first, similarity, runs, depth)
-                order = np.argsort(owner, kind="stable")
-                cut = np.searchsorted(owner[order], np.arange(len(part) + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("_id"), pa.array(code), pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
-                                                                               pa.array(path[order].astype(np.int64)))],
-                    ["_id", "code", "paths"])
+    def sketched(rows: DataFrame, depth: int) -> DataFrame:
+        """``_id``, ``code`` and the ends of all ``paths`` of that length."""
+        runs = runs_needed(recall, depth)
+
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, words in word_chunks(batch, "_text"):
+                    keys, first, code = coded(words, size)
+                    owner, path = chosen_paths(keys, first, similarity, runs, depth)
+                    order = np.argsort(owner, kind="stable")
+                    cut = np.searchsorted(owner[order], np.arange(len(part) + 1))
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("_id"), pa.array(code), pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
+                                                                                   pa.array(path[order].astype(np.int64)))],
+                        ["_id", "code", "paths"])
+
+        return rows.mapInArrow(sketch, "_id bigint, code bigint, paths array<bigint>")
 
     def set_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +280,10 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for table in by_block(batches):
-            code, root = table.column("code").to_numpy(), first_linked(gram_sets(table.column("grams")), similarity)
+            table, split = halves(table)
+            if split is None:
+                continue
+            code, root = table.column("code").to_numpy(), first_linked(gram_sets(table.column("grams")), similarity, split)
             other = root != np.arange(len(root))
             rows.append((code[other], code[root][other]))
         if rows:
@@ -229,35 +292,62 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for table in by_block(batches):
-            table = table.sort_by("second")
-            code, copies, second = (table.column(c).to_numpy() for c in ("code", "n_copies", "second"))
-            split = 0
-            if table.column("crossing")[0].as_py():
-                split = int((second == 0).sum())
-                if split in (0, len(second)):               # the other tile is empty
-                    continue
+            table, split = halves(table)
+            if split is None:
+                continue
+            code, copies = (table.column(c).to_numpy() for c in ("code", "n_copies"))
             linked = similar(gram_sets(table.column("grams")), split, similarity)
             degree = np.concatenate([linked @ copies[split:], copies[:split] @ linked]) if split else linked @ copies - copies
             rows.append((code, degree))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["code", "degree"])
 
-    texts = stored(keyed.mapInArrow(sketch, "_id bigint, code bigint, paths array<bigint>"), "ngram-paths")
+    def both_ways(links: DataFrame) -> DataFrame:
+        return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links.select(F.col("src").alias("vertex")).distinct(), links).withColumnRenamed("vertex", "code")
+
+    def first_texts(codes: DataFrame) -> DataFrame:
+        """One text of each code; where ids repeat also others."""
+        return keyed.join(codes.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi")
+
+    texts = stored(sketched(keyed, depth), "ngram-paths")
     sets = (texts.where("code != 0").groupBy("code")
             .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n_copies"), F.first("paths").alias("paths")))
     together = stored(meetings(sets.select(F.explode("paths").alias("path"), "code"), block), "ngram-meetings")
+    crowded = together.where("crowd").select("code").distinct()
+    crowds = None
+    if not crowded.isEmpty():
+        longer = sketched(first_texts(crowded.join(sets.select("code", "_first"), "code")), 2 * depth).join(crowded, "code", "left_semi")
+        ends = longer.groupBy("code").agg(F.first("paths").alias("paths")).select(F.explode("paths").alias("path"), "code")
+        further = stored(meetings(ends, block), "ngram-further-meetings")
+        crowds = further.where("crowd")
+        together = together.where("not crowd").unionByName(further)
     # Only one text of each set that met another is read again for the comparison.
     wanted = together.select("code").distinct().join(sets.select("code", "_first", "n_copies"), "code")
-    grams = stored(keyed.join(wanted.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi").select("_text")
-                   .mapInArrow(set_of, "code bigint, grams binary").join(wanted.select("code", "n_copies"), "code"), "ngram-sets")
+    grams = stored(first_texts(wanted).select("_text").mapInArrow(set_of, "code bigint, grams binary")
+                   .join(wanted.select("code", "n_copies"), "code").dropDuplicates(["code"]), "ngram-sets")
 
     def gathered(groups: DataFrame) -> DataFrame:
         """``groups`` of ``block`` and ``code`` with the n-grams, a block's rows one after the other."""
-        return (groups.join(grams, "code").repartition(partitions(docs.sparkSession), "block").sortWithinPartitions("block"))
-
-    edges = stored(gathered(together).select("block", "code", "grams").mapInArrow(link, "src bigint, dst bigint").distinct(), "ngram-links")
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    classes = connected_components(edges.select(F.col("src").alias("vertex")).distinct(), edges).withColumnRenamed("vertex", "code")
+        return (groups.join(grams, "code").repartition(partitions(docs.sparkSession), "block").sortWithinPartitions("block")
+                .select("block", "code", "n_copies", "second", "crossing", "grams"))
+
+    def links(groups: DataFrame, purpose: str) -> DataFrame:
+        return both_ways(stored(gathered(groups).mapInArrow(link, "src bigint, dst bigint").distinct(), purpose))
+
+    single = together.where("not crowd").select("block", "code", F.lit(0).alias("second"), F.lit(False).alias("crossing"))
+    edges = links(single, "ngram-links")
+    classes = components(edges)
+    if crowds is not None and not crowds.isEmpty():
+        least = crowds.groupBy("block").agg(F.min("code").alias("dst"))
+        chains = both_ways(crowds.join(least, "block").select(F.col("code").alias("src"), "dst").distinct())
+        gathering = components(chains).withColumnRenamed("component", "crowd")
+        more = links(tiles_to_compare(gathering, classes, grams.select("code", F.octet_length("grams").alias("bytes")), tile),
+                     "ngram-crowd-links")
+        if not more.isEmpty():
+            classes = components(edges.unionByName(more).distinct())
     members = sets.drop("paths").join(classes, "code", "left").withColumn("class_code", F.coalesce("component", "code"))
     firsts = members.groupBy("class_code").agg(F.min("_first").alias("class_id"))
     found = members.join(firsts, "class_code")
@@ -268,7 +358,7 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
                  .select(F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"), "code",
                          (F.col("mine") > F.col("other")).cast("int").alias("second"), (F.col("mine") != F.col("other")).alias("crossing")))
-        degree = (gathered(pairs).select("block", "code", "n_copies", "second", "crossing", "grams")
+        degree = (gathered(pairs)
                   .mapInArrow(count, "code bigint, degree bigint").groupBy("code").agg(F.sum("degree").alias("degree")))
         found = found.join(degree, "code", "left").withColumn("n_links", F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1)
     else:
@@ -294,8 +384,9 @@ def near_duplicates(docs: DataFrame, **options) -> DataFrame:
     counts the documents with the same n-grams, ``n_links`` all other documents
     of the class similar to this one, whatever the size of the class: each
     pair of different texts is compared, a tile of texts against another at a
-    time, and only the numbers leave the task. Documents without words
-    resemble nothing. Other columns stay; one named ``near`` is replaced.
+    time, and only the numbers leave the task. Repeated rows count as
+    documents of their own. Documents without words resemble nothing; texts of
+    any length are compared whole. Other columns stay; one named ``near`` is replaced.
     """
     docs = docs.drop("near")
     found = find_classes(docs, **options).found

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +28,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The quick encoder can't hold runs of blanks of any length; texts with longer ones go to ``tokenizers`` itself.
+LONG_BLANK = 10_000
+_BLANKS = re.compile(r"\s{%d}" % LONG_BLANK)
+
 
 def byte_encoder(path: str):
     """An encoder with the vocabulary of a byte-level ``tokenizers`` file.
@@ -40,9 +45,24 @@ def byte_encoder(path: str):
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    special = {t["content"] for t in vocabulary["added_tokens"]}
+    special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank for token, rank in vocabulary["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def id_encoder(path: str):
+    """Function from a text to its ids. The vocabulary's added tokens count as such wherever a text spells them."""
+    quick, exact = byte_encoder(path), None
+
+    def encode(text: str) -> list[int]:
+        nonlocal exact
+        if len(text) >= LONG_BLANK and _BLANKS.search(text):
+            from tokenizers import Tokenizer
+            exact = exact or Tokenizer.from_file(path)
+            return exact.encode(text, add_special_tokens=False).ids
+        return quick.encode(text, allowed_special="all")
+
+    return encode
 
 
 PIECE = "piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -54,16 +74,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     A document's ids end with ``end_id``; a null text reads as empty and gives
     that one id. Longer documents are cut into full pieces, the first one taking
-``with_ids`` adds the ids themselves as ``ids``.
-    ``_key`` numbers the pieces once the result is stored.    """
+    what is left over. Texts may be of any length; repeated rows give repeated
+    pieces. ``with_ids`` adds the ids themselves as ``ids``, and ``_key`` numbers
+    the pieces once the result is stored.
+    """
     end = np.asarray([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, key = byte_encoder(tokenizer), TaskContext.get().partitionId() << 40
+        encode, key = id_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             owner, rows, ids = [], [], []
             for i, text in enumerate(batch.column("text")):
-                data = np.asarray(encoder.encode_ordinary(text.as_py() or ""), "<u4").tobytes() + end
+                data = np.asarray(encode(text.as_py() or ""), "<u4").tobytes() + end
                 n = len(data) // 4
                 at = 0
                 for piece, to in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):

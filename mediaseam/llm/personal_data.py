@@ -154,9 +154,9 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> tuple[list[list[Span]
 
 
 def personal_data_tagger(docs: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> Tagger | None:
-    """A tagger fitted to about ``max_docs`` texts that hold digits or at signs."""
+    """A tagger fitted to about ``max_docs`` different texts that hold digits or at signs."""
     rows = docs.select("text").where((F.length("text") <= max_chars) & F.col("text").rlike("@|[0-9]{3}"))
-    texts = hashed_share(rows, F.col("text"), max_docs).toPandas()["text"]
+    texts = hashed_share(rows, F.col("text"), max_docs).distinct().toPandas()["text"]
     return fit_tagger(sorted(texts))
 
 
@@ -166,7 +166,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, redact: bool = Fa
     ``usual`` holds the forms that patterns match, ``spans`` those and what the
     tagger adds; offsets count code points, the end excluded. With ``redact``
     every span in ``text`` gives way to its kind in brackets. Null and empty
-    texts have no spans and stay as they are. Other columns stay; one named
+    texts have no spans and stay as they are; texts of any length are searched
+    whole, and equal texts get equal spans. Other columns stay; one named
     ``personal`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(tagger)

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from mediaseam.llm import (fingerprints, language_model, mixing, ngram_join, packing, personal_data, quality_classifier,
                            quality_rules, substring_dedup, toxicity)
 from mediaseam.llm.frames import auc
+from mediaseam.llm.personal_data_patterns import usual_forms
 from tests.llm.rows import docs, empty, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +88,26 @@ def test_near_duplicate_classes(spark, options):
     assert ngram_join.one_per_class(empty(spark)).count() == 0
 
 
+def test_pairs_among_texts_with_a_common_template(spark):
+    rng = random.Random(13)
+    template, many = sentence(rng, 205), []
+    for _ in range(250):                                    # each pair is similar, the template alone isn't enough
+        shared = sentence(rng, 9)
+        many += [f"{template} {shared} {sentence(rng, 26)}" for _ in range(2)]
+    near = {r.doc_id: r.near for r in ngram_join.near_duplicates(docs(spark, many), block=64, tile=100).collect()}
+    grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(words, many)]
+    similar = lambda a, b: len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])
+    assert sum(similar(2 * k, 2 * k + 1) for k in range(250)) > 240 and not similar(0, 2)
+    assert all(near[2 * k].class_id == near[2 * k + 1].class_id for k in range(250) if similar(2 * k, 2 * k + 1))
+
+
+def test_links_of_repeated_rows(spark):
+    text = sentence(random.Random(14), 100)
+    given = docs(spark, [text, text + " more"])
+    got = ngram_join.near_duplicates(given.union(given.where("doc_id = 0"))).collect()
+    assert [r.near.n_links for r in got] == [2, 2, 2]
+
+
 def test_toxic_spans_and_held_out_accuracy(spark):
     rng = random.Random(3)
     bad = ["grobnik", "vlutter", "snarfle"]                 # made-up insults
@@ -124,6 +146,36 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(empty(spark), personal_data.fit_tagger([])).count() == 0
 
 
+def plain_forms(text: str) -> list[tuple[int, int, int]]:
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(p) <= 255 for p in m[0].split(".")):
+            found.append((m.start(), 1, m.end()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        d = [int(c) for c in m[0] if c.isdigit()]
+        if 14 <= len(d) <= 19 and sum(x if k % 2 == 0 else sum(divmod(2 * x, 10)) for k, x in enumerate(d[::-1])) % 10 == 0:
+            found.append((m.start(), 2, m.end()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
+            found.append((m.start(), 3, m.end()))
+    return sorted(found)
+
+
+def test_usual_forms_against_plain_expressions():
+    rng = random.Random(11)
+    pieces = ["4111111111111111", "10.20.30.40", "+1 555 555 0123", "a.b@c.de", "@", ".", "-", " ", "+", "0", "00", "255", "256", "x", "(", "é"]
+    for _ in range(20_000):                                 # made-up numbers and addresses, run together
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 12)))
+        assert usual_forms(text) == plain_forms(text), text
+
+
+def test_long_runs_of_digits():
+    assert usual_forms("0" * 5000 + ".0.0.0") == [(0, 1, 5006)]
+    start = time.perf_counter()
+    assert usual_forms("7" * 2_000_000 + " 1.2.3.4")[0][1] == 1
+    assert time.perf_counter() - start < 20                 # trying every digit as a start would take hours
+
+
 def test_fingerprints_of_equal_texts(spark):
     rows = docs(spark).select("doc_id", "text", F.xxhash64("text").alias("_twin"))
     found = fingerprints.fingerprints(rows, ["doc_id", "_twin"], fingerprints.lexicon(rows, least=0.0, most=1.0)).collect()
@@ -134,6 +186,22 @@ def test_fingerprints_of_equal_texts(spark):
     assert all(len(p) == 1 for p in prints.values()) and len(set().union(*prints.values())) > 40
 
 
+def test_fingerprint_without_known_terms(spark):
+    given = docs(spark, ["one two three", "three one two one", "four five", None, ""]).select("doc_id", "text")
+    found = fingerprints.fingerprints(given, ["doc_id"], fingerprints.lexicon(given, least=2.0, most=3.0))
+    a, b, c, d, e = (r.fingerprint for r in found.orderBy("doc_id").collect())
+    assert a == b != c and d == e == "0" * len(a) and c != d
+    row = spark.createDataFrame([(a, c)], "a string, c string").select(fingerprints.likeness(F.col("a"), F.col("c"))).first()
+    assert row[0] < 0.2
+
+
+def test_a_far_id_leaves_ranges_even(spark):
+    rows = docs(spark, [str(i) for i in range(2000)]).select(
+        F.when(F.col("doc_id") == 7, F.lit(1 << 60)).otherwise(F.col("doc_id")).alias("doc_id"), "text", F.xxhash64("text").alias("_twin"))
+    got = fingerprints.with_next(rows, "text", "next").orderBy(F.desc("doc_id")).collect()
+    assert [r.next for r in got] == [r.text for r in got[1:] + got[:1]]
+
+
 def test_next_document(spark):
     rows = docs(spark).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("_twin"))
     got = fingerprints.with_next(rows, "text", "next").where("doc_id is not null").orderBy(F.desc("doc_id"), "_twin").collect()
@@ -153,6 +221,31 @@ def test_mix_meets_targets(spark):
     assert mixing.mixed_documents(empty(spark)).count() == 0
 
 
+def test_targets_against_resharing_step_by_step(spark):
+    rng = random.Random(12)
+    sizes = {f"s{i:02}": rng.choice([1, 5, 50, 400, 3000]) * rng.randint(1, 9) for i in range(17)} | {None: 700}
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sizes)}
+    target, free, left = dict.fromkeys(sizes, 0.0), set(sizes), 1.5 * sum(sizes.values())
+    while free and left > 1e-9:
+        share, left = left / sum(weight[s] for s in free), 0.0
+        for s in list(free):
+            target[s] += share * weight[s]
+            if target[s] >= 2 * sizes[s]:
+                left += target[s] - 2 * sizes[s]
+                target[s] = 2.0 * sizes[s]
+                free.remove(s)
+    given = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")
+    for r in mixing.source_targets(given, mixing.WEIGHTS, mixing.SHARE, mixing.MAX_COPIES).collect():
+        assert math.isclose(r.target, target[r.source], rel_tol=1e-9)
+
+
+def test_long_documents_are_repeated_less(spark):
+    rows = docs(spark, ["w " * (40 if i % 2 else 4000) for i in range(600)]).withColumn("source", F.lit("one"))
+    drawn = collections.Counter(len(r.text) for r in mixing.mixed_documents(rows).collect())
+    short, long = drawn[80] - 300, drawn[8000] - 300          # all are taken once for sure
+    assert short > 1.5 * long > 0
+
+
 def test_language_model_baseline_and_order(spark):
     rows = docs(spark).select("doc_id", "text")
     got = language_model.score_texts(rows, rows).collect()
@@ -171,7 +264,9 @@ def test_language_model_reads_over_blanks(spark):
     assert ordered > shuffled + 3
 
 
-def test_language_model_counts_every_context_by_itself(spark, monkeypatch):
+@pytest.mark.parametrize("branch", [1 << 20, 30], ids=["whole branches", "split branches"])
+def test_language_model_counts_every_context_by_itself(spark, monkeypatch, branch):
+    monkeypatch.setattr(language_model, "BRANCH_GRAMS", branch)
     rng = random.Random(9)
     given = [sentence(rng, 150) for _ in range(12)]
     nodes = collections.defaultdict(lambda: [0, 0])
@@ -229,12 +324,15 @@ def test_packed_ids_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(folder, packing.VOCABULARY))
-    tokenizer.encode_special_tokens = True
-    rows = packing.packed_sequences(docs(spark), folder).collect()
+    more = ["hello <|endoftext|> x<|endoftext|>", " " * 1_000_000 + "x", "\n \t" * 5000 + "<|endoftext|> y", "7" * 30_000]
+    from tests.llm.rows import texts
+    given = docs(spark, [*texts(), *more])
+    rows = packing.packed_sequences(given, folder).collect()
     whole = collections.defaultdict(list)
     for r in sorted(rows, key=lambda r: r.start):
         whole[r.doc_id].append(r)
-    given = {r.doc_id: r.text for r in docs(spark).collect()}
+    given = {r.doc_id: r.text for r in given.collect()}
+    assert len(whole) == len(given)
     for i, pieces in whole.items():
         ids = [k for p in {p.piece: p for p in pieces}.values() for k in p.ids]
         assert ids == tokenizer.encode(given[i] or "", add_special_tokens=False).ids + [packing.END_ID]
