@@ -35,7 +35,7 @@ UNIT = 1e-6
 HELD_GRAMS = 1 << 22
 # Grams weighted at once; in a branch of the tree that is split no further, unless
 # it holds less than 1 / SPLITS of all.
-TASK_GRAMS, BRANCH_GRAMS, SPLITS = 1 << 17, 1 << 20, 1 << 10
+TASK_GRAMS, BRANCH_GRAMS, SPLITS = 1 << 14, 1 << 20, 1 << 10
 
 
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -214,7 +214,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
     have a count of 0: it is predicted by the deepest context that was seen, and
     changes nothing for others.
     """
-    spark = counts.sparkSession
+    spark, task_grams = counts.sparkSession, TASK_GRAMS
     cut = branch_cuts(counts)
     placed = cut.repartition(partitions(spark), "branch").sortWithinPartitions("branch", "cut")
 
@@ -223,7 +223,7 @@ def gram_scores(counts: DataFrame) -> DataFrame:
         held: list[list[np.ndarray]] = []
         for batch in batches:
             columns = [batch.column(n).to_numpy() for n in ("gram", "count", "cut", "branch")]
-            if held and sum(len(h[0]) for h in held) > TASK_GRAMS:
+            if held and sum(len(h[0]) for h in held) > task_grams:
                 last = held[-1][3][-1], held[-1][2][-1]
                 ahead = int(np.argmin(np.append((columns[3] == last[0]) & (columns[2] == last[1]), False)))
                 held.append([c[:ahead] for c in columns])
@@ -232,7 +232,8 @@ def gram_scores(counts: DataFrame) -> DataFrame:
                     gram, count, cut, _ = (np.concatenate(x) for x in zip(*held))
                     yield gram, count, Branches.of(gram, count, cut)
                     held = []
-            held.append(columns)
+            if len(columns[0]):
+                held.append(columns)
         if held:
             gram, count, cut, _ = (np.concatenate(x) for x in zip(*held))
             yield gram, count, Branches.of(gram, count, cut)

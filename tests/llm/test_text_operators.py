@@ -267,6 +267,10 @@ def test_language_model_reads_over_blanks(spark):
 @pytest.mark.parametrize("branch", [1 << 20, 30], ids=["whole branches", "split branches"])
 def test_language_model_counts_every_context_by_itself(spark, monkeypatch, branch):
     monkeypatch.setattr(language_model, "BRANCH_GRAMS", branch)
+    monkeypatch.setattr(language_model, "TASK_GRAMS", branch)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 20 if branch < 100 else before)
     rng = random.Random(9)
     given = [sentence(rng, 150) for _ in range(12)]
     nodes = collections.defaultdict(lambda: [0, 0])
@@ -304,6 +308,7 @@ def test_language_model_counts_every_context_by_itself(spark, monkeypatch, branc
             chance = 0.5 if chance is None else chance
             want += math.log10(chance if one else 1 - chance)
         assert math.isclose(r.score, want, rel_tol=1e-5)
+    spark.conf.set(batch, before)
 
 
 @pytest.mark.parametrize("seed", range(4))
