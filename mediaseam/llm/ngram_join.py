@@ -31,9 +31,10 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3
-# Different texts compared with each other at once. A larger meeting is cut into
-# blocks of this size, anew in every one, which finds most classes; the other pairs follow longer paths.
+# Different texts compared with each other at once; where more meet, they follow longer paths.
 BLOCK = 256
+# Times that a crowd is cut into such blocks at random, which finds its large classes at little cost.
+CUTS = 3
 # Texts, and bytes of their n-grams, in one tile of a class. Links are counted
 # between every two tiles, each pair of tiles in a group of its own.
 TILE, TILE_BYTES = 2048, 8 << 20
@@ -93,34 +94,23 @@ def chosen_paths(keys: np.ndarray, first: np.ndarray, similarity: float, runs: i
 
 
 def meetings(rows: DataFrame, block: int) -> DataFrame:
-    """``block``, ``code``: texts that share a path's end, in groups of at most ``block``; equal groups once.
-
-    Larger groups come whole as well, marked as a ``crowd``.
-    """
+    """``block``, ``code``: texts that share a path's end, equal groups once; more than ``block`` texts are a ``crowd``."""
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[batch.column(i).to_numpy().astype(np.uint64) for i in range(2)] for batch in batches]
         if not parts:
             return
         path, code = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((mix(code ^ path, 4), path))
+        order = np.argsort(path, kind="stable")
         path, code = path[order], code[order]
-        first = np.flatnonzero(np.append(True, path[1:] != path[:-1]))
-        size = np.diff(np.append(first, len(path)))
-        nth = np.arange(len(path)) - np.repeat(first, size)
-        # As few blocks as possible, of even size.
-        blocks = -(-size // block)
-        part = nth * np.repeat(blocks, size) // np.repeat(size, size)
-        group = np.cumsum(np.append(True, (path[1:] != path[:-1]) | (part[1:] != part[:-1]))) - 1
+        group = np.cumsum(np.append(True, path[1:] != path[:-1])) - 1
         count = np.bincount(group)
         name = np.zeros(len(count), np.uint64)
         np.add.at(name, group, mix(code, 10))
         useful = np.zeros(len(count), bool)
         useful[np.unique(name, return_index=True)[1]] = True
         keep = (useful & (count > 1))[group]
-        crowd = np.repeat(size > block, size)
-        names = np.append(name[group][keep], mix(path[crowd], 11))
-        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(np.append(code[keep], code[crowd]).view(np.int64)),
-                                          pa.array(np.arange(len(names)) >= keep.sum())], ["block", "code", "crowd"])
+        yield pa.RecordBatch.from_arrays([pa.array(name[group][keep].view(np.int64)), pa.array(code[keep].view(np.int64)),
+                                          pa.array((count > block)[group][keep])], ["block", "code", "crowd"])
 
     return rows.repartition(partitions(rows.sparkSession), "path").mapInArrow(meet, "block bigint, code bigint, crowd boolean").distinct()
 
@@ -250,23 +240,34 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("_id"),
                         F.coalesce(F.col("text"), F.lit("")).alias("_text"))
 
-    def sketched(rows: DataFrame, depth: int) -> DataFrame:
-        """``_id``, ``code`` and the ends of all ``paths`` of that length."""
-        runs = runs_needed(recall, depth)
+    runs, more_runs = runs_needed(recall, depth), runs_needed(recall, 2 * depth)
 
-        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part, words in word_chunks(batch, "_text"):
-                    keys, first, code = coded(words, size)
-                    owner, path = chosen_paths(keys, first, similarity, runs, depth)
-                    order = np.argsort(owner, kind="stable")
-                    cut = np.searchsorted(owner[order], np.arange(len(part) + 1))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("_id"), pa.array(code), pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
-                                                                                   pa.array(path[order].astype(np.int64)))],
-                        ["_id", "code", "paths"])
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, words in word_chunks(batch, "_text"):
+                keys, first, code = coded(words, size)
+                owner, path = chosen_paths(keys, first, similarity, runs, depth)
+                order = np.argsort(owner, kind="stable")
+                cut = np.searchsorted(owner[order], np.arange(len(part) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("_id"), pa.array(code), pa.ListArray.from_arrays(pa.array(cut, pa.int32()),
+                                                                               pa.array(path[order].astype(np.int64)))],
+                    ["_id", "code", "paths"])
 
-        return rows.mapInArrow(sketch, "_id bigint, code bigint, paths array<bigint>")
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ends of longer paths, from the stored n-grams."""
+        for batch in batches:
+            at = np.cumsum([0, *(x.as_buffer().size for x in batch.column("grams"))])
+            low = 0
+            while low < len(batch):
+                high = max(low + 1, int(np.searchsorted(at, at[low] + TILE_BYTES // 4, "right")) - 1)
+                sets = gram_sets(batch.column("grams").slice(low, high - low))
+                keys = np.concatenate([(np.uint64(i) << np.uint64(_BITS)) | (g.astype(np.uint64) << np.uint64(_BITS - 32))
+                                       for i, g in enumerate(sets)])
+                owner, path = chosen_paths(keys, np.cumsum([0, *map(len, sets)]), similarity, more_runs, 2 * depth)
+                yield pa.RecordBatch.from_arrays([pa.array(path.view(np.int64)), batch.column("code").take(pa.array(owner + low))],
+                                                 ["path", "code"])
+                low = high
 
     def set_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -308,26 +309,15 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     def components(links: DataFrame) -> DataFrame:
         return connected_components(links.select(F.col("src").alias("vertex")).distinct(), links).withColumnRenamed("vertex", "code")
 
-    def first_texts(codes: DataFrame) -> DataFrame:
-        """One text of each code; where ids repeat also others."""
-        return keyed.join(codes.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi")
-
-    texts = stored(sketched(keyed, depth), "ngram-paths")
+    texts = stored(keyed.mapInArrow(sketch, "_id bigint, code bigint, paths array<bigint>"), "ngram-paths")
     sets = (texts.where("code != 0").groupBy("code")
             .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("n_copies"), F.first("paths").alias("paths")))
     together = stored(meetings(sets.select(F.explode("paths").alias("path"), "code"), block), "ngram-meetings")
-    crowded = together.where("crowd").select("code").distinct()
-    crowds = None
-    if not crowded.isEmpty():
-        longer = sketched(first_texts(crowded.join(sets.select("code", "_first"), "code")), 2 * depth).join(crowded, "code", "left_semi")
-        ends = longer.groupBy("code").agg(F.first("paths").alias("paths")).select(F.explode("paths").alias("path"), "code")
-        further = stored(meetings(ends, block), "ngram-further-meetings")
-        crowds = further.where("crowd")
-        together = together.where("not crowd").unionByName(further)
-    # Only one text of each set that met another is read again for the comparison.
+    # Only one text of each set that met another is read again for the comparison; more where ids repeat.
     wanted = together.select("code").distinct().join(sets.select("code", "_first", "n_copies"), "code")
-    grams = stored(first_texts(wanted).select("_text").mapInArrow(set_of, "code bigint, grams binary")
-                   .join(wanted.select("code", "n_copies"), "code").dropDuplicates(["code"]), "ngram-sets")
+    grams = stored(keyed.join(wanted.select(F.col("_first").alias("_id")).distinct(), "_id", "left_semi").select("_text")
+                   .mapInArrow(set_of, "code bigint, grams binary").join(wanted.select("code", "n_copies"), "code")
+                   .dropDuplicates(["code"]), "ngram-sets")
 
     def gathered(groups: DataFrame) -> DataFrame:
         """``groups`` of ``block`` and ``code`` with the n-grams, a block's rows one after the other."""
@@ -337,13 +327,27 @@ def find_classes(docs: DataFrame, size: int = WORDS, similarity: float = SIMILAR
     def links(groups: DataFrame, purpose: str) -> DataFrame:
         return both_ways(stored(gathered(groups).mapInArrow(link, "src bigint, dst bigint").distinct(), purpose))
 
-    single = together.where("not crowd").select("block", "code", F.lit(0).alias("second"), F.lit(False).alias("crossing"))
-    edges = links(single, "ngram-links")
-    classes = components(edges)
-    if crowds is not None and not crowds.isEmpty():
+    def alone(groups: DataFrame) -> DataFrame:
+        return groups.select("block", "code", F.lit(0).alias("second"), F.lit(False).alias("crossing"))
+
+    groups, crowds = together.where("not crowd"), None
+    crowded = together.where("crowd").select("code").distinct()
+    if not crowded.isEmpty():
+        longer = grams.join(crowded, "code", "left_semi").select("code", "grams").mapInArrow(go_on, "path bigint, code bigint")
+        further = stored(meetings(longer, block), "ngram-further-meetings")
+        groups, crowds = groups.unionByName(further.where("not crowd")).distinct(), further.where("crowd")
+    edges = links(alone(groups), "ngram-links")
+    if crowds is None or crowds.isEmpty():
+        classes = components(edges)
+    else:
         least = crowds.groupBy("block").agg(F.min("code").alias("dst"))
         chains = both_ways(crowds.join(least, "block").select(F.col("code").alias("src"), "dst").distinct())
         gathering = components(chains).withColumnRenamed("component", "crowd")
+        parts = gathering.groupBy("crowd").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+        cut = F.xxhash64("crowd", "time", F.pmod(F.xxhash64("code", "time"), "parts")).alias("block")
+        random = gathering.join(parts, "crowd").withColumn("time", F.explode(F.sequence(F.lit(1), F.lit(CUTS)))).select(cut, "code")
+        edges = edges.unionByName(links(alone(random), "ngram-random-links")).distinct()
+        classes = components(edges)
         more = links(tiles_to_compare(gathering, classes, grams.select("code", F.octet_length("grams").alias("bytes")), tile),
                      "ngram-crowd-links")
         if not more.isEmpty():
