@@ -49,6 +49,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def beside(docs: DataFrame, used: list[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change`` applied to the ``used`` columns of ``docs``, which it keeps; the result has the columns of ``docs``.
+
+    The other columns travel in one struct, so that none can clash with a
+    column that ``change`` adds on its way.
+    """
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used]).alias("_others")
+    return change(docs.select(*used, others)).select(
+        *[F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def fold(key: Column, folds: int) -> Column:
     """Stable fold of a key: crc32 of its text modulo ``folds``; a null key reads as empty text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
