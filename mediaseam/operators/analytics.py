@@ -144,3 +144,31 @@ def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_k_per_group(per_title, ["id"], [F.desc("jaccard"), F.asc("other_id")], k,
                              ["other_id"], salts=1)
     return ranked.select(F.col("id").alias("anime_id"), "position", "other_id", "jaccard")
+
+
+def genre_synopsis_terms(anime: DataFrame, manga: DataFrame, k: int = 20) -> DataFrame:
+    """``genre_name, position, term, titles, share_in, share_out``: words that set a genre's synopses apart.
+
+    Terms are runs of letters, marks and digits in lower case, each once per
+    title. They are ranked by how much larger their share of titles is inside
+    the genre than outside. Within a genre both shares have fixed denominators,
+    so whole numbers decide the order and nothing is rounded.
+    """
+    runs = F.regexp_extract_all("synopsis", F.lit(r"([\p{L}\p{M}\p{N}]+)"))
+    docs = [d.select(F.array_distinct(F.transform(F.coalesce(runs, F.array()), lambda t: F.lower(t))).alias("terms"),
+                     F.coalesce(F.array_distinct(F.filter("genres.name", lambda n: n.isNotNull())), F.array()).alias("genres")) for d in (anime, manga)]
+    titles = docs[0].union(docs[1])
+    overall = titles.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
+    in_genre = titles.select("terms", F.explode("genres").alias("genre_name"))
+    sizes = in_genre.groupBy("genre_name").agg(F.count(F.lit(1)).alias("size"))
+    counts = (in_genre.select("genre_name", F.explode("terms").alias("term")).groupBy("genre_name", "term")
+              .agg(F.count(F.lit(1)).alias("titles")))
+    total = titles.agg(F.count(F.lit(1)).alias("total"))        # one row
+    rated = (counts.join(overall, "term").join(sizes, "genre_name").crossJoin(F.broadcast(total))
+             .withColumn("others", F.col("total") - F.col("size")).withColumn("outside", F.col("everywhere") - F.col("titles")))
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    rated = (rated.withColumn("lead", exact("titles") * F.greatest(exact("others"), F.lit(1)) - exact("outside") * exact("size"))
+             .where("lead > 0"))
+    ranked = top_k_per_group(rated, ["genre_name"], [F.desc("lead"), F.asc("term")], k, ["term"])
+    return ranked.select("genre_name", "position", "term", "titles", (F.col("titles") / F.col("size")).alias("share_in"),
+                         F.coalesce(F.try_divide("outside", "others"), F.lit(0.0)).alias("share_out"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mediaseam.operators.documents import genre_names
-from mediaseam.operators.normalize import NSFW_DOMAIN, SEASON_DOMAIN, value_domain
+from mediaseam.operators.normalize import NSFW_DOMAIN, SEASON_DOMAIN
 
 
 def document_profile(table: DataFrame, table_name: str) -> DataFrame:
@@ -42,33 +42,20 @@ def domain_violations(anime: DataFrame, manga: DataFrame, anime_docs: DataFrame,
 
     ``anime``/``manga`` are catalog tables; the inferred domains come from the
     catalog documents and exclude the empty string. NULL is always allowed.
+    All columns of a table are read in one pass and checked by one anti join
+    against the values of all domains.
     """
-    checks = []
-
-    def fixed(table, name, column, domain):
-        checks.append(table.where(F.col(column).isNotNull() & ~F.col(column).isin(list(domain)))
-                      .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                              "id", F.col(column).alias("value")))
-
-    def inferred(table, name, column, domain):
-        checks.append(table.where(F.col(column).isNotNull())
-                      .join(domain.withColumnRenamed("value", column), column, "left_anti")
-                      .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                              "id", F.col(column).alias("value")))
-
-    media = value_domain("media_type", anime_docs, manga_docs)
-    status = value_domain("status", anime_docs, manga_docs)
-    rating = value_domain("rating", anime_docs)
-    for table, name in ((anime, "anime"), (manga, "manga")):
-        fixed(table, name, "nsfw", NSFW_DOMAIN)
-        inferred(table, name, "media_type", media)
-        inferred(table, name, "status", status)
-    fixed(anime, "anime", "season", SEASON_DOMAIN)
-    inferred(anime, "anime", "rating", rating)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.union(c)
-    return out
+    def values(table: DataFrame, columns: tuple[str, ...], *more: Column) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+        return table.select(*more, F.inline(pairs)).where(F.col("value").isNotNull())
+
+    fixed = [(c, v) for c, domain in (("nsfw", NSFW_DOMAIN), ("season", SEASON_DOMAIN)) for v in domain]
+    domains = (values(anime_docs, ("media_type", "status", "rating")).union(values(manga_docs, ("media_type", "status")))
+               .where(F.col("value") != "").distinct()
+               .union(anime.sparkSession.range(1).select(F.inline(F.array(*[F.struct(F.lit(c), F.lit(v)) for c, v in fixed])))))
+    given = (values(anime, ("nsfw", "media_type", "status", "season", "rating"), F.lit("anime").alias("table_name"), F.col("id"))
+             .union(values(manga, ("nsfw", "media_type", "status"), F.lit("manga").alias("table_name"), F.col("id"))))
+    return given.join(domains, ["column_name", "value"], "left_anti").select("table_name", "column_name", "id", "value")
 
 
 # Primary keys and the foreign keys of each bridge: (table, column, parent).

@@ -133,3 +133,41 @@ def author_credits(authors: DataFrame, credits: DataFrame, manga: DataFrame) ->
                                              F.avg("mean").alias("average_mean"))
     return (authors.withColumnRenamed("id", "author_id").join(figures, "author_id")
             .select("author_id", "first_name", "last_name", "manga_count", "scored", "average_mean"))
+
+
+def report_entries(anime: DataFrame, manga: DataFrame) -> DataFrame:
+    """``kind, id, entries``: where each title is counted, as ``report`` and ``entry``.
+
+    Entries are genre names of both kinds and an anime's studio ids and start
+    season, each once per title; a title without any has an empty list.
+    """
+    def entries(report: str, values: Column) -> Column:
+        values = F.array_distinct(F.filter(values, lambda v: v.isNotNull()))
+        return F.coalesce(F.transform(values, lambda v: F.struct(F.lit(report).alias("report"), v.cast("string").alias("entry"))), F.array())
+
+    counted = F.concat(entries("anime_per_genre", F.col("genres.name")), entries("anime_per_studio", F.col("studios.id")),
+                       entries("season_distribution", F.array("start_season.season")))
+    return (anime.select(F.lit("anime").alias("kind"), "id", F.array_sort(counted).alias("entries"))
+            .union(manga.select(F.lit("manga"), "id", F.array_sort(entries("manga_per_genre", F.col("genres.name"))))))
+
+
+def count_entries(titles: DataFrame) -> DataFrame:
+    """``report, entry, count`` of titles."""
+    return titles.select(F.inline("entries")).groupBy("report", "entry").agg(F.count(F.lit(1)).alias("count"))
+
+
+def entry_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``report, entry, gained, lost`` from the titles whose entries differ between two states."""
+    both = (old.select("kind", "id", F.col("entries").alias("_old")).join(new.select("kind", "id", F.col("entries").alias("_new")), ["kind", "id"], "full")
+            .where(~F.col("_old").eqNullSafe(F.col("_new"))))
+    none = F.array().cast("array<struct<report: string, entry: string>>")
+    before, after = F.coalesce("_old", none), F.coalesce("_new", none)
+    signed = lambda entries, sign: F.transform(entries, lambda e: F.struct(e["report"].alias("report"), e["entry"].alias("entry"), F.lit(sign).alias("sign")))
+    return (both.select(F.inline(F.concat(signed(F.array_except(after, before), 1), signed(F.array_except(before, after), -1))))
+            .groupBy("report", "entry").agg(F.count_if(F.col("sign") > 0).alias("gained"), F.count_if(F.col("sign") < 0).alias("lost")))
+
+
+def state_name(titles: DataFrame) -> str:
+    """A name that two states share only if all their titles have the same entries."""
+    row = titles.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("kind", "id", "entries"))).first()
+    return f"{row[0]}-{(row[1] or 0) & ((1 << 64) - 1):016x}"

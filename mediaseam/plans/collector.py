@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mediaseam.functions.numbering import dense_number, id_bucket
 from mediaseam.operators import listings as L
+from mediaseam.operators import normalize as N
 from mediaseam.operators import quality as Qy
 from mediaseam.operators import sketches as K
 from mediaseam.operators import reconcile as C
@@ -153,9 +154,27 @@ def domain_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, base: str) -> DataFrame:
-    """Duplicate or null primary keys and orphan references in the built catalog."""
+    """Duplicate or null primary keys and orphan references in the built catalog.
+
+    Only what keys are made of is written and read again: ids, genres and studios
+    of the titles, genre names, and which title each statistics row belongs to.
+    """
+    work = scratch_path(spark, "catalog-keys")
+
+    def written(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
-    return Qy.key_violations(write_tables(docs, scratch_path(spark, "catalog-keys")).tables())
+    statistics = written("statistics", N.statistics_table(docs.anime, docs.manga).select("id", "endpoint", "title_id"))
+    anime = written("anime", docs.anime.select("id", "genres", "studios"))
+    manga = written("manga", docs.manga.select("id", "genres"))
+    genre = written("genre", N.genre_dim(anime, manga))
+    return Qy.key_violations({
+        "anime": anime, "manga": manga, "genre": genre, "studio": N.studio_dim(anime), "statistics": statistics,
+        "anime_genre": N.genre_bridge(anime, genre, "anime_id"), "manga_genre": N.genre_bridge(manga, genre, "manga_id"),
+        "anime_studio": N.anime_studio_bridge(anime), "anime_statistics": N.statistics_bridge(statistics, "anime"),
+        "manga_statistics": N.statistics_bridge(statistics, "manga")})
 
 
 # ---- jobs that write -------------------------------------------------------------
@@ -324,11 +343,13 @@ def cascade_delete(spark: SparkSession, base: str, kind: str = "anime", ids: Dat
 
     ``ids`` (column ``id``) defaults to the titles of ``kind`` that fail a
     domain check (values outside their allowed domains), the catalog-cleaning
-    use of the operation. The reduced title and bridge tables are written
-    under ``out``; returns ``table_name, rows_before, rows_after``.
+    use of the operation. The whole catalog is written once and counted from
+    there; the reduced title and bridge tables are written under ``out``.
+    Returns ``table_name, rows_before, rows_after``.
     """
     docs = CatalogDocs.from_stores(S.store(spark, base, "anime"), S.store(spark, base, "manga"))
-    cat = build_catalog(docs)
+    docs = _written_docs(docs, scratch_path(spark, "catalog-docs"))
+    cat = write_tables(docs, scratch_path(spark, "catalog-before"))
     tables = cat.tables()
     if ids is None:
         ids = (Qy.domain_violations(cat.anime, cat.manga, docs.anime, docs.manga)

@@ -652,3 +652,30 @@ work AS (SELECT DISTINCT a.id AS author_id, id, mean FROM credit WHERE a.id IS N
 SELECT author_id, first_name, last_name, count(*) AS manga_count, count(mean) AS scored, avg(mean) AS average_mean
 FROM (SELECT DISTINCT a.id AS author_id, a.first_name AS first_name, a.last_name AS last_name FROM credit WHERE a.id IS NOT NULL)
 JOIN work USING (author_id) GROUP BY ALL"""
+
+GENRE_SYNOPSIS_TERMS = f"""WITH {_CATALOG_DOCS},
+title AS (SELECT row_number() OVER () AS t, * FROM (SELECT synopsis, genres FROM cat_anime UNION ALL SELECT synopsis, genres FROM cat_manga)),
+word AS (SELECT DISTINCT t, lower(w) AS term FROM (SELECT t, unnest(regexp_extract_all(synopsis, '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS w FROM title)),
+tagged AS (SELECT DISTINCT t, g.name AS genre FROM (SELECT t, unnest(genres) AS g FROM title) WHERE g.name IS NOT NULL),
+size AS (SELECT genre, count(*) AS n, (SELECT count(*) FROM title) - count(*) AS m FROM tagged GROUP BY genre),
+everywhere AS (SELECT term, count(*) AS a FROM word GROUP BY term),
+inside AS (SELECT genre, term, count(*) AS c FROM word JOIN tagged USING (t) GROUP BY ALL)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY c::HUGEINT * greatest(m, 1) - (a - c)::HUGEINT * n DESC, term) AS position,
+       term, c, c / n, CASE WHEN m = 0 THEN 0 ELSE (a - c) / m END
+FROM inside JOIN everywhere USING (term) JOIN size USING (genre)
+WHERE c::HUGEINT * greatest(m, 1) > (a - c)::HUGEINT * n QUALIFY position <= 20"""
+
+
+def _entries(state: str) -> str:
+    def first(kind: str) -> str:
+        return f"(SELECT * FROM {kind}_{state} QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_pos) = 1)"
+    return f"""SELECT report, entry, count(DISTINCT id) AS n FROM (
+ SELECT 'anime_per_genre' AS report, id, unnest(genres).name AS entry FROM {first('anime')} UNION ALL
+ SELECT 'manga_per_genre', id, unnest(genres).name FROM {first('manga')} UNION ALL
+ SELECT 'anime_per_studio', id, unnest(studios).id::VARCHAR FROM {first('anime')} UNION ALL
+ SELECT 'season_distribution', id, start_season.season FROM {first('anime')}) WHERE entry IS NOT NULL GROUP BY ALL"""
+
+
+# Both states counted in full.
+REPORT_COUNTS = f"""SELECT report, entry, coalesce(o.n, 0) AS old_count, coalesce(n.n, 0) AS new_count
+FROM ({_entries('earlier')}) o FULL JOIN ({_entries('docs')}) n USING (report, entry)"""

@@ -242,6 +242,12 @@ def similar_titles_by_genre(spark: SparkSession, base: str, k: int = 5) -> DataF
     return A.similar_titles_by_genre(catalog_docs(spark, base).anime, k)
 
 
+def genre_synopsis_terms(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k words that set each genre's synopses apart from the rest of the catalog."""
+    docs = catalog_docs(spark, base)
+    return A.genre_synopsis_terms(docs.anime, docs.manga, k)
+
+
 def studio_coproduction_components(spark: SparkSession, base: str) -> DataFrame:
     """Groups of studios connected through jointly produced anime."""
     return G.studio_components(catalog_docs(spark, base).anime)

@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,3 +139,39 @@ def author_credits(spark: SparkSession, base: str, out: str | None = None) -> Da
         table.write.parquet(f"{out}/{name}")
         written.append(spark.read.parquet(f"{out}/{name}"))
     return R.author_credits(*written, manga)
+
+
+def report_counts_update(spark: SparkSession, base: str, target: str | None = None, old: str = EARLIER, new: str = S.STORE) -> DataFrame:
+    """Bring the stored title counts per genre, studio and season up to date from changed titles only.
+
+    Counts are kept under ``target`` together with the state of the stores that
+    they belong to. Those of the earlier stores are counted in full only if
+    they aren't there; a rerun finds the new ones and leaves them alone. Returns
+    ``report, entry, old_count, gained, lost, new_count``.
+    """
+    target = target or scratch_path(spark, "report-counts")
+    states = [R.report_entries(docs.anime, docs.manga) for docs in (_docs(spark, base, old), _docs(spark, base, new))]
+    before, after = map(R.state_name, states)
+    changes = R.entry_changes(*states)
+    changes.write.parquet(path := scratch_path(spark, "report-changes"))
+    changes = spark.read.parquet(path)
+
+    def publish(counts: DataFrame, state: str) -> str:
+        version = f"{target.rstrip('/')}/{state}-{uuid.uuid4().hex[:12]}"
+        counts.write.parquet(version)
+        set_current(spark, target, version)
+        return version
+
+    current = current_version(spark, target) if S.path_exists(spark, f"{target.rstrip('/')}/_CURRENT") else ""
+    holds = lambda state: current.rsplit("/", 1)[-1].startswith(f"{state}-")
+    change = F.coalesce("gained", F.lit(0)) - F.coalesce("lost", F.lit(0))
+    if not holds(after):
+        if not holds(before):
+            current = publish(R.count_entries(states[0]), before)
+        updated = (spark.read.parquet(current).join(changes, ["report", "entry"], "full")
+                   .select("report", "entry", (F.coalesce("count", F.lit(0)) + change).alias("count")))
+        current = publish(updated, after)
+    return (spark.read.parquet(current).join(changes, ["report", "entry"], "left")
+            .select("report", "entry", (F.col("count") - change).alias("old_count"), F.coalesce("gained", F.lit(0)).alias("gained"),
+                    F.coalesce("lost", F.lit(0)).alias("lost"), F.col("count").alias("new_count"))
+            .where("old_count > 0 or new_count > 0"))

@@ -117,15 +117,15 @@ def top_studios(cat: Catalog, k: int = 10) -> DataFrame:
 
     The weight avg(mean) x count equals the exact decimal sum of the means of
     a studio's distinct scored anime, so it is summed exactly and only the
-    final scaling is done in double.
+    final scaling is done in double. Names are joined once there is one row per
+    studio id; an id under two names gives two rows.
     """
     scored = cat.title_statistics("anime").where(F.col("mean").isNotNull()).select("anime_id", "mean")
     links = cat.anime_studio.join(cat.anime.select(F.col("id").alias("anime_id")), "anime_id", "left_semi")
-    per_studio = (cat.studio.select(F.col("id").alias("studio_id"), F.col("name").alias("studio_name"))
-                  .join(links, "studio_id").join(scored, "anime_id")
-                  .groupBy("studio_id", "studio_name")
+    per_studio = (links.join(scored, "anime_id").groupBy("studio_id")
                   .agg(F.count_distinct("anime_id").alias("anime_count"),
-                       F.sum("mean").alias("_sum"), F.count("mean").alias("_n")))
+                       F.sum("mean").alias("_sum"), F.count("mean").alias("_n"))
+                  .join(cat.studio.select(F.col("id").alias("studio_id"), F.col("name").alias("studio_name")), "studio_id"))
     per_studio = per_studio.withColumn("_w", F.col("_sum") * F.col("anime_count") / F.col("_n"))
     bounds = per_studio.agg(F.min("_w").alias("_lo"), F.max("_w").alias("_hi"))
     scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(1.0)).otherwise(

@@ -18,6 +18,7 @@ CASES = {
     "most_listed_per_season": (jobs, Q.MOST_LISTED_PER_SEASON),
     "similar_titles_by_genre": (jobs, Q.SIMILAR_TITLES_BY_GENRE),
     "studio_coproduction_components": (jobs, Q.STUDIO_COPRODUCTION_COMPONENTS),
+    "genre_synopsis_terms": (jobs, Q.GENRE_SYNOPSIS_TERMS),
     "season_listing_flatten": (M, Q.SEASON_LISTING_FLATTEN),
     "season_listing_latest": (M, Q.SEASON_LISTING_LATEST),
     "season_listing_unfetched": (M, Q.SEASON_LISTING_UNFETCHED),

@@ -6,6 +6,7 @@ import pytest
 
 from mediaseam.plans import duckdb_sql as Q
 from mediaseam.plans import refreshes as R
+from mediaseam.plans.catalog import current_version
 from mediaseam.sources import tables as S
 from tests.compare import assert_same, duck_rows, spark_rows
 
@@ -60,3 +61,15 @@ def test_collection_cycle_takes_documents_in_order_and_repeats(spark, base, duck
         want |= {(kind, i): "store" for i, in duck.execute(f"SELECT id FROM {kind}_docs").fetchall()}
     assert {(r[0], r[1]): r[2] for r in rows} == want and len(rows) == len(want)
     assert_same(spark_rows(R.collection_refresh(spark, base, tmp_dir)), rows)
+
+
+def test_updated_counts_equal_a_recount(spark, base, duck, tmp_dir):
+    rows = R.report_counts_update(spark, base, tmp_dir).collect()
+    assert_same([(r.report, r.entry, r.old_count, r.new_count) for r in rows], duck_rows(duck, Q.REPORT_COUNTS))
+    assert all(r.new_count == r.old_count + r.gained - r.lost for r in rows) and any(r.gained for r in rows)
+    current = current_version(spark, tmp_dir)
+    assert sorted(R.report_counts_update(spark, base, tmp_dir).collect()) == sorted(rows)
+    assert current_version(spark, tmp_dir) == current          # a rerun leaves the stored counts alone
+    back = {(r.report, r.entry): r for r in R.report_counts_update(spark, base, tmp_dir, S.STORE, R.EARLIER).collect()}
+    assert len(back) == len(rows)
+    assert all((back[r.report, r.entry].gained, back[r.report, r.entry].lost) == (r.lost, r.gained) for r in rows)
