@@ -31,6 +31,8 @@ FREQUENT_GRAMS = 1 << 19
 BLANK = 0x20
 # Scores of grams are whole numbers of this size: their sum doesn't depend on its order.
 UNIT = 1e-6
+# Bytes of text, and rows, of which a task holds all words or grams at once.
+PART_BYTES, PART_ROWS = 1 << 20, 1000
 # Different grams that a task holds before it passes them on.
 HELD_GRAMS = 1 << 22
 # Grams weighted at once; in a branch of the tree that is split no further, unless
@@ -69,7 +71,7 @@ def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for _, words in word_chunks(batch):
+            for _, words in word_chunks(batch, chunk_bytes=PART_BYTES):
                 held.append(np.unique(grams(words)[0], return_counts=True))
                 if sum(len(h[0]) for h in held) > HELD_GRAMS:
                     yield merged(held)
@@ -334,7 +336,7 @@ class Vocabulary:
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Vocabulary:
         found, parts, low = [], [], 0
-        for part, words in word_chunks(batch):
+        for part, words in word_chunks(batch, chunk_bytes=PART_BYTES):
             hashes, first, which, count = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True, return_counts=True)
             found.append((hashes, count, _strings(words.data, words.start[first], words.end[first])))
             parts.append((part, words, (which + low).astype(np.int32)))
@@ -415,10 +417,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, (code, count) = known.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not len(batch):
-                continue
-            found = Vocabulary.of(batch)
+        for rows in (batch.slice(low, PART_ROWS) for batch in batches for low in range(0, len(batch), PART_ROWS)):
+            found = Vocabulary.of(rows)
             at, hit = _find(code, found.hashes)
             logs = np.zeros(len(at))
             logs[hit] = np.log10(count[at[hit]] + 0.5)
