@@ -19,6 +19,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
 
 
+def utc_week(ts: Column) -> Column:
+    """Number of the seven-day period, counted from the epoch in UTC, that an instant falls in."""
+    return F.floor(F.unix_micros(ts) / (7 * _MICROS_PER_DAY)).cast("int")
+
+
 def utc_hour_start(ts: Column) -> Column:
     """The instant at which the UTC hour containing ``ts`` starts."""
     return F.timestamp_micros((F.floor(F.unix_micros(ts) / _MICROS_PER_HOUR) * _MICROS_PER_HOUR).cast("bigint"))

@@ -28,15 +28,20 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     return p.select("*", (ok & contiguous & (blocked == 0)).alias("included"), has_next.alias("has_next"))
 
 
-def season_listing_flatten(pages: DataFrame) -> DataFrame:
-    """``crawl_id, year, season, page_no, position, anime_id, title`` of included pages."""
+def listed_entries(pages: DataFrame) -> DataFrame:
+    """The entries of included pages, with the time at which their page was fetched."""
     inc = walked_pages(pages).where("included")
-    return inc.select("crawl_id", "year", "season", "page_no",
+    return inc.select("crawl_id", "year", "season", "page_no", "fetched_at",
                       F.posexplode("b.data").alias("position", "entry")).select(
-        "crawl_id", "year", "season", "page_no", "position",
+        "crawl_id", "year", "season", "page_no", "fetched_at", "position",
         F.col("entry.node.id").alias("anime_id"), F.col("entry.node.title").alias("title"))
 
 
+def season_listing_flatten(pages: DataFrame) -> DataFrame:
+    """``crawl_id, year, season, page_no, position, anime_id, title`` of included pages."""
+    return listed_entries(pages).drop("fetched_at")
+
+
 def season_listing_latest(pages: DataFrame) -> DataFrame:
     """The latest complete crawl per (year, season) with its page and entry counts."""
     walked = walked_pages(pages)

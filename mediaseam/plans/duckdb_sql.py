@@ -679,3 +679,63 @@ def _entries(state: str) -> str:
 # Both states counted in full.
 REPORT_COUNTS = f"""SELECT report, entry, coalesce(o.n, 0) AS old_count, coalesce(n.n, 0) AS new_count
 FROM ({_entries('earlier')}) o FULL JOIN ({_entries('docs')}) n USING (report, entry)"""
+
+# ---- title histories ----------------------------------------------------------------
+
+_NAMED_LIST = '[{"id":"BIGINT","name":"VARCHAR"}]'
+# Document fields and their types as DuckDB reads them from JSON.
+_COMMON_JSON = {
+    "title": '"VARCHAR"', "main_picture": '{"medium":"VARCHAR","large":"VARCHAR"}',
+    "alternative_titles": '{"synonyms":["VARCHAR"],"en":"VARCHAR","ja":"VARCHAR"}',
+    "start_date": '"VARCHAR"', "end_date": '"VARCHAR"', "synopsis": '"VARCHAR"', "mean": '"DOUBLE"', "rank": '"INTEGER"',
+    "popularity": '"INTEGER"', "num_list_users": '"INTEGER"', "num_scoring_users": '"INTEGER"', "nsfw": '"VARCHAR"',
+    "created_at": '"VARCHAR"', "updated_at": '"VARCHAR"', "media_type": '"VARCHAR"', "status": '"VARCHAR"', "genres": _NAMED_LIST}
+_ANIME_JSON = _COMMON_JSON | {
+    "num_episodes": '"INTEGER"', "start_season": '{"year":"INTEGER","season":"VARCHAR"}', "rating": '"VARCHAR"', "source": '"VARCHAR"',
+    "average_episode_duration": '"INTEGER"', "broadcast": '{"day_of_the_week":"VARCHAR","start_time":"VARCHAR"}', "studios": _NAMED_LIST,
+    "statistics": '{"status":{"watching":"VARCHAR","completed":"VARCHAR","on_hold":"VARCHAR","dropped":"VARCHAR",'
+                  '"plan_to_watch":"VARCHAR"},"num_list_users":"INTEGER"}'}
+_MANGA_JSON = _COMMON_JSON | {
+    "num_volumes": '"INTEGER"', "num_chapters": '"INTEGER"',
+    "authors": '[{"id":"BIGINT","first_name":"VARCHAR","last_name":"VARCHAR","role":"VARCHAR"}]'}
+
+
+def _versions(kind: str, fields: dict[str, str]) -> str:
+    """Tables ``{kind}_copies`` and ``{kind}_versions``: one row per title and update time."""
+    names = ", ".join(fields)
+    shape = "{" + ",".join(f'"{n}":{t}' for n, t in fields.items()) + "}"
+    stores = " UNION ALL ".join(f"SELECT id, {i} AS no, '{label}' AS origin, file_pos AS pos, {names} FROM {kind}_{table}"
+                                for i, (label, table) in enumerate((("earlier", "earlier"), ("store", "docs"), ("recovered", "recovered"))))
+    return f"""{kind}_answers AS (SELECT id, seq, from_json(body, '{shape}') AS d FROM fetch_log
+                  WHERE kind = '{kind}' AND http_status = 200 AND {_IS_DOC}),
+{kind}_copies AS ({stores} UNION ALL SELECT id, 3, 'response', seq, {", ".join(f"d.{n}" for n in fields)} FROM {kind}_answers),
+{kind}_versions AS (SELECT *, {_ts("updated_at")} AS valid_from FROM {kind}_copies WHERE {_ts("updated_at")} IS NOT NULL
+                    QUALIFY row_number() OVER (PARTITION BY id, valid_from ORDER BY no, pos) = 1)"""
+
+
+def _history(kind: str, fields: dict[str, str]) -> str:
+    changed = ", ".join(f"CASE WHEN {n} IS DISTINCT FROM lag({n}) OVER w THEN '{n}' END" for n in sorted(fields) if n != "updated_at")
+    return f"""SELECT '{kind}' AS kind, id, valid_from, lead(valid_from) OVER w AS valid_to, origin AS source,
+       CASE WHEN lag(valid_from) OVER w IS NOT NULL THEN list_filter([{changed}], lambda x: x IS NOT NULL) END AS changed
+FROM {kind}_versions WINDOW w AS (PARTITION BY id ORDER BY valid_from)"""
+
+
+TITLE_HISTORY = f"""WITH {_versions("anime", _ANIME_JSON)},
+{_versions("manga", _MANGA_JSON)}
+{_history("anime", _ANIME_JSON)} UNION ALL {_history("manga", _MANGA_JSON)} ORDER BY kind, id, valid_from"""
+
+SEASON_LISTING_AS_OF = f"""WITH {_WALK}, {_versions("anime", _ANIME_JSON)},
+listed AS (SELECT crawl_id, page_no, CAST(position AS INTEGER) AS position, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
+                  CAST(json_extract(body, '$.data[' || position || '].node.id') AS BIGINT) AS anime_id FROM entries)
+SELECT crawl_id, page_no, position, anime_id, valid_from, status, mean, num_list_users
+FROM listed LEFT JOIN anime_versions v ON v.id = anime_id AND v.valid_from <= fetched_at
+QUALIFY row_number() OVER (PARTITION BY crawl_id, page_no, position ORDER BY valid_from DESC NULLS LAST) = 1
+ORDER BY crawl_id, page_no, position"""
+
+STREAM_FETCH_OUTAGES = f"""WITH {_LOG},
+r AS (SELECT kind, id, seq, http_status, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts, http_status NOT IN (200, 404) AS failed FROM log),
+g AS (SELECT *, count(*) FILTER (WHERE NOT failed) OVER (PARTITION BY kind, id ORDER BY ts DESC, seq DESC) AS answers_left FROM r)
+SELECT kind, id, arg_min(seq, (ts, seq)) FILTER (WHERE failed) AS first_seq, min(ts) FILTER (WHERE failed) AS failed_at,
+       count(*) FILTER (WHERE failed) AS failures, max(ts) FILTER (WHERE NOT failed) AS answered_at,
+       max(http_status) FILTER (WHERE NOT failed) AS answer_status
+FROM g GROUP BY kind, id, answers_left HAVING count(*) FILTER (WHERE failed) > 0 ORDER BY kind, id, first_seq"""

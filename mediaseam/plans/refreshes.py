@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediaseam.operators import history as H
 from mediaseam.operators import refreshes as R
 from mediaseam.functions.dates import date_value
 from mediaseam.operators.documents import first_copies
@@ -175,3 +176,28 @@ def report_counts_update(spark: SparkSession, base: str, target: str | None = No
             .select("report", "entry", (F.col("count") - change).alias("old_count"), F.coalesce("gained", F.lit(0)).alias("gained"),
                     F.coalesce("lost", F.lit(0)).alias("lost"), F.col("count").alias("new_count"))
             .where("old_count > 0 or new_count > 0"))
+
+
+def _written_versions(spark: SparkSession, base: str, kind: str, out: str) -> DataFrame:
+    """``kind``'s title versions, written to ``<out>/<kind>_history`` and read back."""
+    stores = [S.read_table(spark, base, table.format(kind=kind)) for table in (EARLIER, S.STORE, S.RECOVERED)]
+    path = f"{out.rstrip('/')}/{kind}_history"
+    H.title_versions(stores, S.fetch_log(spark, base), kind, document_schema(kind)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def title_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every version of every title, when it was valid and what it changed.
+
+    Writes ``<out>/<kind>_history`` with all document fields, in which a
+    title's state at any past moment can be looked up.
+    """
+    out = out or scratch_path(spark, "title-history")
+    anime, manga = [H.version_changes(_written_versions(spark, base, kind, out), kind) for kind in KINDS]
+    return anime.union(manga)
+
+
+def season_listing_as_of(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Seasonal listings with each anime's status, score and users as of the crawl."""
+    versions = _written_versions(spark, base, "anime", out or scratch_path(spark, "listing-history"))
+    return H.season_listing_as_of(S.season_pages(spark, base), versions)

@@ -54,19 +54,23 @@ class BatchTable:
     so later batches read that snapshot plus the newer batch folders instead
     of the whole history. A snapshot is used only by batches after it, so a
     replayed batch still sees exactly the state before itself.
+
+    ``part`` names a column whose values get folders of their own, so that a
+    filter on it leaves the other folders unread; such a table has no snapshots.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str] | None = None, snapshot_every: int | None = None):
+                 keys: list[str] | None = None, snapshot_every: int | None = None, part: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self.snapshot_every = SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
+        self.part = part
+        self.snapshot_every = 0 if part else SNAPSHOT_EVERY if snapshot_every is None else snapshot_every
         self.full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (df.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(*[self.part] if self.part else [])
          .parquet(f"{self.path}/batches/batch={batch_id}"))
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._snapshot(batch_id)
@@ -113,6 +117,15 @@ class BatchTable:
             rows = self._batches()
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def touched_parts(self, batch_id: int) -> DataFrame:
+        """Rows up to ``batch_id`` in the parts that this batch wrote to.
+
+        The parts' values are few (periods of time in one batch) and known
+        before the read is planned, so only their folders are listed and read.
+        """
+        written = self.read(batch_id + 1).where(F.col("batch") == batch_id).select(self.part).distinct()
+        return self.read(batch_id + 1).where(F.col(self.part).isin([row[0] for row in written.collect()]))
+
     def before(self, batch_id: int) -> DataFrame:
         return self.read(batch_id)
 

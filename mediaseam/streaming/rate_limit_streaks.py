@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mediaseam.functions.instants import utc_day
+from mediaseam.functions.instants import utc_day, utc_week
 from mediaseam.session import scratch_path
 from mediaseam.streaming.common import BatchTable, log_stream, run_available
 
@@ -62,12 +62,14 @@ def stream_rate_limit_streaks(spark: SparkSession, base: str, work: str | None =
     work = (work or scratch_path(spark, "stream-streaks")).rstrip("/")
     sessions = BatchTable(spark, f"{work}/sessions", SESSIONS, keys=["kind", "id"])
 
-    landed = BatchTable(spark, f"{work}/landed", T.StructType([T.StructField("seq", T.LongType())]), snapshot_every=0)
+    landed = BatchTable(spark, f"{work}/landed", T.StructType([
+        T.StructField("seq", T.LongType()), T.StructField("week", T.IntegerType())]), part="week")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         # A response delivered again counts once, however late its copy lands.
-        batch = batch.dropDuplicates(["seq"]).join(landed.before(batch_id).select("seq"), "seq", "left_anti")
         landed.write(batch, batch_id)
+        earlier = landed.touched_parts(batch_id).where(F.col("batch") < batch_id)
+        batch = batch.dropDuplicates(["seq"]).join(earlier.select("seq"), "seq", "left_anti")
         fresh = sessionize(batch)
         touched = fresh.select("kind", "id").distinct()
         prior = sessions.before(batch_id)
@@ -78,6 +80,6 @@ def stream_rate_limit_streaks(spark: SparkSession, base: str, work: str | None =
 
     stream = (log_stream(spark, source or base)
               .where(~F.col("http_status").isin(200, 404))
-              .select("kind", "id", "seq", "http_status", "fetched_at"))
+              .select("kind", "id", "seq", "http_status", "fetched_at", utc_week(F.col("fetched_at")).alias("week")))
     run_available(stream, fold, f"{work}/_checkpoint")
     return sessions.latest_per_key(["kind", "id"])

@@ -11,7 +11,8 @@ from mediaseam.sources import tables as S
 from tests.compare import assert_same, duck_rows, spark_rows
 
 
-@pytest.mark.parametrize("job, sql", [(R.chart_movement, Q.CHART_MOVEMENT), (R.author_credits, Q.AUTHOR_CREDITS)])
+@pytest.mark.parametrize("job, sql", [(R.chart_movement, Q.CHART_MOVEMENT), (R.author_credits, Q.AUTHOR_CREDITS),
+                                      (R.title_history, Q.TITLE_HISTORY), (R.season_listing_as_of, Q.SEASON_LISTING_AS_OF)])
 def test_matches_duckdb(spark, base, duck, job, sql):
     assert_same(spark_rows(job(spark, base)), duck_rows(duck, sql))
 

@@ -12,6 +12,7 @@ from mediaseam.plans import streams
 from tests.compare import assert_same, duck_rows, spark_rows
 
 CASES = {
+    "stream_fetch_outages": Q.STREAM_FETCH_OUTAGES,
     "stream_fetch_routing": Q.STREAM_FETCH_ROUTING,
     "stream_fetch_status_windows": Q.STREAM_FETCH_STATUS_WINDOWS,
     "stream_rate_limit_streaks": Q.STREAM_RATE_LIMIT_STREAKS,
