@@ -20,6 +20,7 @@ from mediaseam.plans.collector import merge_stores, scrape_round, write_version
 from mediaseam.schemas import KINDS, document_schema
 from mediaseam.session import scratch_path
 from mediaseam.sources import tables as S
+from mediaseam.sources.load_files import write_load_files
 from mediaseam.sources.state import CollectorState
 
 EARLIER = "{kind}_earlier"
@@ -201,3 +202,13 @@ def season_listing_as_of(spark: SparkSession, base: str, out: str | None = None)
     """Seasonal listings with each anime's status, score and users as of the crawl."""
     versions = _written_versions(spark, base, "anime", out or scratch_path(spark, "listing-history"))
     return H.season_listing_as_of(S.season_pages(spark, base), versions)
+
+
+def catalog_load_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The ten catalog tables as files for a PostgreSQL database that can't be reached from here.
+
+    Writes ``<out>/<table>`` in ``COPY`` text format and ``<out>/definitions``
+    with the tables to load them into. Rows that break a key or domain are written too.
+    """
+    catalog = write_tables(_docs(spark, base, S.STORE), scratch_path(spark, "catalog-for-load"))
+    return write_load_files(catalog.tables(), out or scratch_path(spark, "catalog-load-files"))
