@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,24 +82,51 @@ def hashed_share(df: DataFrame, key: Column, rows: int) -> DataFrame:
     return df if share == 1 else df.where(F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
-                    max_docs: int, max_chars: int) -> pd.DataFrame:
-    """``text`` and ``label`` of at most ``max_docs`` labelled documents, for fitting a classifier.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
+                  max_docs: int, max_chars: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``max_docs`` labelled documents, for fitting a classifier.
 
     Documents are taken by a hash of their id, so the sample is the same in
     every run; texts over ``max_chars`` are left to others, which bounds what
-    reaches the driver. A document labelled twice counts by its larger label;
-    null labels, ids and texts are left out.
+    the fitting has to hold. A document labelled twice counts by its larger
+    label; null labels, ids and texts are left out.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).where(usable)
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
     # A few more ids than texts wanted: some texts are missing or too long.
     ids = hashed_share(known, F.col("doc_id"), max_docs + max_docs // 10)
-    rows = (docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
-            .join(F.broadcast(ids), "doc_id").toPandas())
+    return (docs.select("doc_id", "text").where(F.length("text").between(1, max_chars))
+            .join(F.broadcast(ids), "doc_id"))
+
+
+def in_order(rows: pd.DataFrame, max_docs: int) -> pd.DataFrame:
+    """``text`` and ``label`` of the first ``max_docs`` rows, whatever order they came in."""
     return rows.sort_values(["doc_id", "text"], ignore_index=True).head(max_docs)[["text", "label"]]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
+                    max_docs: int, max_chars: int) -> pd.DataFrame:
+    """The ``labelled_rows`` on the driver, at most ``max_docs`` of them."""
+    return in_order(labelled_rows(docs, labels, label, usable, max_docs, max_chars).toPandas(), max_docs)
+
+
+Model = TypeVar("Model")
+
+
+def fitted(sample: DataFrame, fit: Callable[[pd.DataFrame], Model]) -> Model:
+    """What ``fit`` makes of a bounded ``sample``, worked out in one task: only the model reaches the driver."""
+    names = sample.columns
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        rows = pa.Table.from_batches(held).to_pandas() if held else pd.DataFrame(columns=names)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(rows))], pa.binary())], ["model"])
+
+    found = sample.repartition(1).mapInArrow(learn, "model binary").collect()
+    # No task runs over a sample that is known to be empty.
+    return pickle.loads(found[0]["model"]) if found else fit(pd.DataFrame(columns=names))
+
+
 def auc(scores: np.ndarray, labels: np.ndarray) -> float:
     """Chance that a positive scores above a negative; ties count half."""
     ranks = pd.Series(scores).rank().to_numpy()

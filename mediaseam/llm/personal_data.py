@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaseam.llm.frames import documents, hashed_share
+from mediaseam.llm.frames import documents, fitted, hashed_share
 from mediaseam.llm.personal_data_patterns import KINDS, luhn, usual_forms
 from mediaseam.llm.tagger import Tagger
 
@@ -156,8 +156,7 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> tuple[list[list[Span]
 def personal_data_tagger(docs: DataFrame, max_docs: int = 3000, max_chars: int = 20_000) -> Tagger | None:
     """A tagger fitted to about ``max_docs`` different texts that hold digits or at signs."""
     rows = docs.select("text").where((F.length("text") <= max_chars) & F.col("text").rlike("@|[0-9]{3}"))
-    texts = hashed_share(rows, F.col("text"), max_docs).distinct().toPandas()["text"]
-    return fit_tagger(sorted(texts))
+    return fitted(hashed_share(rows, F.col("text"), max_docs).distinct(), lambda found: fit_tagger(sorted(found["text"])))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None, redact: bool = False) -> DataFrame:

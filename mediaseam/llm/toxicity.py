@@ -11,11 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mediaseam.llm.frames import documents, fold, labelled_sample
+from mediaseam.llm.frames import documents, fitted, fold, in_order, labelled_rows
 from mediaseam.llm.words import Words, mix, word_chunks
 from mediaseam.sources.tables import read_table
 
@@ -196,8 +197,11 @@ def fit_field(texts: list[str], toxic: np.ndarray, passes: int = 4, rate: float
 
 def toxic_field(docs: DataFrame, labels: DataFrame, usable, max_docs: int = 5000, max_chars: int = 20_000) -> Field:
     """A field fitted to at most ``max_docs`` of the labelled documents that ``usable`` admits."""
-    sample = labelled_sample(docs, labels, "toxic", usable, max_docs, max_chars)
-    return fit_field(sample["text"].tolist(), sample["label"].to_numpy())
+    def fit(rows: pd.DataFrame) -> Field:
+        sample = in_order(rows, max_docs)
+        return fit_field(sample["text"].tolist(), sample["label"].to_numpy())
+
+    return fitted(labelled_rows(docs, labels, "toxic", usable, max_docs, max_chars), fit)
 
 
 def score_toxicity(docs: DataFrame, field: Field, spans: bool = True) -> DataFrame:
