@@ -739,3 +739,17 @@ SELECT kind, id, arg_min(seq, (ts, seq)) FILTER (WHERE failed) AS first_seq, min
        count(*) FILTER (WHERE failed) AS failures, max(ts) FILTER (WHERE NOT failed) AS answered_at,
        max(http_status) FILTER (WHERE NOT failed) AS answer_status
 FROM g GROUP BY kind, id, answers_left HAVING count(*) FILTER (WHERE failed) > 0 ORDER BY kind, id, first_seq"""
+
+
+def _names(kind: str) -> str:
+    return f"""{kind}_title_names AS (SELECT DISTINCT id, lower(regexp_replace(n, '^\\s+|\\s+$', '', 'g')) AS name FROM (
+  SELECT id, unnest([title, alternative_titles.en, alternative_titles.ja]) AS n FROM cat_{kind}
+  UNION ALL SELECT id, unnest(alternative_titles.synonyms) FROM cat_{kind}) WHERE trim(n, E' \\t\\n\\r') <> '')"""
+
+
+ANIME_MANGA_LINKS = f"""WITH {_CATALOG_DOCS}, {_names("anime")}, {_names("manga")},
+pairs AS (SELECT a.id AS anime_id, m.id AS manga_id, count(*) AS shared
+          FROM anime_title_names a JOIN manga_title_names m USING (name) GROUP BY ALL),
+best AS (SELECT * FROM pairs QUALIFY shared = max(shared) OVER (PARTITION BY anime_id))
+SELECT anime_id, CASE WHEN count(*) = 1 THEN min(manga_id) END AS manga_id, CAST(shared AS INTEGER) AS shared_names, count(*) AS candidates
+FROM best GROUP BY anime_id, shared ORDER BY anime_id"""

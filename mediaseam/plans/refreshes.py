@@ -14,7 +14,8 @@ from mediaseam.operators import history as H
 from mediaseam.operators import refreshes as R
 from mediaseam.functions.dates import date_value
 from mediaseam.operators.documents import first_copies
-from mediaseam.operators.normalize import pack_titles
+from mediaseam.operators.links import name_links, with_related
+from mediaseam.operators.normalize import anime_table, manga_table, pack_titles
 from mediaseam.plans.catalog import TABLE_NAMES, CatalogDocs, current_version, read_catalog, set_current, write_tables
 from mediaseam.plans.collector import merge_stores, scrape_round, write_version
 from mediaseam.schemas import KINDS, document_schema
@@ -212,3 +213,18 @@ def catalog_load_files(spark: SparkSession, base: str, out: str | None = None) -
     """
     catalog = write_tables(_docs(spark, base, S.STORE), scratch_path(spark, "catalog-for-load"))
     return write_load_files(catalog.tables(), out or scratch_path(spark, "catalog-load-files"))
+
+
+def anime_manga_links(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The manga of the same name for each anime, by the number of names they share.
+
+    Writes ``<out>/links`` and the tables ``<out>/anime`` and ``<out>/manga``
+    with their related-title columns filled.
+    """
+    out = (out or scratch_path(spark, "title-links")).rstrip("/")
+    docs = _docs(spark, base, S.STORE)
+    name_links(docs.anime, docs.manga).write.parquet(f"{out}/links")
+    links = spark.read.parquet(f"{out}/links")
+    for kind, table in zip(KINDS, with_related(anime_table(docs.anime), manga_table(docs.manga), links)):
+        table.write.parquet(f"{out}/{kind}")
+    return links
