@@ -33,8 +33,8 @@ BLANK = 0x20
 UNIT = 1e-6
 # Bytes of text, and rows, of which a task holds all words or grams at once.
 PART_BYTES, PART_ROWS = 1 << 20, 1000
-# Different grams that a task holds before it passes them on.
-HELD_GRAMS = 1 << 22
+# Different grams that a task holds before it passes them on, and how many more it gathers before it adds them up.
+HELD_GRAMS, NEW_GRAMS = 1 << 21, 1 << 19
 # Grams weighted at once; in a branch of the tree that is split no further, unless
 # it holds less than 1 / SPLITS of all.
 TASK_GRAMS, BRANCH_GRAMS, SPLITS = 1 << 14, 1 << 20, 1 << 10
@@ -63,21 +63,27 @@ def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
     """``gram`` and its ``count`` in parts of the texts, times ``weight``."""
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        code, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        count = np.bincount(which, np.concatenate([h[1] for h in held]), len(code)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(count * weight)], ["gram", "count"])
+    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        code = np.concatenate([h[0] for h in held])
+        order = np.argsort(code)
+        code = code[order]
+        first = np.flatnonzero(np.append(True, code[1:] != code[:-1])[:len(code)])
+        return code[first], np.add.reduceat(np.concatenate([h[1] for h in held])[order], first)
+
+    def passed_on(code: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(number * weight)], ["gram", "count"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for _, words in word_chunks(batch, chunk_bytes=PART_BYTES):
                 held.append(np.unique(grams(words)[0], return_counts=True))
-                if sum(len(h[0]) for h in held) > HELD_GRAMS:
-                    yield merged(held)
-                    held = []
+                if sum(len(h[0]) for h in held[1:]) > NEW_GRAMS:
+                    held = [merged(held)]
+                    if len(held[0][0]) > HELD_GRAMS:
+                        yield passed_on(*held.pop())
         if held:
-            yield merged(held)
+            yield passed_on(*merged(held))
 
     # Texts share most grams, so few long tasks pass on far fewer rows than many short ones.
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
