@@ -32,9 +32,9 @@ BLANK = 0x20
 # Scores of grams are whole numbers of this size: their sum doesn't depend on its order.
 UNIT = 1e-6
 # Bytes of text, and rows, of which a task holds all words or grams at once.
-PART_BYTES, PART_ROWS = 1 << 20, 1000
+PART_BYTES, PART_ROWS = 1 << 18, 1000
 # Different grams that a task holds before it passes them on, and how many more it gathers before it adds them up.
-HELD_GRAMS, NEW_GRAMS = 1 << 21, 1 << 19
+HELD_GRAMS, NEW_GRAMS = 1 << 21, 1 << 18
 # Grams weighted at once; in a branch of the tree that is split no further, unless
 # it holds less than 1 / SPLITS of all.
 TASK_GRAMS, BRANCH_GRAMS, SPLITS = 1 << 14, 1 << 20, 1 << 10
@@ -84,6 +84,8 @@ def count_grams(docs: DataFrame, weight: int = 1) -> DataFrame:
                         yield passed_on(*held.pop())
         if held:
             yield passed_on(*merged(held))
+        # The worker goes on to other tasks and would keep the memory of these texts.
+        pa.default_memory_pool().release_unused()
 
     # Texts share most grams, so few long tasks pass on far fewer rows than many short ones.
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
@@ -360,6 +362,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             if len(batch):
                 found = Vocabulary.of(batch)
                 yield pa.RecordBatch.from_arrays([found.word, pa.array(found.count)], ["word", "count"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select("text").mapInArrow(count, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -443,6 +446,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(np.searchsorted(new, first).astype(np.int32)), pa.array(gram[new].astype(np.int64)))],
                     ["_row", "_key", "n_tokens", "_known", "_logs", "_score", "_rare", "_grams"])
                 row += n
+        pa.default_memory_pool().release_unused()
 
     given = docs.select(F.struct(*rest).alias("_row"), "text")
     kinds = given.select("_row").schema[0].dataType.simpleString()
