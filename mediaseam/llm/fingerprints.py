@@ -50,8 +50,9 @@ def fingerprints(texts: DataFrame, keys: list[str], words: DataFrame, text: str
     # An empty term marks each row: it counts repeated rows and keeps texts without known terms.
     found = (texts.select(*keys, F.transform(F.array_append(terms(F.coalesce(F.col(text), F.lit(""))), F.lit("")),
                                              lambda t: F.xxhash64(t)).alias("_t"))
-             .select(*keys, F.aggregate("_t", F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(t)).alias("_all"),
-                     F.explode("_t").alias("term"))
+             # All terms are combined before they become rows: beside explode that would be done again for each of them.
+             .withColumn("_all", F.aggregate("_t", F.lit(0).cast("long"), lambda a, t: a.bitwiseXOR(t)))
+             .select(*keys, "_all", F.explode("_t").alias("term"))
              .withColumn("_mark", F.col("term") == F.xxhash64(F.lit(""))))
     marked = words.unionByName(words.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
     sums = []

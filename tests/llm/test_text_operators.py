@@ -195,6 +195,14 @@ def test_fingerprint_without_known_terms(spark):
     assert row[0] < 0.2
 
 
+def test_fingerprint_of_a_text_with_many_terms(spark):
+    given = docs(spark, [" ".join(f"w{i}" for i in range(60_000))]).select("doc_id", "text")
+    words = fingerprints.lexicon(given.limit(0))
+    start = time.perf_counter()
+    assert set(fingerprints.fingerprints(given, ["doc_id"], words).first().fingerprint) != {"0"}
+    assert time.perf_counter() - start < 20                 # combining all terms once for each of them would take minutes, or all memory
+
+
 def test_a_far_id_leaves_ranges_even(spark):
     rows = docs(spark, [str(i) for i in range(2000)]).select(
         F.when(F.col("doc_id") == 7, F.lit(1 << 60)).otherwise(F.col("doc_id")).alias("doc_id"), "text", F.xxhash64("text").alias("_twin"))
