@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediaseam.functions.dates import date_value
-from mediaseam.functions.numbering import dense_number
 from mediaseam.operators.documents import genre_names, studio_ids
 from mediaseam.operators.ranking import top_k_per_group
 
 
 # Joins genre names into a set key; the NUL character does not occur in names.
 SEP = "\u0000"
+# Genres of a set up to which all its parts are listed: 2 ** MAX_GENRES at most.
+MAX_GENRES = 12
 
 
 def genre_set(col: str = "genres") -> F.Column:
@@ -73,77 +74,57 @@ def most_listed_per_season(anime: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("year", "season", "position", "anime_id", "original_title", "users_listed")
 
 
-def similar_titles_by_genre(anime: DataFrame, k: int = 5) -> DataFrame:
+def similar_titles_by_genre(anime: DataFrame, k: int = 5, max_genres: int = MAX_GENRES) -> DataFrame:
     """``anime_id, position, other_id, jaccard``: the k most similar other anime.
 
-    Titles with the same genre set are interchangeable, so similarity is
-    computed between distinct genre sets, and for every set only its k+1
-    smallest member ids can be anyone's candidate. Set pairs are generated
-    with exact prefix filtering: a lower bound ``tau`` of each set's
-    (k+1)-th best similarity comes from its identical, one-smaller and
-    one-larger neighbour sets (exact key lookups); any set with Jaccard at
-    least ``tau`` must share one of the set's ``|s| - ceil(tau |s|) + 1``
-    rarest genres, so only those genres are probed in the inverted index.
+    ``anime`` has one row per id. Titles with the same genre set are
+    interchangeable, so distinct sets are compared, each with its k+1 smallest
+    ids. No two sets are paired: every part of a set (its subsets) keeps the
+    k+1 titles that hold it with the fewest genres, then the smallest ids. A
+    title among a set's most similar ones is always kept by the part that both
+    have in common, as whatever comes before it there is at least as similar.
+    Only sets of more than ``max_genres`` genres, which have too many parts,
+    are compared with all sets that share a genre.
     """
+    if k < 1:
+        return anime.select(F.col("id").alias("anime_id"), F.lit(0).alias("position"), F.col("id").alias("other_id"),
+                            F.lit(0.0).alias("jaccard")).limit(0)
     g = genre_set()
-    sets = (anime.select("id", g.alias("g")).where(F.size("g") > 0)
-            .withColumn("s", F.concat_ws(SEP, "g")))
-    members = top_k_per_group(sets.select(F.col("s").alias("t"), "id"), ["t"], [F.asc("id")], k + 1, ["id"],
-                              position="_m")
-    supply = members.groupBy("t").agg(F.count(F.lit(1)).alias("supply"))
-    signatures = sets.select("s", "g").dropDuplicates(["s"])
-
-    # Genres ordered rarest first (by the number of sets carrying them).
-    carried = signatures.select(F.explode("g").alias("name"))
-    freq = carried.groupBy("name").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = dense_number(freq, [F.col("_f"), F.col("name")], [F.col("_f")], out="token")
-    tokens = (signatures.select("s", F.explode("g").alias("name")).join(ranked.select("name", "token"), "name")
-              .groupBy("s").agg(F.array_sort(F.collect_list("token")).alias("toks")))
-
-    # Lower bound of each set's (k+1)-th best similarity from neighbour sets.
-    minus_one = signatures.select("s", F.size("g").alias("n"), F.explode("g").alias("_x"), "g").select(
-        "s", "n", F.concat_ws(SEP, F.array_remove("g", F.col("_x"))).alias("r")).where(F.col("n") > 1)
-    keys = signatures.select(F.col("s").alias("r"))
-    sub = minus_one.join(keys, "r").select("s", F.col("r").alias("t"),
-                                           ((F.col("n") - 1) / F.col("n")).alias("jaccard"))
-    sup = minus_one.join(keys.withColumnRenamed("r", "q"), F.col("r") == F.col("q")).select(
-        F.col("r").alias("s"), F.col("s").alias("t"), ((F.col("n") - 1) / F.col("n")).alias("jaccard"))
-    self_pairs = signatures.select("s", F.col("s").alias("t"), F.lit(1.0).alias("jaccard"))
-    index = tokens.select(F.col("s").alias("t"), F.col("toks").alias("t_toks"), F.explode("toks").alias("token"))
-    inter = F.size(F.array_intersect("toks", "t_toks"))
-    jaccard = (inter / (F.size("toks") + F.size("t_toks") - inter)).alias("jaccard")
-    # First probe: every set against the sets sharing its rarest genre.
-    first = (tokens.select("s", "toks", F.col("toks")[0].alias("token")).join(index, "token")
-             .select("s", "t", jaccard))
-    near = self_pairs.union(sub).union(sup).union(first).dropDuplicates(["s", "t"]).join(supply, "t")
-    levels = near.groupBy("s", "jaccard").agg(F.sum("supply").alias("_supply"))
-    reach = Window.partitionBy("s").orderBy(F.desc("jaccard")).rowsBetween(Window.unboundedPreceding, 0)
-    enough = (levels.withColumn("_cum", F.sum("_supply").over(reach)).where(F.col("_cum") >= k + 1)
-              .groupBy("s").agg(F.max("jaccard").alias("tau")))
-    bounded = tokens.join(enough, "s", "left").withColumn("tau", F.coalesce("tau", F.lit(0.0)))
-    # Second probe: the remaining prefix genres the bound requires.
-    # The margin keeps a product like 7/25 * 25 from rounding up to 8.
-    prefix_len = F.size("toks") - F.ceil(F.col("tau") * F.size("toks") - F.lit(1e-9)) + 1
-    rest = F.slice("toks", 2, F.greatest(prefix_len - 1, F.lit(0)))
-    probes = bounded.select("s", "toks", "tau", F.explode(rest).alias("token"))
-    # Sets whose sizes alone keep them under the bound are left out before they are compared.
-    smaller, larger = F.least(F.size("toks"), F.size("t_toks")), F.greatest(F.size("toks"), F.size("t_toks"))
-    second = (probes.join(index, "token").where(smaller >= F.col("tau") * larger - F.lit(1e-9))
-              .select("s", "t", jaccard))
-    scored = (first.union(second).dropDuplicates(["s", "t"])
-              .join(bounded.select("s", "tau"), "s")
-              .where(F.col("jaccard") >= F.col("tau"))
-              .select("s", "t", "jaccard"))
-
-    candidates = (scored.join(members.select("t", F.col("id").alias("other_id")), "t")
-                  .select("s", "other_id", "jaccard"))
-    best = top_k_per_group(candidates, ["s"], [F.desc("jaccard"), F.asc("other_id")], k + 1,
-                           ["other_id"], position="_c")
-    per_title = (sets.select("id", "s").join(best, "s")
-                 .where(F.col("other_id") != F.col("id")))
-    ranked = top_k_per_group(per_title, ["id"], [F.desc("jaccard"), F.asc("other_id")], k,
-                             ["other_id"], salts=1)
-    return ranked.select(F.col("id").alias("anime_id"), "position", "other_id", "jaccard")
+    titles = anime.select("id", g.alias("g")).where(F.size("g") > 0).withColumn("s", F.concat_ws(SEP, "g"))
+    members = top_k_per_group(titles, ["s"], [F.asc("id")], k + 1, ["id"])
+    # The smallest id of a set stands for it.
+    sets = (members.groupBy("s").agg(F.first("g").alias("g"), F.array_sort(F.collect_list("id")).alias("ids"))
+            .select("s", "g", "ids", F.col("ids")[0].alias("set"), F.size("g").alias("n")))
+
+    none = F.array(F.array().cast("array<string>"))
+    subsets = F.aggregate("g", none, lambda parts, x: F.concat(parts, F.transform(parts, lambda p: F.array_append(p, x))))
+    parts = (sets.where(F.col("n") <= max_genres).select("set", "n", "ids", F.explode(subsets).alias("_p"))
+             .select("set", "n", "ids", F.concat_ws(SEP, "_p").alias("part"), F.size("_p").alias("common")).where("common > 0"))
+    # The first k+1 sets of a part hold its first k+1 titles.
+    fewest = top_k_per_group(parts.select("part", "n", "ids", "set"), ["part"], [F.asc("n"), F.asc("set")], k + 1, ["set"])
+    pairs = F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct(F.col("n").alias("m"), i.alias("other_id")))))
+    holders = fewest.groupBy("part").agg(F.slice(F.array_sort(pairs), 1, k + 1).alias("holders"))
+    jaccard = (F.col("common") / (F.col("n") + F.col("m") - F.col("common"))).alias("jaccard")
+    near = parts.join(holders, "part").select("set", "n", "common", F.inline("holders")).select("set", "other_id", jaccard)
+
+    carried = sets.select("set", "n", F.explode("g").alias("name"))
+    large = carried.where(F.col("n") > max_genres)
+    shared = (large.join(carried.select(F.col("set").alias("other"), F.col("n").alias("m"), "name"), "name")
+              .groupBy("set", "n", "other", "m").agg(F.count(F.lit(1)).alias("common")))
+    back = shared.where(F.col("m") <= max_genres).select(F.col("other").alias("set"), F.col("m").alias("n"),
+                                                         F.col("set").alias("other"), F.col("n").alias("m"), "common")
+    crossing = (shared.unionByName(back).select("set", "other", jaccard)
+                .join(sets.select(F.col("set").alias("other"), "ids"), "other")
+                .select("set", F.explode("ids").alias("other_id"), "jaccard"))
+
+    # A title is found by several parts; the largest one is what both sets share.
+    scored = near.unionByName(crossing).groupBy("set", "other_id").agg(F.max("jaccard").alias("jaccard"))
+    best = (top_k_per_group(scored, ["set"], [F.desc("jaccard"), F.asc("other_id")], k + 1, ["other_id"], salts=1)
+            .groupBy("set").agg(F.array_sort(F.collect_list(F.struct("position", "other_id", "jaccard"))).alias("best")))
+    others = F.slice(F.filter("best", lambda b: b["other_id"] != F.col("id")), 1, k)
+    return (titles.select("id", "s").join(sets.select("s", "set").join(best, "set"), "s")
+            .select(F.col("id").alias("anime_id"), F.posexplode(others).alias("position", "_b"))
+            .select("anime_id", (F.col("position") + 1).alias("position"), "_b.other_id", "_b.jaccard"))
 
 
 def genre_synopsis_terms(anime: DataFrame, manga: DataFrame, k: int = 20) -> DataFrame:
