@@ -8,8 +8,10 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from mediaseam.llm import (fingerprints, language_model, mixing, ngram_join, pac
                            quality_rules, substring_dedup, toxicity)
 from mediaseam.llm.frames import auc
 from mediaseam.llm.personal_data_patterns import usual_forms
+from mediaseam.llm.words import word_chunks
 from tests.llm.rows import docs, empty, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -176,6 +179,18 @@ def test_long_runs_of_digits():
     assert time.perf_counter() - start < 20                 # trying every digit as a start would take hours
 
 
+def test_paths_of_many_texts_take_little_memory():
+    rng = random.Random(2)
+    batch = pa.RecordBatch.from_pydict({"text": [sentence(rng, 300) for _ in range(4000)]})
+    tracemalloc.start()
+    for _, part in word_chunks(batch):
+        keys, first, _ = ngram_join.coded(part, 5)
+        ngram_join.chosen_paths(keys, first, 0.8, 10, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 << 20, f"{peak >> 20} MB for {batch.nbytes >> 20} MB of text"
+
+
 def test_fingerprints_of_equal_texts(spark):
     rows = docs(spark).select("doc_id", "text", F.xxhash64("text").alias("_twin"))
     found = fingerprints.fingerprints(rows, ["doc_id", "_twin"], fingerprints.lexicon(rows, least=0.0, most=1.0)).collect()
